@@ -1,0 +1,145 @@
+"""Bringing stored aggregates up to date from the landing folder, without rereading history.
+
+Each table is first built from the lines ingested so far. From then on its own checkpoint records
+which landing files it has had; building it again resets that record.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmart.concurrency import run_concurrently
+from starmart.functions.text import key_prefix
+from starmart.plans import features, reports
+from starmart.plans.silver import to_silver
+from starmart.plans.star import CUSTOMER, sale_lines, with_customer
+from starmart.sources.merge import add_by_key, merge_batch, unseen
+from starmart.sources.scratch import materialize
+from starmart.sources.warehouse import MAX_FILES_PER_BATCH, Warehouse
+from starmart.streaming.runner import drain_landing
+from starmart.tables import (
+    CUSTOMER_FEATURES,
+    CUSTOMER_PRODUCTS,
+    FEATURE_COLUMNS,
+    MONTHLY_TOTALS,
+    Table,
+)
+
+
+def build_monthly_totals(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Store the monthly totals of the given sale lines."""
+    warehouse.overwrite(MONTHLY_TOTALS, reports.monthly_totals(lines))
+
+
+def restate_monthly_totals(
+    warehouse: Warehouse, landing: str, max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """Add new files to their months of sale, and return every month with what this run did to it."""
+    before = materialize(
+        warehouse.read(MONTHLY_TOTALS).selectExpr(
+            "ano", "mes", "receita_total AS receita_before", "line_count AS lines_before"
+        )
+    )
+
+    def add_batch(bronze: DataFrame, batch_id: int) -> None:
+        changes = reports.monthly_totals(_new_lines(bronze))
+        merge_batch(warehouse, MONTHLY_TOTALS, changes, batch_id, add_by_key)
+
+    drain_landing(warehouse, MONTHLY_TOTALS, landing, add_batch, max_files)
+    return (
+        warehouse.read(MONTHLY_TOTALS)
+        .join(before, ["ano", "mes"], "left")
+        .select(
+            "ano",
+            "mes",
+            "receita_before",
+            (F.col("line_count") - F.coalesce("lines_before", F.lit(0))).alias("added_lines"),
+            "receita_total",
+            "lucro_total",
+            _merge_state("line_count", otherwise="untouched"),
+        )
+    )
+
+
+def build_feature_table(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Store the features of the given sale lines, and which products each customer has bought."""
+    totals = features.customer_totals(lines).select("*", CUSTOMER.hashed_key())
+    run_concurrently(
+        warehouse.spark,
+        [
+            lambda: warehouse.overwrite(CUSTOMER_FEATURES, _feature_rows(totals)),
+            partial(warehouse.overwrite, CUSTOMER_PRODUCTS, _products_bought(lines)),
+        ],
+    )
+
+
+def upsert_feature_table(
+    warehouse: Warehouse, landing: str, max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """Add new files to the features, and return every customer with what this run did to them.
+
+    Customers without a new line are `aged`: their recency follows the latest sale date.
+    """
+    before = materialize(
+        warehouse.read(CUSTOMER_FEATURES).selectExpr("sk_cliente", "total_purchases AS lines_before")
+    )
+
+    def add_batch(bronze: DataFrame, batch_id: int) -> None:
+        lines = _new_lines(bronze)
+        first_buys = materialize(unseen(warehouse, CUSTOMER_PRODUCTS, _products_bought(lines)))
+        new_products = first_buys.groupBy("sk_cliente").agg(F.count("*").alias("unique_products"))
+        changes = (
+            lines.groupBy("nome_completo")
+            .agg(CUSTOMER.hashed_key(), *features.line_totals())
+            .join(new_products, "sk_cliente", "left")
+        )
+        merge_batch(warehouse, CUSTOMER_FEATURES, changes, batch_id, _add_totals, all_partitions=True)
+        # Only now: until the merge is staged, a replay must still find these products new.
+        warehouse.append(CUSTOMER_PRODUCTS, first_buys)
+
+    drain_landing(warehouse, CUSTOMER_FEATURES, landing, add_batch, max_files)
+    return (
+        warehouse.read(CUSTOMER_FEATURES)
+        .join(before, "sk_cliente", "left")
+        .select(*FEATURE_COLUMNS, _merge_state("total_purchases", otherwise="aged"))
+    )
+
+
+def _new_lines(bronze: DataFrame) -> DataFrame:
+    # Without the checkpoint, every quality rule would be pushed down to parse the line again.
+    return sale_lines(to_silver(materialize(bronze)))
+
+
+def _merge_state(lines_after: str, otherwise: str) -> Column:
+    return (
+        F.when(F.col("lines_before").isNull(), "inserted")
+        .when(F.col(lines_after) > F.col("lines_before"), "updated")
+        .otherwise(otherwise)
+        .alias("merge_state")
+    )
+
+
+def _products_bought(lines: DataFrame) -> DataFrame:
+    pairs = with_customer(lines).select("nome_completo", "sk_produto").distinct()
+    return pairs.select(CUSTOMER.hashed_key(), "sk_produto")
+
+
+def _feature_rows(totals: DataFrame) -> DataFrame:
+    rows = features.with_derived_features(with_customer(features.with_recency(totals)))
+    return rows.select("*", key_prefix("sk_cliente")).selectExpr(*CUSTOMER_FEATURES.columns)
+
+
+def _add_totals(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    # The latest sale so far may have been anonymous; it joins the batch's anonymous row.
+    latest_sale = stored.agg(
+        F.max(F.date_add("last_purchase_date", "recency_days")).alias("last_purchase_date")
+    )
+    totals = (
+        stored.select(changes.columns)
+        .unionByName(changes)
+        .unionByName(latest_sale, allowMissingColumns=True)
+        .groupBy(*table.key, "nome_completo")
+        .agg(*features.combined_totals())
+    )
+    return _feature_rows(totals)
