@@ -28,8 +28,9 @@ def total(amount: str, where: Column | None = None) -> Column:
 def ratio(numerator: Column, denominator: Column, result_type: str) -> Column:
     """Divide a decimal and round to `result_type`; null if the divisor is 0 or it overflows.
 
-    Averages go through here too: Spark's `avg` of a narrow decimal passes through a double,
-    which can round an exact half the wrong way.
+    Keep the numerator about as narrow as a TOTAL: Spark makes room for a wider one by rounding the
+    quotient to fewer places first. Averages go through here too, because Spark's `avg` of a narrow
+    decimal passes through a double, which can round an exact half the wrong way.
     """
     return F.try_divide(numerator, denominator).try_cast(result_type)
 

@@ -64,7 +64,7 @@ def catch_up(warehouse: Warehouse, *, full: bool = False) -> None:
 
 def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Replace silver with the rows of `bronze` that pass its rules, cleaned."""
-    warehouse.overwrite(SILVER, silver.to_silver(bronze))
+    warehouse.overwrite(SILVER, silver.to_silver(silver.spread(bronze)))
 
 
 def refresh_quarantine(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -95,7 +95,7 @@ def refresh_gold(warehouse: Warehouse, cleaned: DataFrame) -> None:
 
 def extend_star(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
     """Add bronze rows to silver and gold. Doing so again under the same id doubles nothing."""
-    warehouse.append_batch(SILVER, silver.to_silver(bronze), batch_id)
+    warehouse.append_batch(SILVER, silver.to_silver(silver.spread(bronze)), batch_id)
     lines = sale_lines(warehouse.read_batches(SILVER, [batch_id]))
     # Members go in before the fact, so that a reader never meets a key without one.
     insert_members(warehouse, lines)
@@ -143,9 +143,7 @@ def upsert_dimensions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def check_dimensions(warehouse: Warehouse, *dimensions: Dimension) -> list[Row]:
     """Log and return the stored dimensions that have shared keys or nulls. Nothing is raised."""
-    checks = union_all(
-        quality.member_checks(dimension, warehouse.read(dimension.table)) for dimension in dimensions
-    )
+    checks = union_all(quality.member_checks(dim, warehouse.read(dim.table)) for dim in dimensions)
     violations = checks.where("duplicate_keys > 0 OR rows_with_nulls > 0").collect()
     for row in violations:
         log.warning(
@@ -186,5 +184,6 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def _last_included_batch(warehouse: Warehouse) -> int | None:
-    notes = [warehouse.files.read_text(warehouse.path(table, _PROGRESS)) for table in DERIVED_TABLES]
+    paths = (warehouse.path(table, _PROGRESS) for table in DERIVED_TABLES)
+    notes = [warehouse.files.read_text(path) for path in paths]
     return min(map(int, notes)) if all(notes) else None

@@ -61,5 +61,5 @@ def _publish(
     scores = warehouse.read(SCORES)
     log.info("Scored %d customers with version %d", scores.count(), stored.number)
     for row in scores.orderBy(F.desc("purchase_probability"), "sk_cliente").take(TOP):
-        log.info("Likely buyer: %s, %.4f", row.sk_cliente, row.purchase_probability)
+        log.info("Likely buyer: %s, %.4f", row.nome_completo, row.purchase_probability)
     return scores

@@ -76,17 +76,8 @@ def train_on(
         comparison = classifiers.compare(data)
         winner = comparison.winner
         run = TrainingRun(run_id, data, winner, registry.register(winner.model, winner.name))
-
-        metrics = [_metrics_row(run, candidate) for candidate in comparison.candidates]
-        records = {
-            RUN_METRICS: literal_rows(warehouse.spark, RUN_METRICS.columns, metrics),
-            HOLDOUT_PREDICTIONS: comparison.holdout.withColumn("run_id", F.lit(run_id).cast("long")),
-        }
-        run_concurrently(
-            warehouse.spark,
-            [partial(warehouse.append, registry.log(table), rows) for table, rows in records.items()],
-        )
-    log.info("Run %d: %s won and is version %d of %s", run_id, winner.name, run.model_version, model)
+        _log_results(warehouse, registry, run, comparison)
+    log.info("Run %d: %s is now version %d of %s", run_id, winner.name, run.model_version, model)
     return run
 
 
@@ -149,6 +140,18 @@ def _logged_run(warehouse: Warehouse, registry: ModelRegistry, n_features: int)
         warehouse.append(registry.log(TRAINING_RUNS), rows)
 
 
+def _log_results(
+    warehouse: Warehouse, registry: ModelRegistry, run: TrainingRun, results: classifiers.Comparison
+) -> None:
+    metrics = [_metrics_row(run, candidate) for candidate in results.candidates]
+    records = {
+        RUN_METRICS: literal_rows(warehouse.spark, RUN_METRICS.columns, metrics),
+        HOLDOUT_PREDICTIONS: results.holdout.withColumn("run_id", F.lit(run.run_id).cast("bigint")),
+    }
+    appends = [partial(warehouse.append, registry.log(table), records[table]) for table in records]
+    run_concurrently(warehouse.spark, appends)
+
+
 def _metrics_row(run: TrainingRun, candidate: classifiers.Candidate) -> dict[str, object]:
     is_best = candidate is run.winner
     return {

@@ -72,7 +72,7 @@ def label_distribution(customers: DataFrame) -> DataFrame:
 
 
 def as_doubles(inputs: Sequence[str]) -> list[str]:
-    """Expressions for `selectExpr` that cast the inputs once, rather than on every pass of a fit."""
+    """Expressions for `selectExpr` that cast the inputs once, not on every pass of a fit."""
     return [f"double({name}) AS {name}" for name in inputs]
 
 

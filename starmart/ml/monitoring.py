@@ -28,7 +28,7 @@ def finished(runs: DataFrame) -> DataFrame:
 
 
 def leaderboard(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every finished run's models, its winner, and the latest winner, which is the current model."""
+    """Every finished run's models, marking its winner, and the latest winner as current."""
     precedence = F.nullif(F.array_position(F.lit(list(CLASSIFIERS)), F.col("model_name")), F.lit(0))
     best_first = Window.partitionBy("run_id").orderBy(
         F.desc_nulls_last("auc"), precedence.asc_nulls_last(), "model_name"

@@ -33,6 +33,11 @@ def header_names() -> Column:
     return F.transform(split_fields(F.col("header_text")), unquote)
 
 
+def non_blank(lines: DataFrame) -> DataFrame:
+    """The lines that hold anything but spaces."""
+    return lines.where(F.trim("record_text") != "")
+
+
 def records_from_tables(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The records of exports that are kept as tables. Lines of unlisted files are not read."""
     layouts = _layouts(files.select("file_id", "header_text"))
@@ -88,5 +93,4 @@ def _layouts(headers: DataFrame) -> DataFrame:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    filled = lines.where(F.trim("record_text") != "")
-    return filled.withColumn("fields", split_fields(F.col("record_text")))
+    return non_blank(lines).withColumn("fields", split_fields(F.col("record_text")))

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_fields import field_at, read_as
+from starmart.operators.lookup import lookup
 from starmart.plans import bronze
+from starmart.sources.scratch import materialize
 from starmart.tables import BRONZE
 
 
@@ -53,5 +55,31 @@ def rescued_values(files: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.select(*place, F.inline(F.array(*unreadable))).where("raw_value IS NOT NULL")
 
 
+def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The files that repeat an earlier one under a new name, whose sales would count twice.
+
+    Two files are equal if they have the same header and the same non-blank lines, in any order.
+    They are compared by sums of line hashes, so no file's text is shuffled or gathered.
+    """
+    hash_sums = (
+        F.sum(F.xxhash64(F.lit(seed), "record_text").cast("decimal(20,0)")) for seed in (1, 2)
+    )
+    contents = (
+        bronze.non_blank(lines)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("record_count"), F.concat_ws(",", *hash_sums).alias("sums"))
+    )
+    fingerprint = F.md5(F.concat_ws(",", "record_count", "sums", "header_text"))
+    prints = materialize(files.join(contents, "file_id").withColumn("fingerprint", fingerprint))
+    originals = prints.groupBy("fingerprint").agg(
+        F.min(F.struct("arrived_at", "file_id"))["file_id"].alias("original_file_id")
+    )
+    return (
+        lookup(prints, originals, "fingerprint")
+        .where(F.col("file_id") != F.col("original_file_id"))
+        .select("file_id", "file_name", "original_file_id", "record_count")
+    )
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.array_sort(names), ",")

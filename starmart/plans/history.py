@@ -45,9 +45,9 @@ def quarterly_snapshots(lines: DataFrame) -> DataFrame:
     """
     known_from = F.greatest("data_id", F.date_sub(utc_date(F.col("ingested_timestamp")), 1))
     last_complete = quarter_index(as_date(latest_sale_day(lines) + 1)) - 1
-    totals = _totals_by_period(lines, quarter_index(known_from), last_complete)
-    dated = totals.withColumn("snapshot_date", quarter_end(F.col("period")))
-    return _features_at(dated, "snapshot_date").selectExpr(*FEATURE_SNAPSHOTS.columns)
+    states = _features_by_period(lines, quarter_index(known_from), last_complete)
+    dated = states.withColumn("snapshot_date", quarter_end(F.col("period")))
+    return _with_recency_at(dated, "snapshot_date").selectExpr(*FEATURE_SNAPSHOTS.columns)
 
 
 def labelled_at(lines: DataFrame, cutoff_days: Sequence[int]) -> DataFrame:
@@ -61,10 +61,10 @@ def labelled_at(lines: DataFrame, cutoff_days: Sequence[int]) -> DataFrame:
     for number, cutoff in enumerate(cutoffs[1:], start=1):
         period = period.when(F.col("data_id") <= cutoff, number)
 
-    totals = _totals_by_period(lines, period.otherwise(len(cutoffs)), F.lit(len(cutoffs) - 1))
-    dated = totals.withColumn("cutoff_date", F.get(F.array(*cutoffs), F.col("period")))
+    states = _features_by_period(lines, period.otherwise(len(cutoffs)), F.lit(len(cutoffs) - 1))
+    dated = states.withColumn("cutoff_date", F.get(F.array(*cutoffs), F.col("period")))
     buys_again = F.datediff("next_purchase_date", "cutoff_date") <= HORIZON_DAYS
-    return _features_at(dated, "cutoff_date").select(
+    return _with_recency_at(dated, "cutoff_date").select(
         "cutoff_date", *FEATURE_COLUMNS, F.when(buys_again, 1).otherwise(0).alias("label")
     )
 
@@ -74,8 +74,8 @@ def latest_labelled(lines: DataFrame) -> DataFrame:
     return labelled_at(lines, [latest_sale_day(lines) - HORIZON_DAYS])
 
 
-def _totals_by_period(lines: DataFrame, period: Column, last_period: Column) -> DataFrame:
-    """Cumulative totals for every period from a customer's first one through `last_period`."""
+def _features_by_period(lines: DataFrame, period: Column, last_period: Column) -> DataFrame:
+    """All features but recency, for each period from a customer's first through `last_period`."""
     lines = with_customer(lines).withColumn("period", period)
     grain = ["nome_completo", "period"]
     activity = lines.groupBy(grain).agg(*line_totals())
@@ -95,11 +95,9 @@ def _totals_by_period(lines: DataFrame, period: Column, last_period: Column) ->
         F.lead("first_purchase_date").over(timeline).alias("next_purchase_date"),
         F.least(F.lead("period").over(timeline) - 1, last_period).alias("valid_through"),
     )
-    return steps.where(F.col("period") <= last_period).withColumn(
-        "period", F.explode(F.sequence("period", "valid_through"))
-    )
+    steps = with_derived_features(steps.where(F.col("period") <= last_period))
+    return steps.withColumn("period", F.explode(F.sequence("period", "valid_through")))
 
 
-def _features_at(totals: DataFrame, date: str) -> DataFrame:
-    aged = totals.withColumn("recency_days", F.datediff(date, "last_purchase_date"))
-    return with_derived_features(aged)
+def _with_recency_at(states: DataFrame, date: str) -> DataFrame:
+    return states.withColumn("recency_days", F.datediff(date, "last_purchase_date"))

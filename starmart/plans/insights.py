@@ -1,10 +1,10 @@
 """Dashboard views over sale lines that go beyond the fifteen business reports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index
-from starmart.functions.money import GRAND_TOTAL, SMALL_PERCENT, growth, percent, total
+from starmart.functions.money import GRAND_TOTAL, SMALL_PERCENT, TOTAL, growth, percent, total
 from starmart.operators.frames import overall
 from starmart.operators.ranking import most_frequent, running_totals, top_per_group
 from starmart.plans.features import activity_label, with_recency
@@ -12,6 +12,8 @@ from starmart.plans.reports import TOP
 from starmart.plans.star import with_customer
 from starmart.sources.scratch import materialize
 
+CUBE_ATTRIBUTES = ("ano", "categoria", "continente")
+
 
 def category_growth(lines: DataFrame) -> DataFrame:
     """Monthly revenue per category against its last month with sales and the year before."""
@@ -45,32 +47,53 @@ def top_products_per_country(lines: DataFrame, top: int = TOP) -> DataFrame:
     )
 
 
-def sales_cube(lines: DataFrame) -> DataFrame:
-    """Totals and exact customer counts for every subset of year, category and continent.
-
-    `rolled_up` adds 4, 2 and 1 for the attributes that a row is summed over. Lines are reduced to
-    customers first, so the eightfold expansion of the cube does not apply to them.
-    """
-    attributes = ("ano", "categoria", "continente")
-    revenue = F.col("receita_total")
+def sales_below_cost(lines: DataFrame) -> DataFrame:
+    """Every product that was ever sold at a loss: how often, and how much that cost."""
+    at_a_loss = F.col("lucro") < 0
     return (
-        lines.groupBy(*attributes, "nome_completo")
+        lines.groupBy("produto")
         .agg(
             F.count("*").alias("line_count"),
-            total("receita").alias("receita"),
-            total("lucro").alias("lucro"),
-        )
-        .cube(*attributes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("nome_completo").alias("customers"),
-            total("receita").alias("receita_total"),
+            F.count_if(at_a_loss).alias("loss_lines"),
+            F.count_if(at_a_loss & (F.col("receita") == 0)).alias("given_away_lines"),
+            (-total("lucro", where=at_a_loss)).alias("loss_total"),
             total("lucro").alias("lucro_total"),
         )
-        .select("rolled_up", *attributes, "line_count", "customers", "receita_total", "lucro_total")
-        .withColumn(
-            "margem_percentual", F.when(revenue > 0, percent(F.col("lucro_total"), revenue))
+        .where(F.col("loss_lines") > 0)
+    )
+
+
+def sales_cube(lines: DataFrame) -> DataFrame:
+    """Totals and exact customer counts for every subset of year, category and continent.
+
+    `rolled_up` adds 4, 2 and 1 for the attributes that a row is summed over. A distinct count
+    inside the cube would shuffle every customer's rows eight times. Instead, each customer's first
+    row in every group is marked, and since marks add up, only the finest totals are cubed.
+    """
+    firsts = {f"firsts_{level}": mark for level, mark in sorted(_first_row_marks().items())}
+    measures = [
+        F.sum("line_count").alias("line_count"),
+        total("receita").alias("receita"),
+        total("lucro").alias("lucro"),
+    ]
+    sums = measures + [F.sum(name).alias(name) for name in firsts]
+    margin = F.when(F.col("receita") > 0, percent(F.col("lucro"), F.col("receita")))
+    return (
+        lines.groupBy("nome_completo", *CUBE_ATTRIBUTES)
+        .agg(*measures)
+        .withColumns(firsts)
+        .groupBy(*CUBE_ATTRIBUTES)
+        .agg(*sums)
+        .cube(*CUBE_ATTRIBUTES)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+        .select(
+            "rolled_up",
+            *CUBE_ATTRIBUTES,
+            "line_count",
+            F.get(F.array(*firsts), F.col("rolled_up")).alias("customers"),
+            F.col("receita").alias("receita_total"),
+            F.col("lucro").alias("lucro_total"),
+            margin.alias("margem_percentual"),
         )
     )
 
@@ -85,14 +108,14 @@ def revenue_concentration(lines: DataFrame) -> DataFrame:
         order=[F.desc("receita_cliente"), "nome_completo"],
         amounts={"posicao": F.lit(1), "receita_acumulada": F.col("receita_cliente")},
     )
-    running = F.col("receita_acumulada").cast(GRAND_TOTAL)
+    running = F.col("receita_acumulada")
     all_revenue = overall(customers, total("receita_cliente"))
     return ranked.select(
         "nome_completo",
         "posicao",
         "receita_cliente",
-        running.alias("receita_acumulada"),
-        percent(running, all_revenue).alias("participacao_acumulada"),
+        running.cast(GRAND_TOTAL).alias("receita_acumulada"),
+        percent(running.cast(TOTAL), all_revenue).alias("participacao_acumulada"),
     )
 
 
@@ -151,3 +174,23 @@ def at_risk_by_country(lines: DataFrame) -> DataFrame:
             total("receita", where=at_risk).alias("receita_at_risk"),
         )
     )
+
+
+def _first_row_marks() -> dict[int, Column]:
+    """Per `rolled_up` level: 1 on the first row that a customer has in a group, otherwise 0.
+
+    Every subset of three attributes is a prefix of one of their three rotations, so three sorts
+    of a customer's rows, at most one row per cube cell, are enough for all eight levels.
+    """
+    marks = {}
+    for turn in range(len(CUBE_ATTRIBUTES)):
+        order = CUBE_ATTRIBUTES[turn:] + CUBE_ATTRIBUTES[:turn]
+        customer = Window.partitionBy("nome_completo").orderBy(*order)
+        level, is_first = 7, F.row_number().over(customer) == 1
+        marks[level] = is_first
+        for attribute in order:
+            level -= 4 >> CUBE_ATTRIBUTES.index(attribute)
+            is_first |= ~F.lag(attribute).over(customer).eqNullSafe(F.col(attribute))
+            marks[level] = is_first
+    named = F.col("nome_completo").isNotNull()
+    return {level: (named & is_first).cast("int") for level, is_first in marks.items()}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import refresh
-from starmart.plans import export_audit, quality
+from starmart.plans import export_audit, master_data, quality
 from starmart.queries import inputs, sql
 from starmart.queries.sql import ALL_LINES, EXPORTS, KEY_USES, LINES, total
 from starmart.sources.dataset import Dataset
@@ -26,7 +26,8 @@ FROM (
            list_contains(broken, rule_name) AS failed
     FROM judged WHERE NOT filtered
     UNION ALL
-    SELECT 'fact', unnest(['valid_quantidade', 'quantidade_positiva', 'valid_preco', 'valid_custo']),
+    SELECT 'fact',
+           unnest(['valid_quantidade', 'quantidade_positiva', 'valid_preco', 'valid_custo']),
            unnest([quantidade IS NULL, quantidade <= 0, preco_unitario < 0, custo_unitario < 0])
     FROM silver
 )
@@ -66,6 +67,47 @@ SELECT table_name, sum(holders)::BIGINT AS member_rows, 0::BIGINT AS rows_with_n
 FROM keys GROUP BY 1"""
 
 
+def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products and locations that will share a key once the waiting exports are ingested."""
+    lines = inputs.sale_lines(spark, data_dir).unionByName(inputs.waiting_lines(spark, data_dir))
+    return master_data.key_collisions(lines)
+
+
+SURROGATE_KEY_COLLISIONS_SQL = f"""
+WITH {ALL_LINES}
+SELECT table_name, surrogate_key, member, count(*) AS line_count, {total("receita")} AS receita
+FROM (
+    SELECT 'dim_produto' AS table_name, sk_produto AS surrogate_key, receita,
+           to_json(struct_pack(produto, categoria, marca))::VARCHAR AS member
+    FROM lines
+    UNION ALL
+    SELECT 'dim_localidade', sk_localidade, receita, to_json(struct_pack(pais, continente))::VARCHAR
+    FROM located
+)
+GROUP BY 1, 2, 3 QUALIFY count(*) OVER (PARTITION BY table_name, surrogate_key) > 1"""
+
+
+def spelling_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that differ from a more common one only in case, accents or white space."""
+    return master_data.spelling_variants(inputs.sale_lines(spark, data_dir))
+
+
+def resent_exports_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting exports that repeat an earlier one, to withdraw before they count twice."""
+    data = Dataset(spark, data_dir)
+    return export_audit.resent_files(data.erp_files(), data.erp_records())
+
+
+RESENT_EXPORTS_REPORT_SQL = f"""
+WITH {EXPORTS},
+contents AS (SELECT file_id, list_sort(list(record_text)) AS texts FROM records GROUP BY 1)
+SELECT file_id, file_name,
+       first(file_id) OVER (PARTITION BY header_text, texts ORDER BY arrived_at, file_id)
+           AS original_file_id,
+       len(texts) AS record_count
+FROM erp_files JOIN contents USING (file_id) QUALIFY file_id <> original_file_id"""
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each waiting export's header drift, ragged records and content in the noise column."""
     data = Dataset(spark, data_dir)

@@ -171,7 +171,8 @@ MOM_GROWTH_SQL = f"""
 SELECT *, {percent("receita_total - receita_mes_anterior", "receita_mes_anterior", 28)}
               AS crescimento_mom_percentual
 FROM (
-    SELECT * EXCLUDE lucro_total, lag(receita_total) OVER (ORDER BY ano, mes) AS receita_mes_anterior
+    SELECT * EXCLUDE lucro_total,
+           lag(receita_total) OVER (ORDER BY ano, mes) AS receita_mes_anterior
     FROM ({MONTHLY_TREND_SQL})
 )
 ORDER BY 1, 2"""

@@ -45,6 +45,19 @@ SELECT pais, place::INT AS posicao, produto, receita_total,
 FROM ranked WHERE place <= 10"""
 
 
+def products_sold_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products with loss-making lines, whose losses the margin reports net away."""
+    return insights.sales_below_cost(sale_lines(spark, data_dir))
+
+
+PRODUCTS_SOLD_BELOW_COST_SQL = f"""
+WITH {LINES}
+SELECT produto, count(*) AS line_count, count(*) FILTER (lucro < 0) AS loss_lines,
+       count(*) FILTER (lucro < 0 AND receita = 0) AS given_away_lines,
+       {total("-lucro", "lucro < 0")} AS loss_total, {total("lucro")} AS lucro_total
+FROM lines GROUP BY 1 HAVING min(lucro) < 0"""
+
+
 def star_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, margin and customers by year, category and continent, with subtotals."""
     return insights.sales_cube(sale_lines(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import refresh
 from starmart.plans import bronze, star
-from starmart.plans.silver import to_silver
+from starmart.plans.silver import spread, to_silver
 from starmart.sources.dataset import Dataset
 from starmart.sources.landing import lay_out_files
 from starmart.sources.scratch import materialize, scratch_path
@@ -42,7 +42,7 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def gold_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A fresh warehouse that holds the star of the lines ingested so far."""
     warehouse = empty_warehouse(spark)
-    refresh.refresh_gold(warehouse, silver(spark, data_dir))
+    refresh.refresh_gold(warehouse, to_silver(spread(Dataset(spark, data_dir).bronze())))
     return warehouse
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import refresh
 from starmart.plans import star
+from starmart.plans.silver import spread, to_silver
 from starmart.queries import inputs
 from starmart.queries.sql import ALL_LINES, EXPORTS, FACT_COLUMNS, KEY_USES, LINES, total
 from starmart.sources.dataset import Dataset
@@ -91,7 +92,8 @@ FROM lines"""
 def fact_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact: every valid line with its four keys, measures and margin."""
     warehouse = inputs.empty_warehouse(spark)
-    refresh.refresh_fact(warehouse, inputs.sale_lines(spark, data_dir))
+    cleaned = to_silver(spread(Dataset(spark, data_dir).bronze()))
+    refresh.refresh_fact(warehouse, star.sale_lines(cleaned))
     return warehouse.read(FACT)
 
 

@@ -69,7 +69,8 @@ SELECT run_id, model_name, n_features, auc, accuracy,
        row_number() OVER (
            PARTITION BY run_id
            ORDER BY auc DESC NULLS LAST,
-               list_position(['logistic_regression', 'random_forest', 'gbt'], model_name) NULLS LAST,
+               list_position(['logistic_regression', 'random_forest', 'gbt'], model_name)
+                   NULLS LAST,
                model_name
        ) = 1 AS is_best,
        is_best AND rank() OVER (ORDER BY started_at DESC, run_id DESC) = 1 AS is_current

@@ -66,7 +66,8 @@ cleaned AS (
     FROM {bronze} b
 ),
 judged AS (
-    SELECT * REPLACE (if(broken = [] AND receita + lucro IS NULL, ['amounts_fit'], broken) AS broken)
+    SELECT * EXCLUDE broken,
+           if(broken = [] AND receita + lucro IS NULL, ['amounts_fit'], broken) AS broken
     FROM (SELECT *, list_filter([{_BROKEN_RULES}], lambda r: r IS NOT NULL) AS broken FROM cleaned)
 ),
 silver AS (SELECT * EXCLUDE (raw, filtered, broken) FROM judged WHERE broken = []),
@@ -99,13 +100,15 @@ def field(header: str) -> str:
 
 
 def date_field(header: str) -> str:
-    text = field(header)
-    return f"if(regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d'), try_cast({text} AS DATE), NULL)"
+    return _cast_if_like(field(header), r"\d{4}-\d\d-\d\d", "DATE")
 
 
 def number_field(header: str) -> str:
-    text = field(header)
-    return f"if(regexp_full_match({text}, '-?\\d+(\\.\\d+)?'), try_cast({text} AS DOUBLE), NULL)"
+    return _cast_if_like(field(header), r"-?\d+(\.\d+)?", "DOUBLE")
+
+
+def _cast_if_like(text: str, pattern: str, data_type: str) -> str:
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {data_type}), NULL)"
 
 
 EXPORTS = f"""
@@ -152,7 +155,8 @@ LATEST_SALE = "(SELECT max(data_venda) FROM lines)"
 FEATURES = f"""
 monthly_stats AS (
     SELECT sk_cliente, avg(n) AS avg_purchases_per_month,
-           coalesce(stddev_samp(n), 0) AS std_purchases_per_month, min(nome_completo) AS nome_completo
+           coalesce(stddev_samp(n), 0) AS std_purchases_per_month,
+           min(nome_completo) AS nome_completo
     FROM (SELECT sk_cliente, nome_completo, mes, count(*) AS n FROM named GROUP BY ALL)
     GROUP BY ALL
 ),

@@ -7,11 +7,11 @@ class Files:
     """Hadoop file operations under the session's configuration and credentials."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
-        location = self._jvm.org.apache.hadoop.fs.Path(path)
+        location = self._path(path)
         return location.getFileSystem(self._conf), location
 
     def exists(self, path: str) -> bool:

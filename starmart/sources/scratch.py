@@ -38,5 +38,5 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     """Like `materialize`, but a filter on `column` then reads only the matching files."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    rows.write.partitionBy(column).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

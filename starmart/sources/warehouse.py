@@ -83,6 +83,22 @@ class Warehouse:
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
         return reader.parquet(self.path(table))
 
+    def register(self, table: Table) -> None:
+        """Enter the table in the session's catalog as `<layer>.<name>`, for use from SQL.
+
+        This fails if the name is taken, since it might stand for another environment's table.
+        """
+        location = self.path(table).replace("\\", "\\\\").replace("'", "\\'")
+        layout = "OPTIONS (recursiveFileLookup true)"
+        if table.partition_by is not None:
+            layout = f"PARTITIONED BY ({table.partition_by})"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.layer}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({table.ddl}) USING parquet {layout} LOCATION '{location}'"
+        )
+        if table.partition_by is not None:
+            self.spark.catalog.recoverPartitions(str(table))
+
     def _writer(self, table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
         rows = table.conform(rows)
         if table.partition_by is None:

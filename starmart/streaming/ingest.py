@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from starmart.plans.silver import spread
 from starmart.sources.warehouse import MAX_FILES_PER_BATCH, Warehouse
 from starmart.streaming.runner import UntrackedRows, drain_landing, has_checkpoint
 from starmart.tables import BRONZE
@@ -22,7 +23,7 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> None:
     elif stored:
         raise ValueError(f"History must be imported before the first ingestion into {BRONZE}")
     else:
-        warehouse.append_batch(BRONZE, history, HISTORY_BATCH)
+        warehouse.append_batch(BRONZE, spread(history), HISTORY_BATCH)
 
 
 def ingest(warehouse: Warehouse, landing: str, max_files: int = MAX_FILES_PER_BATCH) -> None:

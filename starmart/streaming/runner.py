@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from starmart.plans import bronze
-from starmart.sources.landing import stream_lines
+from starmart.sources.landing import pooled_listing, stream_lines
 from starmart.sources.warehouse import MAX_FILES_PER_BATCH, Warehouse
 from starmart.tables import Table
 
@@ -69,4 +69,5 @@ def drain_landing(
     def apply_lines(lines: DataFrame, batch_id: int) -> None:
         apply_batch(bronze.to_bronze(bronze.records_from_batch(lines)), batch_id)
 
-    drain(warehouse, table, stream_lines(warehouse.spark, landing, max_files), apply_lines)
+    with pooled_listing(warehouse.spark):
+        drain(warehouse, table, stream_lines(warehouse.spark, landing, max_files), apply_lines)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import run_concurrently
 from starmart.functions.text import key_prefix
+from starmart.operators.frames import overall
 from starmart.plans import features, reports
 from starmart.plans.silver import to_silver
 from starmart.plans.star import CUSTOMER, sale_lines, with_customer
@@ -22,6 +23,7 @@ from starmart.tables import (
     CUSTOMER_FEATURES,
     CUSTOMER_PRODUCTS,
     FEATURE_COLUMNS,
+    LATEST_SALES,
     MONTHLY_TOTALS,
     Table,
 )
@@ -35,7 +37,7 @@ def build_monthly_totals(warehouse: Warehouse, lines: DataFrame) -> None:
 def restate_monthly_totals(
     warehouse: Warehouse, landing: str, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """Add new files to their months of sale, and return every month with what this run did to it."""
+    """Add new files to their months of sale; return every month with what this run did to it."""
     before = materialize(
         warehouse.read(MONTHLY_TOTALS).selectExpr(
             "ano", "mes", "receita_total AS receita_before", "line_count AS lines_before"
@@ -64,14 +66,14 @@ def restate_monthly_totals(
 
 def build_feature_table(warehouse: Warehouse, lines: DataFrame) -> None:
     """Store the features of the given sale lines, and which products each customer has bought."""
-    totals = features.customer_totals(lines).select("*", CUSTOMER.hashed_key())
-    run_concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.overwrite(CUSTOMER_FEATURES, _feature_rows(totals)),
-            partial(warehouse.overwrite, CUSTOMER_PRODUCTS, _products_bought(lines)),
-        ],
-    )
+
+    def store_features() -> None:
+        totals = materialize(features.customer_totals(lines).select("*", CUSTOMER.hashed_key()))
+        warehouse.overwrite(LATEST_SALES, totals.agg(F.max("last_purchase_date").alias("data_id")))
+        warehouse.overwrite(CUSTOMER_FEATURES, _feature_rows(warehouse, with_customer(totals)))
+
+    store_products = partial(warehouse.overwrite, CUSTOMER_PRODUCTS, _products_bought(lines))
+    run_concurrently(warehouse.spark, [store_features, store_products])
 
 
 def upsert_feature_table(
@@ -81,23 +83,9 @@ def upsert_feature_table(
 
     Customers without a new line are `aged`: their recency follows the latest sale date.
     """
-    before = materialize(
-        warehouse.read(CUSTOMER_FEATURES).selectExpr("sk_cliente", "total_purchases AS lines_before")
-    )
-
-    def add_batch(bronze: DataFrame, batch_id: int) -> None:
-        lines = _new_lines(bronze)
-        first_buys = materialize(unseen(warehouse, CUSTOMER_PRODUCTS, _products_bought(lines)))
-        new_products = first_buys.groupBy("sk_cliente").agg(F.count("*").alias("unique_products"))
-        changes = (
-            lines.groupBy("nome_completo")
-            .agg(CUSTOMER.hashed_key(), *features.line_totals())
-            .join(new_products, "sk_cliente", "left")
-        )
-        merge_batch(warehouse, CUSTOMER_FEATURES, changes, batch_id, _add_totals, all_partitions=True)
-        # Only now: until the merge is staged, a replay must still find these products new.
-        warehouse.append(CUSTOMER_PRODUCTS, first_buys)
-
+    stored = warehouse.read(CUSTOMER_FEATURES)
+    before = materialize(stored.selectExpr("sk_cliente", "total_purchases AS lines_before"))
+    add_batch = partial(_add_to_features, warehouse)
     drain_landing(warehouse, CUSTOMER_FEATURES, landing, add_batch, max_files)
     return (
         warehouse.read(CUSTOMER_FEATURES)
@@ -125,21 +113,30 @@ def _products_bought(lines: DataFrame) -> DataFrame:
     return pairs.select(CUSTOMER.hashed_key(), "sk_produto")
 
 
-def _feature_rows(totals: DataFrame) -> DataFrame:
-    rows = features.with_derived_features(with_customer(features.with_recency(totals)))
-    return rows.select("*", key_prefix("sk_cliente")).selectExpr(*CUSTOMER_FEATURES.columns)
+def _add_to_features(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
+    lines = _new_lines(bronze)
+    warehouse.append(LATEST_SALES, lines.agg(F.max("data_id").alias("data_id")))
+    first_buys = materialize(unseen(warehouse, CUSTOMER_PRODUCTS, _products_bought(lines)))
+    new_products = first_buys.groupBy("sk_cliente").agg(F.count("*").alias("unique_products"))
+    changes = (
+        with_customer(lines)
+        .groupBy("nome_completo")
+        .agg(CUSTOMER.hashed_key(), *features.line_totals())
+        .join(new_products, "sk_cliente", "left")
+    )
 
+    def add_totals(table: Table, stored: DataFrame, added: DataFrame) -> DataFrame:
+        both = stored.selectExpr(*added.columns).unionByName(added)
+        totals = both.groupBy(*table.key, "nome_completo").agg(*features.combined_totals())
+        return _feature_rows(warehouse, totals)
 
-def _add_totals(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    # The latest sale so far may have been anonymous; it joins the batch's anonymous row.
-    latest_sale = stored.agg(
-        F.max(F.date_add("last_purchase_date", "recency_days")).alias("last_purchase_date")
-    )
-    totals = (
-        stored.select(changes.columns)
-        .unionByName(changes)
-        .unionByName(latest_sale, allowMissingColumns=True)
-        .groupBy(*table.key, "nome_completo")
-        .agg(*features.combined_totals())
-    )
-    return _feature_rows(totals)
+    merge_batch(warehouse, CUSTOMER_FEATURES, changes, batch_id, add_totals, all_partitions=True)
+    # Only now: until the merge is staged, a replay must still find these products new.
+    warehouse.append(CUSTOMER_PRODUCTS, first_buys)
+
+
+def _feature_rows(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
+    latest_sale = overall(warehouse.read(LATEST_SALES), F.max("data_id"))
+    recency = F.datediff(latest_sale, "last_purchase_date").alias("recency_days")
+    rows = features.with_derived_features(totals).select("*", recency, key_prefix("sk_cliente"))
+    return rows.selectExpr(*CUSTOMER_FEATURES.columns)

@@ -276,6 +276,9 @@ CUSTOMER_PRODUCTS = Table(
     key=("sk_cliente", "sk_produto"),
 )
 
+# The last sale date in each addition to the features, anonymous sales included.
+LATEST_SALES = Table("features", "latest_sales", {"data_id": "date"})
+
 FEATURE_SNAPSHOTS = Table(
     "features",
     "customer_feature_snapshots",
@@ -394,3 +397,23 @@ RECOMMENDATIONS = Table(
     },
     key=("sk_cliente", "posicao"),
 )
+
+# The tables that analysts query by name.
+BUSINESS_TABLES = (
+    BRONZE,
+    SILVER,
+    QUARANTINE,
+    LOAD_QUALITY,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_LOCATION,
+    DIM_DATE,
+    FACT,
+    MONTHLY_TOTALS,
+    DAILY_REVENUE,
+    CUSTOMER_ACTIVITY,
+    CUSTOMER_FEATURES,
+    FEATURE_SNAPSHOTS,
+    SCORES,
+    RECOMMENDATIONS,
+)

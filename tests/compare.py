@@ -1,12 +1,18 @@
 """Holding a Spark result against the rows of a DuckDB statement or of another DataFrame."""
 
 import math
+from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table
+
 INPUT_TABLES = ("bronze_vendas", "erp_files", "erp_records", "training_runs", "holdout_predictions")
 
 
@@ -21,16 +27,27 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
+def assert_same(actual: Rows, expected: Rows, ordered: bool = False) -> None:
     """Names, types and rows must be equal; doubles may differ in their last digits."""
-    left = actual.toArrow()
-    right = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    left, right = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
     assert _columns(left) == _columns(right)
     assert left.num_rows == right.num_rows
     for got, wanted in zip(_rows(left, ordered), _rows(right, ordered)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def brute_force_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of all positive-negative pairs that the positive wins, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1, None] - scores[None, labels == 0]).mean() + 1) / 2
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
