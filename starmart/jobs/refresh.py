@@ -43,6 +43,7 @@ def catch_up(warehouse: Warehouse, *, full: bool = False) -> None:
     Cleaning works row by row and dimensions only gain members, so adding just the new bronze
     batches gives the same tables as a rebuild. Pass `full` after changing the cleaning rules.
     """
+    warehouse.require_settled(BRONZE)
     batch_ids = warehouse.batch_ids(BRONZE)
     included = None if full else _last_included_batch(warehouse)
 

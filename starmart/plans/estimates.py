@@ -1,6 +1,6 @@
 """Sketch-based views of sale lines. Each shuffles fixed-size summaries instead of values."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index
@@ -32,19 +32,15 @@ def distinct_customers(lines: DataFrame) -> DataFrame:
     )
     # Hashed first, because the sketch would ignore the empty name.
     sketch = F.hll_sketch_agg(F.xxhash64("nome_completo"), HLL_LOG_REGISTERS)
-    trailing = F.hll_union_agg("sketch").over(twelve_months)
     return (
         with_customer(lines)
         .where(F.col("continente").isNotNull())
         .groupBy("continente", "ano", "mes")
         .agg(F.count("*").alias("line_count"), sketch.alias("sketch"))
-        .withColumns(
-            {
-                "customers_month": F.hll_sketch_estimate("sketch"),
-                "customers_12m": F.hll_sketch_estimate(trailing),
-            }
-        )
-        .drop("sketch")
+        .withColumn("customers_month", _estimate(F.col("sketch")))
+        .withColumn("trailing", F.hll_union_agg("sketch").over(twelve_months))
+        .withColumn("customers_12m", _estimate(F.col("trailing")))
+        .drop("sketch", "trailing")
     )
 
 
@@ -69,3 +65,9 @@ def frequent_products(lines: DataFrame) -> DataFrame:
         .where(F.col("estimated_lines") >= FREQUENT_SHARE * F.col("year_lines"))
         .select("ano", "produto", "year_lines", "estimated_lines")
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order in which it saw its values. The union
+    # with itself makes it use its registers alone, so order and partitioning do not matter.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

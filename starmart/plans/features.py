@@ -96,9 +96,9 @@ def features_from_star(star: Star) -> DataFrame:
     return with_derived_features(named).selectExpr(*FEATURE_COLUMNS)
 
 
-def activity_label() -> Column:
+def activity_label(within_days: int = ACTIVE_WITHIN_DAYS) -> Column:
     """`label`: 1 for an active customer, with several purchases and a recent one; 0 if at risk."""
-    active = (F.col("total_purchases") > 1) & (F.col("recency_days") < ACTIVE_WITHIN_DAYS)
+    active = (F.col("total_purchases") > 1) & (F.col("recency_days") < within_days)
     return active.cast("int").alias("label")
 
 

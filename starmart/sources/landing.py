@@ -65,9 +65,11 @@ def lay_out_files(
     lines = records.join(parts, ["file_id", "part"], "left_semi").unionByName(
         headers, allowMissingColumns=True
     )
+    # A fixed number, since Spark would give many small files to one task to create one by one.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         lines.withColumn("export", F.concat_ws("_", "file_id", "part"))
-        .repartition(files.sparkSession.sparkContext.defaultParallelism, "export")
+        .repartition(tasks, "export")
         .sortWithinPartitions("export", F.asc_nulls_first("line_no"))
         .select("export", "record_text")
         .write.mode("append")

@@ -1,6 +1,7 @@
 """One environment's tables, as plain Parquet folders at `<root>/<environment>/<layer>/<name>`."""
 
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -55,7 +56,13 @@ class Warehouse:
         self.create(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows, "append").save(self.path(table))
+        """Add rows to an unpartitioned table, in a new subfolder.
+
+        Spark's append mode is avoided: it shares one `_temporary` folder between jobs, and would
+        publish whatever a killed job had left there along with the rows of its retry.
+        """
+        self._writer(table, rows, "error").save(self.path(table, f"append_{uuid.uuid4().hex}"))
+        self.create(table)
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Append rows in a subfolder of their own, which a retry of the batch replaces."""
@@ -71,14 +78,15 @@ class Warehouse:
         folders = [self.path(table, f"batch_{batch_id}") for batch_id in batch_ids]
         return self.spark.read.schema(table.ddl).parquet(*folders)
 
-    def stream(self, table: Table, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-        """An append-only table as a stream.
-
-        A half-written batch is refused, because its retry would deliver the same rows again.
-        """
+    def require_settled(self, table: Table) -> None:
+        """Fail if a batch is half written: its retry would deliver the same rows a second time."""
         started = self.files.glob(self.path(table, "batch_*"))
         if not self.exists(table) or len(started) > len(self.batch_ids(table)):
             raise TableNotReady(f"{table} is missing or has an unfinished batch in {self.root}")
+
+    def stream(self, table: Table, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+        """An append-only table as a stream."""
+        self.require_settled(table)
         reader = self.spark.readStream.schema(table.ddl)
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
         return reader.parquet(self.path(table))

@@ -5,6 +5,7 @@ import pytest
 
 from starmart.plans import estimates
 from starmart.queries.inputs import sale_lines
+from tests.compare import assert_same
 
 
 @pytest.fixture(scope="module", params=["odd_data", "medium_data", "long_tail"])
@@ -39,6 +40,14 @@ def test_distinct_customers(lines):
             assert abs(estimate - exact) <= max(3, 0.05 * exact)
 
 
+def test_distinct_customers_ignore_repeats_and_row_order(lines):
+    repeated = lines.union(lines).repartition(7)
+    assert_same(
+        estimates.distinct_customers(repeated).drop("line_count"),
+        estimates.distinct_customers(lines.coalesce(1)).drop("line_count"),
+    )
+
+
 def test_ticket_quantiles(lines):
     groups = lines.selectExpr("categoria", "ano", "double(receita) AS receita").toPandas()
     groups = groups.groupby(["categoria", "ano"]).receita

@@ -71,6 +71,19 @@ def test_an_interrupted_run_is_completed_by_the_next(warehouse, landing, method,
     assert_star_matches(warehouse, warehouse.read(tables.BRONZE))
 
 
+def test_files_that_a_killed_insert_left_uncommitted_are_never_published(spark, warehouse):
+    lines = lines_of(spark, [sale()])
+    refresh.insert_members(warehouse, lines, [star.CUSTOMER])
+    # Put the files back where a finished task leaves them until its job commits.
+    for path in data_files(warehouse):
+        task_folder = path.parent / "_temporary" / "0" / "task_1_m_0"
+        task_folder.mkdir(parents=True, exist_ok=True)
+        path.rename(task_folder / path.name)
+
+    refresh.insert_members(warehouse, lines, [star.CUSTOMER])
+    assert warehouse.read(tables.DIM_CUSTOMER).count() == 1
+
+
 def test_a_table_overwritten_from_outside_is_rebuilt(spark, warehouse, landing):
     drop_sales(landing, 1)
     refresh.run(warehouse, str(landing))
