@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import tables
-from starmart.jobs import feedback, refresh, reporting, scoring, training
+from starmart.jobs import customers, feedback, refresh, reporting, scoring, training
 from starmart.ml import evaluation, monitoring
 from starmart.ml.classifiers import DEFAULT_THRESHOLD
 from starmart.ml.inputs import MissingLabel
@@ -18,7 +18,7 @@ from starmart.plans.star import sale_lines
 from starmart.queries.catalog import QUERIES
 from starmart.session import get_session
 from starmart.sources.warehouse import TableNotReady, Warehouse
-from starmart.streaming import totals
+from starmart.streaming import totals, upserts
 from starmart.streaming.ingest import import_history, ingest
 from starmart.streaming.runner import UntrackedRows
 from starmart.streaming.star import maintain_star
@@ -35,6 +35,8 @@ _EXPECTED_ERRORS = (
 
 _STREAMS = {
     "star": maintain_star,
+    "monthly-totals": upserts.restate_monthly_totals,
+    "customer-features": upserts.upsert_feature_table,
     "daily-revenue": totals.maintain_daily_revenue,
     "customer-activity": totals.maintain_customer_activity,
     "load-quality": totals.maintain_load_quality,
@@ -94,10 +96,19 @@ def _features(args: argparse.Namespace) -> None:
 def _snapshots(args: argparse.Namespace) -> None:
     """Store customer features as they were known at each quarter end."""
     warehouse = _warehouse(args)
-    stored = feedback.store_snapshots(warehouse, _lines(warehouse), args.only)
+    stored = customers.store_snapshots(warehouse, _lines(warehouse), args.only)
     _show(stored.groupBy("snapshot_date").count().orderBy("snapshot_date"))
 
 
+def _recommend(args: argparse.Namespace) -> None:
+    """Store product lists for new customers, and compare their outcome with a control group."""
+    warehouse = _warehouse(args)
+    lines = _lines(warehouse)
+    is_recent = lines.data_id >= args.since
+    earlier, recent = lines.where(~is_recent), lines.where(is_recent)
+    _show(customers.trial_recommendations(warehouse, earlier, recent))
+
+
 def _train(args: argparse.Namespace) -> None:
     """Fit three classifiers, log the run and register the best as a new model version."""
     warehouse = _warehouse(args)
@@ -191,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     command("features", _features, environment, output)
     job = command("snapshots", _snapshots, environment)
     job.add_argument("--only", type=date.fromisoformat, help="replace just this quarter end")
+    job = command("recommend", _recommend, environment)
+    job.add_argument("--since", required=True, type=date.fromisoformat, help="start of the trial")
     command("train", _train, environment, model)
     job = command("score", _score, environment, model)
     job.add_argument("--version", type=int, help="model version (default: the latest)")

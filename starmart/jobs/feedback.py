@@ -1,24 +1,11 @@
-"""Stored records that later training builds on: feature snapshots, outcomes and the leaderboard."""
-
-from datetime import date
+"""What is stored about past training runs: their leaderboard and their real outcomes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.ml import monitoring
 from starmart.ml.evaluation import distinct_predictions
-from starmart.plans import history, recommendations
 from starmart.sources.warehouse import Warehouse
-from starmart.tables import FEATURE_SNAPSHOTS, FEEDBACK_LABELS, LEADERBOARD, RECOMMENDATIONS
-
-
-def store_snapshots(warehouse: Warehouse, lines: DataFrame, only: date | None = None) -> DataFrame:
-    """Backfill the quarterly feature snapshots, or replace `only` one, and return the table."""
-    snapshots = history.quarterly_snapshots(lines)
-    if only is not None:
-        snapshots = snapshots.where(F.col("snapshot_date") == only)
-    warehouse.overwrite_partitions(FEATURE_SNAPSHOTS, snapshots)
-    return warehouse.read(FEATURE_SNAPSHOTS)
+from starmart.tables import FEEDBACK_LABELS, LEADERBOARD
 
 
 def store_leaderboard(warehouse: Warehouse, logged: DataFrame, runs: DataFrame) -> DataFrame:
@@ -33,9 +20,3 @@ def store_feedback_labels(
     """Replace the real outcomes of the given runs, keep those of others, and return the table."""
     warehouse.overwrite_partitions(FEEDBACK_LABELS, monitoring.feedback_labels(logged, runs, lines))
     return warehouse.read(FEEDBACK_LABELS)
-
-
-def trial_recommendations(warehouse: Warehouse, earlier: DataFrame, recent: DataFrame) -> DataFrame:
-    """Store product lists for the customers who are new in `recent`, and compare the two arms."""
-    warehouse.overwrite(RECOMMENDATIONS, recommendations.recommend(earlier, recent))
-    return recommendations.compare_arms(warehouse.read(RECOMMENDATIONS), recent)

@@ -11,6 +11,7 @@ from starmart.concurrency import run_concurrently
 from starmart.functions.money import total
 from starmart.operators.frames import union_all
 from starmart.plans import quality, silver
+from starmart.plans.bronze import spread
 from starmart.plans.star import DIMENSIONS, Dimension, Star, sale_lines, to_fact
 from starmart.sources.merge import insert_unseen
 from starmart.sources.warehouse import MAX_FILES_PER_BATCH, Warehouse
@@ -65,7 +66,7 @@ def catch_up(warehouse: Warehouse, *, full: bool = False) -> None:
 
 def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Replace silver with the rows of `bronze` that pass its rules, cleaned."""
-    warehouse.overwrite(SILVER, silver.to_silver(silver.spread(bronze)))
+    warehouse.overwrite(SILVER, silver.to_silver(spread(bronze)))
 
 
 def refresh_quarantine(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -96,7 +97,7 @@ def refresh_gold(warehouse: Warehouse, cleaned: DataFrame) -> None:
 
 def extend_star(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
     """Add bronze rows to silver and gold. Doing so again under the same id doubles nothing."""
-    warehouse.append_batch(SILVER, silver.to_silver(silver.spread(bronze)), batch_id)
+    warehouse.append_batch(SILVER, silver.to_silver(spread(bronze)), batch_id)
     lines = sale_lines(warehouse.read_batches(SILVER, [batch_id]))
     # Members go in before the fact, so that a reader never meets a key without one.
     insert_members(warehouse, lines)

@@ -21,8 +21,6 @@ _PROFIT = "preco_unitario * quantidade - custo_unitario * quantidade"
 _INT_LIMIT = "2147483648D"
 _MONEY_LIMIT = "99999999.995D"
 
-_TASKS_PER_SPLIT = 4
-
 REQUIRED = "data_venda IS NOT NULL AND quantidade IS NOT NULL"
 
 # The rules are about cleaned values but are written as the equivalent ranges of raw ones: a price
@@ -49,19 +47,6 @@ SILVER_RULES = {
 }
 
 
-def spread(bronze: DataFrame) -> DataFrame:
-    """Share a small bronze scan among idle cores before work that is heavy per row.
-
-    Spark does not cut files finer than 4 MB, which is some 400,000 lines for one core to clean,
-    hash and write. A scan that already occupies over a quarter of the cores is left as it is.
-    """
-    cores = bronze.sparkSession.sparkContext.defaultParallelism
-    splits = bronze.rdd.getNumPartitions()
-    if not 0 < splits * _TASKS_PER_SPLIT <= cores:
-        return bronze
-    return bronze.repartition(splits * _TASKS_PER_SPLIT, "data_venda", "preco_unitario")
-
-
 def checked_rows(bronze: DataFrame) -> DataFrame:
     """The rows that the rules apply to: those with a date and a quantity."""
     return bronze.where(REQUIRED)

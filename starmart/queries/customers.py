@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs import feedback, refresh
+from starmart.jobs.customers import store_snapshots, trial_recommendations
+from starmart.jobs.refresh import load_star
 from starmart.plans import features, habits, history
 from starmart.queries.inputs import empty_warehouse, gold_warehouse, sale_lines, waiting_lines
 from starmart.queries.sql import FEATURES, LABEL, LATEST_SALE, LINES, ratio, total, utc_date
@@ -10,7 +11,7 @@ from starmart.queries.sql import FEATURES, LABEL, LATEST_SALE, LINES, ratio, tot
 
 def customer_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nineteen-column feature table, from the stored star as training and scoring build it."""
-    return features.features_from_star(refresh.load_star(gold_warehouse(spark, data_dir)))
+    return features.features_from_star(load_star(gold_warehouse(spark, data_dir)))
 
 
 CUSTOMER_FEATURES_BUILD_SQL = f"WITH {LINES}, {FEATURES} FROM features"
@@ -123,7 +124,7 @@ FROM timed WHERE data_venda <= cutoff_date GROUP BY 1, 2"""
 
 def customer_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's features as they were known at every quarter end."""
-    return feedback.store_snapshots(empty_warehouse(spark), sale_lines(spark, data_dir))
+    return store_snapshots(empty_warehouse(spark), sale_lines(spark, data_dir))
 
 
 CUSTOMER_FEATURE_SNAPSHOTS_SQL = f"""
@@ -146,6 +147,6 @@ GROUP BY 1, 2"""
 
 def new_customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend products to the new customers in the waiting exports, against a control group."""
-    return feedback.trial_recommendations(
+    return trial_recommendations(
         empty_warehouse(spark), sale_lines(spark, data_dir), waiting_lines(spark, data_dir)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import tables
 from starmart.jobs import refresh
 from starmart.plans import star
-from starmart.queries.inputs import empty_warehouse, landing_folder, sale_lines, waiting_lines
+from starmart.queries.inputs import empty_warehouse, ingested_warehouse, sale_lines, waiting_lines
 from starmart.queries.sql import ALL_LINES, FACT_COLUMNS, FEATURES, IS_NEW, KEY_USES, LINES, total
 from starmart.sources.dataset import Dataset
 from starmart.streaming import totals, upserts
@@ -53,9 +53,9 @@ FROM incoming"""
 
 def monthly_trend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting exports into stored monthly totals, showing which months they restate."""
-    warehouse = empty_warehouse(spark)
+    warehouse = ingested_warehouse(spark, data_dir)
     upserts.build_monthly_totals(warehouse, sale_lines(spark, data_dir))
-    return upserts.restate_monthly_totals(warehouse, landing_folder(spark, data_dir))
+    return upserts.restate_monthly_totals(warehouse, warehouse.stream(tables.BRONZE))
 
 
 MONTHLY_TREND_RESTATEMENT_SQL = f"""
@@ -70,9 +70,9 @@ FROM lines GROUP BY 1, 2"""
 
 def customer_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, then bring it up to date with the waiting exports."""
-    warehouse = empty_warehouse(spark)
+    warehouse = ingested_warehouse(spark, data_dir)
     upserts.build_feature_table(warehouse, sale_lines(spark, data_dir))
-    return upserts.upsert_feature_table(warehouse, landing_folder(spark, data_dir))
+    return upserts.upsert_feature_table(warehouse, warehouse.stream(tables.BRONZE))
 
 
 CUSTOMER_FEATURES_UPSERT_SQL = f"""

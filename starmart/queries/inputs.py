@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import refresh
 from starmart.plans import bronze, star
-from starmart.plans.silver import spread, to_silver
+from starmart.plans.silver import to_silver
 from starmart.sources.dataset import Dataset
 from starmart.sources.landing import lay_out_files
 from starmart.sources.scratch import materialize, scratch_path
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.ingest import import_history
+from starmart.streaming.ingest import import_history, ingest
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_silver(Dataset(spark, data_dir).bronze())
 
 
+def spread_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as `silver`, laid out for a job that works on every column of every line."""
+    return to_silver(bronze.spread(Dataset(spark, data_dir).bronze()))
+
+
 def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines ingested so far."""
     return star.sale_lines(silver(spark, data_dir))
@@ -25,6 +30,7 @@ def waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the ERP exports that have not been ingested yet."""
     data = Dataset(spark, data_dir)
     records = bronze.records_from_tables(data.erp_files(), data.erp_records())
+    # Without the checkpoint, every quality rule would be pushed down to split the line again.
     return star.sale_lines(to_silver(materialize(bronze.to_bronze(records))))
 
 
@@ -39,10 +45,17 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
+def ingested_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A fresh warehouse whose bronze table holds just the waiting exports."""
+    warehouse = empty_warehouse(spark)
+    ingest(warehouse, landing_folder(spark, data_dir))
+    return warehouse
+
+
 def gold_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A fresh warehouse that holds the star of the lines ingested so far."""
     warehouse = empty_warehouse(spark)
-    refresh.refresh_gold(warehouse, to_silver(spread(Dataset(spark, data_dir).bronze())))
+    refresh.refresh_gold(warehouse, spread_silver(spark, data_dir))
     return warehouse
 
 

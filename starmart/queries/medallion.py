@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import refresh
 from starmart.plans import star
-from starmart.plans.silver import spread, to_silver
 from starmart.queries import inputs
 from starmart.queries.sql import ALL_LINES, EXPORTS, FACT_COLUMNS, KEY_USES, LINES, total
 from starmart.sources.dataset import Dataset
-from starmart.streaming.ingest import ingest
 from starmart.tables import BRONZE, FACT, SILVER
 
 
@@ -32,9 +30,7 @@ FROM lines"""
 
 def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting exports from a landing folder into an empty bronze table."""
-    warehouse = inputs.empty_warehouse(spark)
-    ingest(warehouse, inputs.landing_folder(spark, data_dir))
-    return warehouse.read(BRONZE)
+    return inputs.ingested_warehouse(spark, data_dir).read(BRONZE)
 
 
 # All columns but the time of ingestion, which SQL cannot know.
@@ -92,8 +88,7 @@ FROM lines"""
 def fact_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact: every valid line with its four keys, measures and margin."""
     warehouse = inputs.empty_warehouse(spark)
-    cleaned = to_silver(spread(Dataset(spark, data_dir).bronze()))
-    refresh.refresh_fact(warehouse, star.sale_lines(cleaned))
+    refresh.refresh_fact(warehouse, star.sale_lines(inputs.spread_silver(spark, data_dir)))
     return warehouse.read(FACT)
 
 

@@ -21,7 +21,8 @@ def total(amount: str, where: str = "true") -> str:
 def ratio(numerator: str, denominator: str, precision: int, places: int) -> str:
     """A quotient rounded half away from zero, in integers: DuckDB divides decimals as doubles."""
     top, bottom = (f"(({term}) * 100)::HUGEINT" for term in (numerator, denominator))
-    units = f"sign({top}) * ((2 * abs({top}) * {10**places} + {bottom}) // nullif(2 * {bottom}, 0))"
+    size = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    units = f"sign({top}) * sign({bottom}) * ({size})"
     unit = f"{10**-places:.{places}f}"
     return f"try_cast(({units})::DECIMAL(30,0) * {unit} AS DECIMAL({precision},{places}))"
 

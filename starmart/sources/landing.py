@@ -1,31 +1,10 @@
 """The folder into which the ERP drops its CSV exports."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINES_PER_PART = 1_000_000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-@contextmanager
-def pooled_listing(spark: SparkSession) -> Iterator[None]:
-    """List files with one task per core for a while, unless the session has its own setting.
-
-    Spark's default is one task per file, which takes longer than reading small exports does.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
-
 
 def stream_lines(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
     """The text lines of every new file, in batches of at most `max_files` whole files.

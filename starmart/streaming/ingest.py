@@ -4,9 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from starmart.plans.silver import spread
+from starmart.plans.bronze import records_from_batch, spread, to_bronze
+from starmart.session import one_task_per_core
+from starmart.sources.landing import stream_lines
 from starmart.sources.warehouse import MAX_FILES_PER_BATCH, Warehouse
-from starmart.streaming.runner import UntrackedRows, drain_landing, has_checkpoint
+from starmart.streaming.runner import UntrackedRows, drain, has_checkpoint
 from starmart.tables import BRONZE
 
 log = logging.getLogger(__name__)
@@ -14,6 +16,8 @@ log = logging.getLogger(__name__)
 # The stream numbers its batches from 0.
 HISTORY_BATCH = -1
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def import_history(warehouse: Warehouse, history: DataFrame) -> None:
     """Start bronze from rows that were ingested elsewhere. Repeating the call changes nothing."""
@@ -36,11 +40,13 @@ def ingest(warehouse: Warehouse, landing: str, max_files: int = MAX_FILES_PER_BA
     if stored - {HISTORY_BATCH} and not has_checkpoint(warehouse, BRONZE):
         raise UntrackedRows(f"{BRONZE} in {warehouse.root} has lost its checkpoint")
 
-    def append(rows: DataFrame, batch_id: int) -> None:
+    def append(lines: DataFrame, batch_id: int) -> None:
         # Jobs downstream may have read a finished batch already, so a replay leaves it alone.
         if batch_id not in stored:
-            warehouse.append_batch(BRONZE, rows, batch_id)
+            warehouse.append_batch(BRONZE, to_bronze(records_from_batch(lines)), batch_id)
             log.info("Appended batch %d to %s", batch_id, BRONZE)
 
     warehouse.create(BRONZE)
-    drain_landing(warehouse, BRONZE, landing, append, max_files)
+    # Spark would list the files with one task each, which takes longer than reading small ones.
+    with one_task_per_core(warehouse.spark, _LISTING_TASKS):
+        drain(warehouse, BRONZE, stream_lines(warehouse.spark, landing, max_files), append)

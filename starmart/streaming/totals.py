@@ -12,6 +12,7 @@ from starmart.functions.text import key_prefix
 from starmart.plans import quality
 from starmart.plans.silver import to_silver
 from starmart.plans.star import CUSTOMER, sale_lines, with_customer
+from starmart.session import one_task_per_core
 from starmart.sources.merge import merge_batch, replace_by_key
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import claim, drain
@@ -74,7 +75,9 @@ def _publish_updates(warehouse: Warehouse, table: Table, totals: DataFrame) -> N
         merge_batch(warehouse, table, changed, batch_id, replace_by_key)
 
     claim(warehouse, table)
-    drain(warehouse, table, totals, upsert, output_mode="update")
+    # Every shuffle partition is a state store that writes a file per batch, however few its rows.
+    with one_task_per_core(warehouse.spark, "spark.sql.shuffle.partitions"):
+        drain(warehouse, table, totals, upsert, output_mode="update")
 
 
 def _add_activity(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame:

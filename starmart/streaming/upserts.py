@@ -1,7 +1,7 @@
-"""Bringing stored aggregates up to date from the landing folder, without rereading history.
+"""Upserting newly ingested rows into the monthly totals and the feature table.
 
-Each table is first built from the lines ingested so far. From then on its own checkpoint records
-which landing files it has had; building it again resets that record.
+Both follow a stream of bronze rows and never reread earlier lines. A table starts empty, or is
+built once from the lines that predate that stream. Building it again resets its checkpoint too.
 """
 
 from functools import partial
@@ -17,8 +17,8 @@ from starmart.plans.silver import to_silver
 from starmart.plans.star import CUSTOMER, sale_lines, with_customer
 from starmart.sources.merge import add_by_key, merge_batch, unseen
 from starmart.sources.scratch import materialize
-from starmart.sources.warehouse import MAX_FILES_PER_BATCH, Warehouse
-from starmart.streaming.runner import drain_landing
+from starmart.sources.warehouse import Warehouse
+from starmart.streaming.runner import claim, drain
 from starmart.tables import (
     CUSTOMER_FEATURES,
     CUSTOMER_PRODUCTS,
@@ -34,21 +34,20 @@ def build_monthly_totals(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse.overwrite(MONTHLY_TOTALS, reports.monthly_totals(lines))
 
 
-def restate_monthly_totals(
-    warehouse: Warehouse, landing: str, max_files: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """Add new files to their months of sale; return every month with what this run did to it."""
+def restate_monthly_totals(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+    """Add new rows to their months of sale; return every month with what this run did to it."""
+    warehouse.create(MONTHLY_TOTALS)
     before = materialize(
         warehouse.read(MONTHLY_TOTALS).selectExpr(
             "ano", "mes", "receita_total AS receita_before", "line_count AS lines_before"
         )
     )
 
-    def add_batch(bronze: DataFrame, batch_id: int) -> None:
-        changes = reports.monthly_totals(_new_lines(bronze))
+    def add_batch(silver: DataFrame, batch_id: int) -> None:
+        changes = reports.monthly_totals(sale_lines(silver))
         merge_batch(warehouse, MONTHLY_TOTALS, changes, batch_id, add_by_key)
 
-    drain_landing(warehouse, MONTHLY_TOTALS, landing, add_batch, max_files)
+    drain(warehouse, MONTHLY_TOTALS, to_silver(bronze), add_batch)
     return (
         warehouse.read(MONTHLY_TOTALS)
         .join(before, ["ano", "mes"], "left")
@@ -76,17 +75,17 @@ def build_feature_table(warehouse: Warehouse, lines: DataFrame) -> None:
     run_concurrently(warehouse.spark, [store_features, store_products])
 
 
-def upsert_feature_table(
-    warehouse: Warehouse, landing: str, max_files: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """Add new files to the features, and return every customer with what this run did to them.
+def upsert_feature_table(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+    """Add new rows to the features; return every customer with what this run did to them.
 
     Customers without a new line are `aged`: their recency follows the latest sale date.
     """
+    if not warehouse.exists(CUSTOMER_FEATURES):
+        for table in (CUSTOMER_PRODUCTS, LATEST_SALES, CUSTOMER_FEATURES):
+            claim(warehouse, table)
     stored = warehouse.read(CUSTOMER_FEATURES)
     before = materialize(stored.selectExpr("sk_cliente", "total_purchases AS lines_before"))
-    add_batch = partial(_add_to_features, warehouse)
-    drain_landing(warehouse, CUSTOMER_FEATURES, landing, add_batch, max_files)
+    drain(warehouse, CUSTOMER_FEATURES, to_silver(bronze), partial(_add_to_features, warehouse))
     return (
         warehouse.read(CUSTOMER_FEATURES)
         .join(before, "sk_cliente", "left")
@@ -94,11 +93,6 @@ def upsert_feature_table(
     )
 
 
-def _new_lines(bronze: DataFrame) -> DataFrame:
-    # Without the checkpoint, every quality rule would be pushed down to parse the line again.
-    return sale_lines(to_silver(materialize(bronze)))
-
-
 def _merge_state(lines_after: str, otherwise: str) -> Column:
     return (
         F.when(F.col("lines_before").isNull(), "inserted")
@@ -113,8 +107,8 @@ def _products_bought(lines: DataFrame) -> DataFrame:
     return pairs.select(CUSTOMER.hashed_key(), "sk_produto")
 
 
-def _add_to_features(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
-    lines = _new_lines(bronze)
+def _add_to_features(warehouse: Warehouse, silver: DataFrame, batch_id: int) -> None:
+    lines = sale_lines(silver)
     warehouse.append(LATEST_SALES, lines.agg(F.max("data_id").alias("data_id")))
     first_buys = materialize(unseen(warehouse, CUSTOMER_PRODUCTS, _products_bought(lines)))
     new_products = first_buys.groupBy("sk_cliente").agg(F.count("*").alias("unique_products"))

@@ -19,7 +19,8 @@ def test_from_files_to_scores(spark, tmp_path, landing, small_data, capsys):
     assert "mom_growth" in run("reports")
     assert "quantidade_positiva" in run("audit")
     assert "2024-12-31" in run("snapshots")
-    run("stream", "daily-revenue")
+    assert "treatment" in run("recommend", "--since", "2024-07-01")
+    run("stream", "monthly-totals")
     with pytest.raises(SystemExit, match="run the training job first"):
         run("score")
     assert "random_forest" in run("train")
@@ -29,7 +30,7 @@ def test_from_files_to_scores(spark, tmp_path, landing, small_data, capsys):
     scores = Warehouse(spark, str(tmp_path), "prod").read(tables.SCORES)
     assert scores.select("prediction").distinct().collect() == [(0.0,)]
     same_revenue = """
-        SELECT sum(receita) = (SELECT sum(receita_total) FROM gold.daily_revenue) AS agrees
+        SELECT sum(receita) = (SELECT sum(receita_total) FROM gold.monthly_totals) AS agrees
         FROM gold.fct_vendas JOIN gold.dim_tempo USING (sk_data)"""
     assert "true" in run("sql", same_revenue)
 

@@ -7,6 +7,7 @@ import pytest
 
 from starmart import tables
 from starmart.jobs import feedback, refresh, scoring, training
+from starmart.jobs.customers import store_snapshots
 from starmart.ml.classifiers import CLASSIFIERS
 from starmart.ml.inputs import ALL_INPUTS, CORE_INPUTS, MissingLabel
 from starmart.ml.registry import ModelNotFound, ModelRegistry
@@ -127,9 +128,9 @@ def test_feedback_for_one_run_replaces_only_that_run(spark, warehouse, odd_data)
 def test_one_snapshot_can_be_replaced_alone(spark, warehouse, odd_data):
     lines = inputs.sale_lines(spark, odd_data)
     folder = Path(warehouse.path(tables.FEATURE_SNAPSHOTS))
-    backfill = feedback.store_snapshots(warehouse, lines).toArrow()
+    backfill = store_snapshots(warehouse, lines).toArrow()
     files = set(folder.rglob("*.parquet"))
 
-    assert_same(feedback.store_snapshots(warehouse, lines, only=date(2024, 3, 31)), backfill)
+    assert_same(store_snapshots(warehouse, lines, only=date(2024, 3, 31)), backfill)
     changed = files ^ set(folder.rglob("*.parquet"))
     assert {path.parent.name for path in changed} == {"snapshot_date=2024-03-31"}

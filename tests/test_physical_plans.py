@@ -6,7 +6,7 @@ import pytest
 
 from starmart.ml.evaluation import distinct_predictions
 from starmart.operators.ranking import top_per_group
-from starmart.plans import bronze, features, silver, star
+from starmart.plans import bronze, features, star
 from starmart.queries import audits, business, dashboards, inputs
 from starmart.sources.dataset import Dataset
 from tests.compare import plan_of
@@ -31,7 +31,7 @@ def test_the_fact_needs_no_shuffle_or_join(spark, small_data):
 def test_a_scan_with_enough_splits_is_not_spread(spark, settings, medium_data):
     with settings({"spark.sql.files.maxPartitionBytes": 1000}):
         rows = Dataset(spark, medium_data).bronze()
-        assert silver.spread(rows) is rows
+        assert bronze.spread(rows) is rows
 
 
 def test_top_ten_reports_do_not_sort_everything(spark, small_data):

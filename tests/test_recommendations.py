@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from starmart.jobs.feedback import trial_recommendations
+from starmart.jobs.customers import trial_recommendations
 from starmart.plans.recommendations import LIST_LENGTH
 from starmart.queries.inputs import sale_lines, waiting_lines
 from starmart.tables import RECOMMENDATIONS

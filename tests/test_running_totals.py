@@ -13,6 +13,7 @@ from starmart.plans import features, reports
 from starmart.queries import incremental
 from starmart.sources.dataset import Dataset
 from starmart.streaming import totals, upserts
+from starmart.streaming.ingest import ingest
 from starmart.streaming.runner import UntrackedRows
 from starmart.streaming.star import maintain_star
 from tests import samples
@@ -113,14 +114,20 @@ def drop_later_waves(landing):
         drop_export(landing, f"{number}.csv", [record(**row) for row in rows])
 
 
+def ingested(warehouse, landing):
+    """Bronze after taking in the landing folder, as a stream of one export per batch."""
+    ingest(warehouse, str(landing), max_files=1)
+    return warehouse.stream(tables.BRONZE, max_files=1)
+
+
 def test_monthly_totals_take_each_file_once(spark, warehouse, landing):
     upserts.build_monthly_totals(warehouse, lines_of(spark, WAVES[0]))
     drop_later_waves(landing)
     with stopped_at("overwrite_partitions", tables.MONTHLY_TOTALS, after=True):
-        upserts.restate_monthly_totals(warehouse, str(landing), max_files=1)
-    upserts.restate_monthly_totals(warehouse, str(landing))
+        upserts.restate_monthly_totals(warehouse, ingested(warehouse, landing))
+    upserts.restate_monthly_totals(warehouse, ingested(warehouse, landing))
 
-    rerun = upserts.restate_monthly_totals(warehouse, str(landing))
+    rerun = upserts.restate_monthly_totals(warehouse, ingested(warehouse, landing))
     assert {(row.merge_state, row.added_lines) for row in rerun.collect()} == {("untouched", 0)}
     rebuilt = reports.monthly_totals(lines_of(spark, SALES))
     assert_same(warehouse.read(tables.MONTHLY_TOTALS), rebuilt)
@@ -131,10 +138,10 @@ def test_upserted_features_equal_a_rebuild(spark, warehouse, landing, after):
     upserts.build_feature_table(warehouse, lines_of(spark, WAVES[0]))
     drop_later_waves(landing)
     with stopped_at("append", tables.CUSTOMER_PRODUCTS, after=after):
-        upserts.upsert_feature_table(warehouse, str(landing), max_files=1)
-    upserts.upsert_feature_table(warehouse, str(landing))
+        upserts.upsert_feature_table(warehouse, ingested(warehouse, landing))
+    upserts.upsert_feature_table(warehouse, ingested(warehouse, landing))
 
-    rerun = upserts.upsert_feature_table(warehouse, str(landing))
+    rerun = upserts.upsert_feature_table(warehouse, ingested(warehouse, landing))
     assert {row.merge_state for row in rerun.collect()} == {"aged"}
     assert_same(rerun.drop("merge_state"), features.features_from_lines(lines_of(spark, SALES)))
 
@@ -144,5 +151,12 @@ def test_upserted_recency_remembers_an_anonymous_latest_sale(spark, warehouse, l
     anonymous = sale(data_venda=date(2024, 3, 7), cliente=None)
     upserts.build_feature_table(warehouse, lines_of(spark, [anonymous, *named]))
     drop_export(landing, "late.csv", [record(data_venda=date(2024, 3, 1))])
-    table = upserts.upsert_feature_table(warehouse, str(landing))
+    table = upserts.upsert_feature_table(warehouse, ingested(warehouse, landing))
     assert table.where("merge_state = 'inserted'").select("recency_days").collect() == [(6,)]
+
+
+def test_features_can_start_from_an_empty_table(warehouse, data):
+    arrive(data, SALES)
+    table = upserts.upsert_feature_table(warehouse, data.bronze_stream())
+    rebuilt = features.features_from_lines(lines_of(data.spark, SALES))
+    assert_same(table, rebuilt.selectExpr("*", "'inserted' AS merge_state"))
