@@ -1,5 +1,6 @@
-"""Splitting compound text fields and hashing attributes into surrogate keys."""
+"""Splitting and comparing text, and hashing attributes into surrogate keys."""
 
+import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 KEY_SEPARATOR = "|"
 
+_LATIN_LETTERS = range(0x00C0, 0x0250)
+_COMBINING_ACCENTS = range(0x0300, 0x0370)
+
 
 def first_piece(text: Column, separator: str) -> Column:
     """The text before the first separator, or all of it if there is none."""
@@ -22,6 +26,17 @@ def second_piece(text: Column, separator: str) -> Column:
     return F.when(text.contains(separator), first_piece(rest, separator))
 
 
+def folded(text: Column) -> Column:
+    """Text in lower case, without Latin accents and with single spaces, for loose comparison."""
+    letters = [chr(code) for code in _LATIN_LETTERS]
+    accented = [c for c in letters if c.islower() and not unicodedata.is_normalized("NFD", c)]
+    plain = [unicodedata.normalize("NFD", letter)[0] for letter in accented]
+    # `translate` deletes the characters that have no counterpart, here the combining accents.
+    replaced = "".join([*accented, *map(chr, _COMBINING_ACCENTS)])
+    bare = F.translate(F.lower(text), replaced, "".join(plain))
+    return F.trim(F.regexp_replace(bare, r"(?U)\s+", " "))
+
+
 @cache
 def surrogate_key(*columns: str) -> Column:
     """Hex MD5 of the values joined by bars; null if any is null. Dates hash as yyyy-MM-dd.

@@ -38,26 +38,31 @@ def running_totals(
     slices before it. `order` must tell all rows of a group apart. Summing 1 gives the rank.
     """
     # The cuts come from a sample, so they are fixed by a checkpoint before being used twice.
-    slice_id = F.struct(*within, F.spark_partition_id().alias("number"))
-    sliced = materialize(rows.repartitionByRange(*within, *order).withColumn("_slice", slice_id))
+    ranged = rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranged).withColumns(dict(amounts))
 
     # This window sees one row per slice: at most the number of shuffle partitions per group.
-    group = Window.partitionBy(*(f"_slice.{column}" for column in within))
-    earlier_slices = group.orderBy("_slice.number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            "_slice",
-            *(F.sum(name).over(earlier_slices).alias(f"_{name}_before") for name in amounts),
-            *(F.sum(name).over(group).alias(f"{name}_overall") for name in amounts),
-        )
+    group = Window.partitionBy(*within)
+    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        sliced.groupBy("_slice", *within)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumns({f"{name}_overall": F.sum(name).over(group) for name in amounts})
+        .withColumns({name: F.sum(name).over(earlier_slices) for name in amounts})
+        .withColumn("_opening", F.lit(True))
     )
 
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.sum(amount).over(so_far) + F.coalesce(f"_{name}_before", F.lit(0))
-        for name, amount in amounts.items()
-    }
-    helpers = ["_slice", *(f"_{name}_before" for name in amounts)]
-    return sliced.join(offsets, "_slice").withColumns(totals).drop(*helpers)
+    # Each slice's opening balance goes in as its first row, which spares a join.
+    so_far = (
+        Window.partitionBy("_slice", *within)
+        .orderBy(F.asc_nulls_last("_opening"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = {name: F.sum(name).over(so_far) for name in amounts}
+    totals |= {f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in amounts}
+    return (
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumns(totals)
+        .where(F.col("_opening").isNull())
+        .drop("_slice", "_opening")
+    )

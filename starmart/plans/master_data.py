@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
-from starmart.functions.text import KEY_SEPARATOR
+from starmart.functions.text import KEY_SEPARATOR, folded
 from starmart.operators.frames import union_all
+from starmart.operators.lookup import lookup
 from starmart.operators.ranking import most_frequent
 from starmart.plans.star import LOCATION, PRODUCT
 from starmart.sources.scratch import materialize
@@ -19,15 +20,14 @@ def spelling_variants(lines: DataFrame) -> DataFrame:
     Reports treat each spelling as its own product, place or customer, so the `receita` of a
     variant is missing from the row of its `usual_spelling`.
     """
-    spaced = F.trim(F.regexp_replace("spelling", r"(?U)\s+", " "))
     spellings = materialize(
         lines.unpivot("receita", SPELLED_ATTRIBUTES, "attribute", "spelling")
         .where(F.col("spelling").isNotNull())
         .groupBy("attribute", "spelling")
         .agg(F.count("*").alias("line_count"), total("receita").alias("receita"))
-        .withColumn("family", F.collate(F.concat_ws(":", "attribute", spaced), "UNICODE_CI_AI"))
+        .withColumn("family", F.concat_ws(":", "attribute", folded(F.col("spelling"))))
     )
-    families = (
+    families = materialize(
         spellings.groupBy("family")
         .agg(
             most_frequent(F.col("spelling"), F.col("line_count")).alias("usual_spelling"),
@@ -36,7 +36,7 @@ def spelling_variants(lines: DataFrame) -> DataFrame:
         .where(F.col("spellings") > 1)
     )
     return (
-        spellings.join(families, "family")
+        lookup(spellings, families, "family", "inner")
         .where(F.col("spelling") != F.col("usual_spelling"))
         .select("attribute", "spelling", "usual_spelling", "line_count", "receita")
     )
