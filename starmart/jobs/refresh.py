@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import run_concurrently
 from starmart.functions.money import total
+from starmart.operators.expectations import failure_report
 from starmart.operators.frames import union_all
 from starmart.plans import quality, silver
 from starmart.plans.bronze import spread
 from starmart.plans.star import DIMENSIONS, Dimension, Star, sale_lines, to_fact
+from starmart.sources.files import MAX_FILES_PER_BATCH
 from starmart.sources.merge import insert_unseen
-from starmart.sources.warehouse import MAX_FILES_PER_BATCH, Warehouse
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.ingest import ingest
 from starmart.tables import BRONZE, FACT, QUARANTINE, SILVER
 
@@ -66,7 +68,7 @@ def catch_up(warehouse: Warehouse, *, full: bool = False) -> None:
 
 def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Replace silver with the rows of `bronze` that pass its rules, cleaned."""
-    warehouse.overwrite(SILVER, silver.to_silver(spread(bronze)))
+    warehouse.overwrite(SILVER, _cleaned(bronze))
 
 
 def refresh_quarantine(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -97,7 +99,7 @@ def refresh_gold(warehouse: Warehouse, cleaned: DataFrame) -> None:
 
 def extend_star(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
     """Add bronze rows to silver and gold. Doing so again under the same id doubles nothing."""
-    warehouse.append_batch(SILVER, silver.to_silver(spread(bronze)), batch_id)
+    warehouse.append_batch(SILVER, _cleaned(bronze), batch_id)
     lines = sale_lines(warehouse.read_batches(SILVER, [batch_id]))
     # Members go in before the fact, so that a reader never meets a key without one.
     insert_members(warehouse, lines)
@@ -185,6 +187,15 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _cleaned(bronze: DataFrame) -> DataFrame:
+    """The silver rows of `bronze`. Rule failures cost a pass, so are counted only if logged."""
+    if log.isEnabledFor(logging.INFO):
+        report = failure_report(bronze, silver.SILVER_RULES).where("failed_rows > 0")
+        for row in report.collect():
+            log.info("%d of %d rows fail %s", row.failed_rows, row.checked_rows, row.rule_name)
+    return silver.to_silver(spread(bronze))
+
+
 def _last_included_batch(warehouse: Warehouse) -> int | None:
     paths = (warehouse.path(table, _PROGRESS) for table in DERIVED_TABLES)
     notes = [warehouse.files.read_text(path) for path in paths]

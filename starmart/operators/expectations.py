@@ -28,16 +28,11 @@ def failed_rule_names(rules: Rules) -> Column:
     return F.concat_ws(",", *(F.when(fails(rules[name]), name) for name in sorted(rules)))
 
 
-def failure_counts(rules: Rules) -> list[Column]:
-    """Aggregates for `agg` or `observe`: `checked_rows`, then each rule's number of failures."""
-    failures = [F.count_if(fails(condition)).alias(name) for name, condition in rules.items()]
-    return [F.count("*").alias("checked_rows"), *failures]
-
-
 def failure_report(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row per rule, from one pass. A row that fails several rules counts under each."""
+    failures = (F.count_if(fails(condition)).alias(name) for name, condition in rules.items())
     return (
-        rows.agg(*failure_counts(rules))
+        rows.agg(F.count("*").alias("checked_rows"), *failures)
         .unpivot("checked_rows", list(rules), "rule_name", "failed_rows")
         .select("rule_name", "failed_rows", "checked_rows")
     )

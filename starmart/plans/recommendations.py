@@ -58,10 +58,8 @@ def compare_arms(recommendations: DataFrame, recent: DataFrame) -> DataFrame:
     significant at 5%. Unless the lists were really shown to customers, this measures how well
     they foresee purchases, not whether they cause any.
     """
-    offers = recommendations.groupBy("nome_completo", "arm", "first_purchase_date").agg(
-        F.collect_list("produto").alias("products")
-    )
-    offers = materialize(offers)
+    lists = recommendations.groupBy("nome_completo", "arm", "first_purchase_date")
+    offers = materialize(lists.agg(F.collect_list("produto").alias("products")))
     listed = F.array_contains("products", F.col("produto"))
     outcomes = (
         lookup(with_customer(recent), offers, "nome_completo", "inner")

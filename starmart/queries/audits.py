@@ -187,7 +187,7 @@ FROM judged GROUP BY 1"""
 
 def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale lines that occur more than once, and the revenue that their copies add."""
-    return quality.repeated_lines(inputs.silver(spark, data_dir))
+    return quality.repeated_lines(inputs.spread_silver(spark, data_dir))
 
 
 REPEATED_LINES_REPORT_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.customers import store_snapshots, trial_recommendations
 from starmart.jobs.refresh import load_star
-from starmart.plans import features, habits, history
+from starmart.plans import features, habits, history, recommendations
 from starmart.queries.inputs import empty_warehouse, gold_warehouse, sale_lines, waiting_lines
 from starmart.queries.sql import FEATURES, LABEL, LATEST_SALE, LINES, ratio, total, utc_date
 
@@ -145,6 +145,11 @@ WHERE snapshot_date <= {LATEST_SALE}
 GROUP BY 1, 2"""
 
 
+def new_customer_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products to offer each new customer in the waiting exports, with their trial arm."""
+    return recommendations.recommend(sale_lines(spark, data_dir), waiting_lines(spark, data_dir))
+
+
 def new_customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend products to the new customers in the waiting exports, against a control group."""
     return trial_recommendations(

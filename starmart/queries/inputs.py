@@ -12,20 +12,16 @@ from starmart.sources.warehouse import Warehouse
 from starmart.streaming.ingest import import_history, ingest
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_silver(Dataset(spark, data_dir).bronze())
+def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines ingested so far."""
+    return star.sale_lines(to_silver(Dataset(spark, data_dir).bronze()))
 
 
 def spread_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows as `silver`, laid out for a job that works on every column of every line."""
+    """Those lines as silver rows, laid out for a job that works on all of their columns."""
     return to_silver(bronze.spread(Dataset(spark, data_dir).bronze()))
 
 
-def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid lines ingested so far."""
-    return star.sale_lines(silver(spark, data_dir))
-
-
 def waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the ERP exports that have not been ingested yet."""
     data = Dataset(spark, data_dir)

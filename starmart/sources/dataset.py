@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import tables
-from starmart.sources.warehouse import MAX_FILES_PER_BATCH
+from starmart.sources.files import MAX_FILES_PER_BATCH, file_stream
 
 _BRONZE_FILE = "bronze_vendas.parquet"
 
@@ -27,8 +27,7 @@ class Dataset:
     def bronze_stream(self, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
         # A stream source must be a folder or a pattern, and the table can be a single file.
         pattern = f"{self.folder}/{{{_BRONZE_FILE}}}"
-        reader = self.spark.readStream.schema(tables.BRONZE.ddl)
-        return reader.option("maxFilesPerTrigger", max_files).parquet(pattern)
+        return file_stream(self.spark, max_files).schema(tables.BRONZE.ddl).parquet(pattern)
 
     def erp_files(self) -> DataFrame:
         return self._read(tables.ERP_FILES)

@@ -1,6 +1,18 @@
-"""Small metadata files and listings on any file system that Spark can reach."""
+"""File streams, listings and small metadata files on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+MAX_FILES_PER_BATCH = 10_000
+
+
+def file_stream(spark: SparkSession, max_files: int) -> DataStreamReader:
+    """A reader of every new file under a folder, in batches of at most `max_files` whole files."""
+    # By default Spark skips a file that is a week older than the newest one it has seen, as
+    # happens when a late export is copied in with its original modification time.
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d"
+    )
 
 
 class Files:

@@ -3,26 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sources.files import file_stream
+
 LINES_PER_PART = 1_000_000
 
 
 def stream_lines(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
-    """The text lines of every new file, in batches of at most `max_files` whole files.
+    """The text lines of every new file.
 
     Large files are split over tasks; `in_first_split` marks the split that holds the header.
     """
-    return (
-        spark.readStream.option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", max_files)
-        # By default Spark skips a file that is a week older than the newest one it has seen,
-        # as happens when a late export is copied in with its original modification time.
-        .option("maxFileAge", "36500d")
-        .text(landing)
-        .select(
-            F.col("value").alias("record_text"),
-            F.col("_metadata.file_path").alias("file_id"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        )
+    lines = file_stream(spark, max_files).text(landing)
+    return lines.select(
+        F.col("value").alias("record_text"),
+        F.col("_metadata.file_path").alias("file_id"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
     )
 
 

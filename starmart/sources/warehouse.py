@@ -6,11 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from starmart.sources.files import Files
+from starmart.sources.files import MAX_FILES_PER_BATCH, Files, file_stream
 from starmart.tables import Table
 
-MAX_FILES_PER_BATCH = 10_000
-
 _SUCCESS = "_SUCCESS"
 
 
@@ -87,9 +85,7 @@ class Warehouse:
     def stream(self, table: Table, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
         """An append-only table as a stream."""
         self.require_settled(table)
-        reader = self.spark.readStream.schema(table.ddl)
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
-        return reader.parquet(self.path(table))
+        return file_stream(self.spark, max_files).schema(table.ddl).parquet(self.path(table))
 
     def register(self, table: Table) -> None:
         """Enter the table in the session's catalog as `<layer>.<name>`, for use from SQL.

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from starmart.plans.bronze import records_from_batch, spread, to_bronze
 from starmart.session import one_task_per_core
+from starmart.sources.files import MAX_FILES_PER_BATCH
 from starmart.sources.landing import stream_lines
-from starmart.sources.warehouse import MAX_FILES_PER_BATCH, Warehouse
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import UntrackedRows, drain, has_checkpoint
 from starmart.tables import BRONZE
 

@@ -11,6 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starmart import Warehouse, tables
+from starmart.plans import star
+from starmart.plans.silver import to_silver
+
 Rows = DataFrame | pa.Table
 
 INPUT_TABLES = ("bronze_vendas", "erp_files", "erp_records", "training_runs", "holdout_predictions")
@@ -36,6 +40,16 @@ def assert_same(actual: Rows, expected: Rows, ordered: bool = False) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def assert_star_matches(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Silver and the five gold tables must equal a rebuild from these bronze rows."""
+    silver = to_silver(bronze)
+    lines = star.sale_lines(silver)
+    assert_same(warehouse.read(tables.SILVER), silver)
+    assert_same(warehouse.read(tables.FACT), star.to_fact(lines))
+    for dimension in star.DIMENSIONS:
+        assert_same(warehouse.read(dimension.table), dimension.members(lines))
+
+
 def brute_force_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The share of all positive-negative pairs that the positive wins, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

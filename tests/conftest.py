@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimizing compiler's work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = get_session("starmart-tests", settings)

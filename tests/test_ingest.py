@@ -55,6 +55,7 @@ def test_each_file_is_bound_by_its_own_header(warehouse, landing):
 
 
 def test_unreadable_values_become_null_and_the_row_stays(warehouse, landing):
+    # Corrupted on purpose; made up for the test.
     days = ["07/01/2024", "2024-02-30", "2024", "0000-01-01", "sem data"]
     numbers = ["1,5", "$ 2", "5d", "NaN", "0x1p3"]
     records = [record(data_venda=day, preco_unitario=n) for day, n in zip(days, numbers)]

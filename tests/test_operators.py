@@ -61,6 +61,17 @@ def test_running_totals_equal_a_sequential_sum(spark, settings, within):
             assert row.so_far == sum(member.amount for member in members[:at])
 
 
+def test_ranks_are_the_same_after_all_shuffle_output_is_lost(spark, settings):
+    rows = spark.range(0, 50_000, 1, 8).selectExpr("hash(id) AS amount", "id")
+    with settings(MANY_SLICES):
+        ranked = running_totals(rows, ["amount", "id"], {"rank": F.lit(1)})
+        before = sorted(ranked.collect())
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(ranked.collect()) == before
+    assert [row.rank for row in before] == list(range(1, 50_001))
+
+
 def test_exact_and_estimated_auc(spark, settings):
     rng = random.Random(1)
     scorers = {
@@ -90,7 +101,7 @@ def test_exact_and_estimated_auc(spark, settings):
             assert estimate == pytest.approx(exact[name], abs=0.002)
 
 
-def test_materialized_rows_are_read_from_the_shared_folder(spark):
+def test_materialized_rows_come_from_a_reliable_checkpoint(spark):
     lineage = materialize(spark.range(5))._jdf.queryExecution().toRdd().toDebugString()
     assert "ReliableCheckpointRDD" in lineage
 

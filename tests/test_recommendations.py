@@ -7,8 +7,10 @@ import pytest
 
 from starmart.jobs.customers import trial_recommendations
 from starmart.plans.recommendations import LIST_LENGTH
+from starmart.queries.customers import new_customer_product_lists
 from starmart.queries.inputs import sale_lines, waiting_lines
 from starmart.tables import RECOMMENDATIONS
+from tests.compare import assert_same
 
 
 def by_customer(lines):
@@ -44,6 +46,7 @@ def test_lists_and_outcomes(spark, warehouse, request, data):
         buyers.update({line.produto for line in lines})
         follow_ups[category].update({line.produto for line in later})
 
+    assert_same(new_customer_product_lists(spark, data_dir), warehouse.read(RECOMMENDATIONS))
     offered, arms = defaultdict(list), {}
     for row in warehouse.read(RECOMMENDATIONS).orderBy("posicao").collect():
         offered[row.nome_completo].append(row.produto)

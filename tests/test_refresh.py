@@ -8,11 +8,10 @@ import pytest
 from starmart import Warehouse, tables
 from starmart.jobs import refresh
 from starmart.plans import quality, reports, star
-from starmart.plans.silver import to_silver
 from starmart.sources.warehouse import TableNotReady
-from tests.compare import assert_same
+from tests.compare import assert_same, assert_star_matches
 from tests.failures import stopped_at
-from tests.samples import drop_export, lines_of, odd_sales, record, sale
+from tests.samples import drop_export, frame, lines_of, odd_sales, record, sale
 
 
 def drop_sales(landing, number):
@@ -20,15 +19,6 @@ def drop_sales(landing, number):
     drop_export(landing, f"{number}.csv", [record(**row) for row in rows])
 
 
-def assert_star_matches(warehouse, bronze):
-    silver = to_silver(bronze)
-    lines = star.sale_lines(silver)
-    assert_same(warehouse.read(tables.SILVER), silver)
-    assert_same(warehouse.read(tables.FACT), star.to_fact(lines))
-    for dimension in star.DIMENSIONS:
-        assert_same(warehouse.read(dimension.table), dimension.members(lines))
-
-
 def data_files(warehouse):
     return set(Path(warehouse.root).rglob("*.parquet"))
 
@@ -92,6 +82,12 @@ def test_a_table_overwritten_from_outside_is_rebuilt(spark, warehouse, landing):
     assert_star_matches(warehouse, warehouse.read(tables.BRONZE))
 
 
+def test_dropped_rows_are_logged_under_their_rule(spark, warehouse, caplog):
+    with caplog.at_level("INFO", "starmart"):
+        refresh.refresh_silver(warehouse, frame(spark, tables.BRONZE, [sale(), sale(marca=None)]))
+    assert caplog.messages == ["1 of 2 rows fail valid_marca"]
+
+
 def test_environments_are_separate(spark, tmp_path):
     dev, prod = (Warehouse(spark, str(tmp_path), name) for name in ("dev", "prod"))
     refresh.refresh_fact(dev, lines_of(spark, [sale()]))

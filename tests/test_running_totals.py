@@ -17,10 +17,9 @@ from starmart.streaming.ingest import ingest
 from starmart.streaming.runner import UntrackedRows
 from starmart.streaming.star import maintain_star
 from tests import samples
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, assert_star_matches, run_sql
 from tests.failures import stopped_at
 from tests.samples import drop_export, lines_of, record, sale
-from tests.test_refresh import assert_star_matches
 
 # Without empty texts, which a CSV file cannot tell from nulls.
 SALES = [
