@@ -47,10 +47,13 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create or replace a small file, along with any missing parent folders."""
         system, location = self._resolve(path)
         stream = system.create(location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()

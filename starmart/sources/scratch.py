@@ -34,6 +34,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, cheap to count and read by the column."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     """Like `materialize`, but a filter on `column` then reads only the matching files."""
     spark = rows.sparkSession
