@@ -4,15 +4,17 @@ import json
 import os
 import re
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # A byte-level pre-tokenizer always starts a pre-token at a space that precedes a visible character.
-_WORD_START = re.compile(r" (?=[^\s\u180e])")
+_VISIBLE = re.compile(r"[^\s\u180e]")
+_WORD_START = re.compile(f" (?={_VISIBLE.pattern})")
 _MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_CHARACTERS = 8_000_000
+_MAX_REMEMBERED_BYTES = 12 << 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -36,14 +38,21 @@ class Encoder:
         self.dtype = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         self._words: dict[str, bytes] = {}
-        self._characters = 0
+        self._bytes = 0
 
     def encode(self, text: str) -> np.ndarray:
-        head, *words = _WORD_START.split(text) if self._by_word else [text]
-        parts = list(map(self._words.get, words))
-        if None in parts:
-            parts = [part or self._learn(word) for part, word in zip(parts, words)]
-        return np.frombuffer(b"".join([self._ids(head), *parts, self._end]), self.dtype)
+        if not self._by_word:
+            return np.frombuffer(self._ids(text).tobytes() + self._end, self.dtype)
+        if len(self._words) > _MAX_REMEMBERED_WORDS or self._bytes > _MAX_REMEMBERED_BYTES:
+            self._words, self._bytes = {}, 0
+        head, *words = text.split(" ")
+        unknown = list(set(words).difference(self._words))
+        # Remembered words start with a visible character, so only these can show a bad cut.
+        if not all(map(_VISIBLE.match, unknown)):
+            head, *words = _WORD_START.split(text)
+            unknown = list(set(words).difference(self._words))
+        head_ids = self._learn(head, unknown)
+        return np.frombuffer(b"".join([head_ids, *map(self._words.get, words), self._end]), self.dtype)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -52,17 +61,25 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
-
-    def _learn(self, word: str) -> bytes:
-        self._characters += len(word)
-        if len(self._words) >= _MAX_REMEMBERED_WORDS or self._characters > _MAX_REMEMBERED_CHARACTERS:
-            self._words.clear()
-            self._characters = len(word)
-        ids = self._words[word] = self._ids(f" {word}")
-        return ids
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for: one per character of its spelling."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
+
+    def _learn(self, head: str, words: list[str]) -> bytes:
+        """Encode a text's first word and its unknown ones at one go, and return the first's ids."""
+        ids = self._ids(" ".join([head, *words]))
+        sizes = [len(head.encode()), *(len(word.encode()) + 1 for word in words)]
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum(sizes), side="right")
+        cuts, packed = (ends * self.dtype.itemsize).tolist(), ids.tobytes()
+        self._words.update(zip(words, [packed[start:end] for start, end in pairwise(cuts)]))
+        self._bytes += sum(sizes)
+        return packed[: cuts[0]]
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -73,8 +90,8 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+        and all(
+            re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", [])
         )
     )

@@ -14,6 +14,9 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Kana and ideographs are written without spaces, so each counts as a word.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(f"[^\\W_{_UNSPACED}]+|[{_UNSPACED}]")
+# A text of ASCII and Latin letters alone is parted by a byte table, many times faster.
+_BEYOND_LATIN = re.compile("[\x80-\xbf\xd7\xf7\u0250-\U0010ffff]")
+_ASCII_SEPARATORS = bytes(x if x > 127 or chr(x).isalnum() else ord(" ") for x in range(256))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -25,8 +28,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def plain_words(text: str) -> list[bytes]:
     """A text's runs of letters and digits in UTF-8, without case or compatibility variants."""
-    words = _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
-    return " ".join(words).encode().split()
+    text = unicodedata.normalize("NFKC", text).casefold()
+    if not text.isascii() and _BEYOND_LATIN.search(text):
+        text = " ".join(_WORD.findall(text))
+    return text.encode().translate(_ASCII_SEPARATORS).split()
 
 
 def word_hashes(words: Collection[bytes]) -> np.ndarray:

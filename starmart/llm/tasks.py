@@ -77,19 +77,30 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], columns:
     return rows.mapInArrow(mapped, columns)
 
 
-def map_text(
-    spark: SparkSession, text: Column | str, function: Callable[[str], object], kind: str
+def map_texts(
+    spark: SparkSession, text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str
 ) -> Column:
-    """The column of type `kind` that `function` computes from each readable text."""
+    """The column of type `kind` that `function` computes from arrays of readable texts."""
     ship_library(spark)
-    result_type = DataType.fromDDL(kind)
-    arrow_type = to_arrow_type(result_type)
 
     def mapped(texts: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in texts], arrow_type)
+        return function(texts)
 
     mapped.__name__ = function.__name__
-    return F.arrow_udf(mapped, result_type)(readable(text))
+    return F.arrow_udf(mapped, DataType.fromDDL(kind))(readable(text))
+
+
+def map_text(
+    spark: SparkSession, text: Column | str, function: Callable[[str], object], kind: str
+) -> Column:
+    """Like `map_texts`, for a function of one text."""
+    arrow_type = to_arrow_type(DataType.fromDDL(kind))
+
+    def one_by_one(texts: pa.Array) -> pa.Array:
+        return pa.array([function(value.as_py()) for value in texts], arrow_type)
+
+    one_by_one.__name__ = function.__name__
+    return map_texts(spark, text, one_by_one, kind)
 
 
 def flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,25 +1,29 @@
 """Token counts under a unigram vocabulary, by dynamic programming shared through a trie.
 
-The best segmentation of a word's first characters does not depend on those that follow. Each
-worker therefore inserts the distinct pre-tokens that it meets into a trie, computes the forward
-(Viterbi) score of every node once, and stores at each terminal the number of tokens. A repeated
-pre-token costs one lookup, and a new one only the characters beyond its longest known prefix.
+The best segmentation of a word's first characters does not depend on those that follow. A task
+therefore inserts the distinct pre-tokens of many texts into a trie, computes the forward (Viterbi)
+score of every node once, a whole level at a time, and stores at each terminal its number of tokens.
+A text's count is the sum of the terminals of its pre-tokens.
 """
 
 import math
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from starmart.llm.tasks import map_text
+from starmart.llm.tasks import map_texts
 
 SPACE = "\u2581"
 # What SentencePiece takes off the lowest score for a character outside the vocabulary.
-_UNKNOWN_PENALTY = 10.0
-_WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
+UNKNOWN_PENALTY = 10.0
+_TEXT_BYTES_PER_TRIE = 4 << 20
+_CODE_POINT_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -49,69 +53,92 @@ class UnigramVocabulary:
 
 
 class PrefixTrie:
-    """Counts tokens, remembering about `max_nodes` prefixes at most; it starts afresh beyond that."""
-
-    def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int = 600_000):
-        self._vocabulary = vocabulary
-        self._max_nodes = max_nodes
-        self._unknown_score = min(vocabulary.scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        # Every ending of a piece, so that the search for pieces that end at a node can stop early.
-        self._endings = {piece[i:]: None for piece in vocabulary.scores for i in range(len(piece))}
-        self._endings.update(vocabulary.scores)
-        self._clear()
-
-    @property
-    def nodes(self) -> int:
-        return len(self._scores)
-
-    def count(self, text: str) -> tuple[int, int]:
-        """A text's numbers of pre-tokens and of tokens."""
-        words = pre_tokens(text)
-        counts = list(map(self._terminals.get, words))
-        if None in counts:
-            counts = [count or self._insert(word) for count, word in zip(counts, words)]
-        return len(words), sum(counts)
-
-    def _clear(self) -> None:
-        # An edge is keyed by its parent node in the high bits and its code point in the low 21.
-        self._children: dict[int, int] = {}
-        self._scores = [0.0]
-        self._tokens = [0]
-        self._terminals: dict[str, int] = {}
-
-    def _insert(self, word: str) -> int:
-        if self.nodes > self._max_nodes:
-            self._clear()
-        spelled, path = SPACE + word, [0]
-        for character in spelled:
-            edge = path[-1] << 21 | ord(character)
-            if edge not in self._children:
-                self._children[edge] = self._new_node(spelled, path)
-            path.append(self._children[edge])
-        count = self._terminals[word] = self._tokens[path[-1]]
-        return count
-
-    def _new_node(self, spelled: str, path: list[int]) -> int:
-        """Score the prefix one character longer than `path`. Ties go to the longer last piece."""
-        end = len(path)
-        last = spelled[end - 1]
-        best = self._scores[path[-1]] + self._unknown_score
-        tokens = self._tokens[path[-1]] + (len(last.encode()) if self._vocabulary.byte_fallback else 1)
-        for start in range(end - 1, -1, -1):
-            piece = spelled[start:end]
-            if piece not in self._endings:
-                break
-            score, before = self._endings[piece], path[start]
-            if score is not None and self._scores[before] + score >= best:
-                best, tokens = self._scores[before] + score, self._tokens[before] + 1
-        self._scores.append(best)
-        self._tokens.append(tokens)
-        return self.nodes - 1
-
-
-def pre_tokens(text: str) -> list[str]:
-    """A text cut before each run of spaces. Every part is read with one more space before it."""
-    return _WORD_START.split(text.replace(" ", SPACE)) if text else []
+    """The prefixes of some non-empty words. Node 0 is the root, and each level follows the last."""
+
+    def __init__(self, words: pa.Array):
+        order = pc.sort_indices(words).to_numpy()
+        words = words.take(order)
+        points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.int32)
+        lengths = pc.utf8_length(words).to_numpy()
+        ends = np.cumsum(lengths)
+        places, nodes = ends - lengths, np.zeros(len(words), np.int64)
+        parents, characters, bounds = [np.zeros(1, np.int64)], [np.zeros(1, np.int32)], [1]
+        self.terminals = np.zeros(len(words), np.int64)
+        while len(places):
+            # The words are sorted, so those that share a prefix stand together.
+            following = points[places]
+            is_new = np.r_[True, (np.diff(nodes) != 0) | (np.diff(following) != 0)]
+            parents.append(nodes[is_new])
+            characters.append(following[is_new])
+            nodes = bounds[-1] + np.cumsum(is_new) - 1
+            bounds.append(nodes[-1] + 1)
+            self.terminals[order] = nodes
+            longer = places + 1 < ends
+            order, nodes, places, ends = order[longer], nodes[longer], places[longer] + 1, ends[longer]
+        self.parents, self.characters = np.concatenate(parents), np.concatenate(characters)
+        self.levels = list(pairwise(bounds))
+
+
+class UnigramCounter:
+    """Counts the tokens of the best segmentation. Of equal ones, the longer last piece wins."""
+
+    def __init__(self, vocabulary: UnigramVocabulary):
+        self._byte_fallback = vocabulary.byte_fallback
+        self._unknown_score = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        # The pieces' endings form a second trie, which is walked from a node towards the root.
+        endings = sorted({piece[i:] for piece in vocabulary.scores for i in range(len(piece))})
+        states = {ending: state for state, ending in enumerate(["", *endings])}
+        steps = sorted((states[x[1:]] << _CODE_POINT_BITS | ord(x[0]), states[x]) for x in endings)
+        self._steps, self._next_states = np.array([*steps, (np.iinfo(np.int64).max, 0)]).T.copy()
+        self._piece_scores = np.array([vocabulary.scores.get(x, -np.inf) for x in states])
+
+    def count_texts(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's numbers of `words`, which are its pre-tokens, and of `tokens`."""
+        parts = np.cumsum(pc.binary_length(texts).to_numpy()) // _TEXT_BYTES_PER_TRIE
+        bounds = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(texts)]
+        return pa.concat_arrays([self._count(texts[start:end]) for start, end in pairwise(bounds)])
+
+    def terminal_counts(self, trie: PrefixTrie) -> np.ndarray:
+        """The number of tokens of each word of a trie."""
+        scores, tokens = np.zeros(len(trie.parents)), np.ones(len(trie.parents), np.int64)
+        if self._byte_fallback:
+            tokens += np.searchsorted([0x7F, 0x7FF, 0xFFFF], trie.characters)
+        tokens[0] = 0
+        for first, end in trie.levels:
+            nodes = starts = np.arange(first, end)
+            scores[first:end] = scores[trie.parents[first:end]] + self._unknown_score
+            tokens[first:end] += tokens[trie.parents[first:end]]
+            states = np.zeros(len(nodes), np.int64)
+            while len(nodes):
+                steps = states << _CODE_POINT_BITS | trie.characters[starts]
+                found = np.searchsorted(self._steps, steps)
+                alive = np.flatnonzero((self._steps[found] == steps) & (starts > 0))
+                nodes, starts = nodes[alive], trie.parents[starts[alive]]
+                states = self._next_states[found[alive]]
+                offered = scores[starts] + self._piece_scores[states]
+                better = np.flatnonzero(offered >= scores[nodes])
+                scores[nodes[better]] = offered[better]
+                tokens[nodes[better]] = tokens[starts[better]] + 1
+        return tokens[trie.terminals]
+
+    def _count(self, texts: pa.Array) -> pa.StructArray:
+        words, lengths = pre_tokens(texts)
+        counts = self.terminal_counts(PrefixTrie(words.dictionary))[words.indices.to_numpy()]
+        running = np.r_[0, np.cumsum(counts)][np.r_[0, np.cumsum(lengths)]]
+        return pa.StructArray.from_arrays([lengths, np.diff(running)], ["words", "tokens"])
+
+
+def pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pre-tokens of all texts in a row, and how many each text has.
+
+    A text that is not empty gets a leading space and is cut before every space, written as `SPACE`.
+    """
+    spaced = pc.replace_substring(texts.cast(pa.string()), SPACE, " ")
+    parts = pc.split_pattern(pc.if_else(pc.equal(spaced, ""), None, spaced), " ")
+    words = parts.flatten().dictionary_encode()
+    marked = pc.binary_join_element_wise(SPACE, words.dictionary, "")
+    lengths = parts.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    return pa.DictionaryArray.from_arrays(words.indices, marked), lengths
 
 
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
@@ -120,12 +147,6 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     Nothing is shuffled. Texts are not normalised, and a null or empty one counts 0. Repeated rows
     are each counted, and an empty table stays empty.
     """
-    spark = documents.sparkSession
-    # As a broadcast value, a worker's trie lasts from task to task.
-    trie = spark.sparkContext.broadcast(PrefixTrie(vocabulary))
-
-    def count_text(text: str) -> tuple[int, int]:
-        return trie.value.count(text)
-
-    counts = map_text(spark, "text", count_text, "words long, tokens long")
+    counter = UnigramCounter(vocabulary)
+    counts = map_texts(documents.sparkSession, "text", counter.count_texts, "words long, tokens long")
     return documents.withColumns({"n_pre_tokens": counts["words"], "n_tokens": counts["tokens"]})
