@@ -4,7 +4,7 @@ import json
 import os
 import re
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -44,7 +44,9 @@ class Encoder:
         if not self._by_word:
             return np.frombuffer(self._ids(text).tobytes() + self._end, self.dtype)
         if len(self._words) > _MAX_REMEMBERED_WORDS or self._bytes > _MAX_REMEMBERED_BYTES:
-            self._words, self._bytes = {}, 0
+            # Frequent words come early, so the older half is the one to keep.
+            self._words = dict(islice(self._words.items(), len(self._words) // 2))
+            self._bytes = sum(map(len, self._words))
         head, *words = text.split(" ")
         unknown = list(set(words).difference(self._words))
         # Remembered words start with a visible character, so only these can show a bad cut.
