@@ -31,6 +31,7 @@ _RECORD_TAGS = frozenset(["article", "div", "li"])
 _ARTICLE_FACTOR, _RECORD_FACTOR, _FURNITURE_FACTOR = 100.0, 0.1, 1e-6
 # Text that shares its role with other text needs so many times the evidence to be the template's.
 _SHARED_ROLE_EVIDENCE = 3
+_MENU_LINK_SHARE = 0.7
 
 
 class TemplateToken(NamedTuple):
@@ -142,7 +143,12 @@ def _list_tokens(host: int, source: str) -> Iterator[tuple]:
     if not page.blocks:
         return
     # Copies of an article differ in their adverts at most, and say nothing about the template.
-    article = " ".join(block.text for block in _Layout(page, {}).article())
+    furniture = set()
+    for element in page.elements:
+        if element.furniture or element.parent in furniture:
+            furniture.add(element)
+    content = [block for block in page.blocks if block.element not in furniture] or page.blocks
+    article = " ".join(block.text for block in content)
     texts = {x.token: (x.element.role, len(x.text) - x.linked) for x in page.blocks}
     tokens = []
     for place, (token, times) in enumerate(_tokens_in_order(page).items()):
@@ -177,52 +183,64 @@ class _Layout:
     """A page's regions: the containers that occur once, each with the slots nearest inside it."""
 
     def __init__(self, page: Page, template: dict[int, TemplateToken]):
-        self._page = page
+        self._elements = page.elements
         self._template = template
         self._times = Counter(element.role for element in page.elements)
-        self._slots = [x for x in page.blocks if x.token not in template] if template else page.blocks
+        self._slots = [block for block in page.blocks if block.token not in template]
+        root = page.elements[0]
+        self._regions, self._factors = {root: root}, {root: 1.0}
+        for element in page.elements[1:]:
+            parent = element.parent
+            self._regions[element] = element if self._is_region(element) else self._regions[parent]
+            self._factors[element] = self._factors[parent] * self._factor(element)
+        self._weights = self._weigh_regions()
 
     def article(self) -> list[Block]:
-        body = self._richest_region()
-        if body is None:
-            return []
+        body = max(self._weights, key=self._weights.get)
         path = list(_ancestors(body))
+        # Some sites wrap a whole page in a form. Furniture alone, though, is no article.
+        is_marked = any(element.tag in ("article", "main") for element in path)
+        has_story = body.has_headline and "p" in (body.children or ())
+        if any(element.furniture for element in path) and not (is_marked or has_story):
+            return []
+
         # The headline and the lead often stand beside the body, in an enclosing article.
         top = next((element for element in path if element.tag == "article"), body)
-        inside = {top}
-        for element in self._page.elements:
-            if element.parent in inside and (element in path or self._is_content(element, top)):
+        inside, asides = {top}, self._unnamed_furniture(body)
+        for element in self._elements:
+            is_title = element.has_headline and top.parent is not None
+            is_content = is_title or not (element.furniture or element in asides)
+            if element.parent in inside and (is_content or element in path):
                 inside.add(element)
         if not top.has_headline and top.parent and top.parent.parent:
-            siblings = (x for x in self._page.elements if x.parent is top.parent)
+            siblings = (element for element in self._elements if element.parent is top.parent)
             inside.update(x for x in siblings if x.tag == "h1" and not x.furniture)
         return [block for block in self._slots if block.element in inside]
 
-    def _richest_region(self) -> Element | None:
-        root, *others = self._page.elements
-        regions, factors = {root: root}, {root: 1.0}
-        for element in others:
-            is_region = element.tag in _REGION_TAGS and not self._repeats(element)
-            is_region &= bool(element.children) or element.tag != "div"
-            regions[element] = element if is_region else regions[element.parent]
-            factors[element] = factors[element.parent] * self._factor(element)
-
+    def _weigh_regions(self) -> Counter[Element]:
+        """Each region's fresh text across the host, or on this page where the template is silent."""
         own_chars: Counter[int] = Counter()
         for block in self._slots:
             own_chars[block.element.role] += len(block.text) - block.linked + 1
         weights: Counter[Element] = Counter()
-        for element in self._page.elements:
+        for element in self._elements:
             member = self._template.get(element.role)
             chars = member.fresh if member else own_chars[element.role]
             chars += element.tag in ("article", "main")
-            weights[regions[element]] += factors[element] * chars / self._times[element.role]
-        best = max(weights, key=weights.get)
-        # Some sites wrap a whole page in a form. Furniture alone, though, is no article.
-        is_furniture = any(element.furniture for element in _ancestors(best))
-        return None if is_furniture and not self._reads_like_article(best) else best
+            share = self._factors[element] / self._times[element.role]
+            weights[self._regions[element]] += share * chars
+        return weights
 
-    def _reads_like_article(self, region: Element) -> bool:
-        return region.tag in ("article", "main") or (region.has_headline and "p" in region.children)
+    def _unnamed_furniture(self, body: Element) -> set[Element]:
+        """Boxes of nothing but links, and lists of records with less text than the body."""
+        with_prose = set()
+        for block in self._slots:
+            if block.linked < _MENU_LINK_SHARE * len(block.text):
+                with_prose.update(_ancestors(block.element))
+        menus = {x for x in self._elements if x.tag == "div" and x not in with_prose}
+        lists = {self._regions[element] for element in self._elements if self._is_record(element)}
+        limit = _RECORD_FACTOR * self._weights[body]
+        return menus | {region for region in lists if self._weights[region] < limit}
 
     def _factor(self, element: Element) -> float:
         if element.furniture:
@@ -231,17 +249,17 @@ class _Layout:
             return _RECORD_FACTOR
         return _ARTICLE_FACTOR if element.tag in ("article", "main") else 1.0
 
-    def _repeats(self, element: Element) -> bool:
-        member = self._template.get(element.role)
-        return member.repeats if member else self._times[element.role] > 1
+    def _is_region(self, element: Element) -> bool:
+        is_paragraph = element.tag == "div" and not (element.children or element.named)
+        return element.tag in _REGION_TAGS and not is_paragraph and not self._repeats(element)
 
     def _is_record(self, element: Element) -> bool:
-        """Whether it is one of a set of like containers with several fields, as comments are."""
+        """Whether it is one of a set of like containers with fields, as comments are."""
         return element.tag in _RECORD_TAGS and bool(element.children) and self._repeats(element)
 
-    def _is_content(self, element: Element, top: Element) -> bool:
-        is_title = element.has_headline and top.parent is not None
-        return is_title or not element.furniture
+    def _repeats(self, element: Element) -> bool:
+        member = self._template.get(element.role)
+        return member.repeats if member else self._times[element.role] > 1
 
 
 def _ancestors(element: Element | None) -> Iterator[Element]:

@@ -69,6 +69,7 @@ class Element:
     role: int
     parent: "Element | None"
     furniture: bool = False
+    named: bool = False
     has_headline: bool = False
     children: Counter[str] | None = None
 
@@ -80,10 +81,7 @@ class Block:
     element: Element
     text: str
     linked: int
-
-    @property
-    def token(self) -> int:
-        return _token(f">{self.text}", self.element.role)
+    token: int
 
 
 @dataclass
@@ -156,7 +154,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
-            self.page.blocks.append(Block(self._open[-1], text, min(self._linked, len(text))))
+            element, linked = self._open[-1], min(self._linked, len(text))
+            self.page.blocks.append(Block(element, text, linked, _token(f">{text}", element.role)))
         self._texts, self._linked, self._skipped = [], 0, 0
 
     def _start_element(self, tag: str, attributes: str) -> None:
@@ -171,7 +170,8 @@ class _Reader:
         parent.children[step] += 1
         if not name and tag in _LAYOUT_TAGS:
             step += str(min(parent.children[step], _MAX_ORDINAL))
-        element = Element(tag, _token(step, parent.role), parent, furniture or tag in _FURNITURE_TAGS)
+        furniture |= tag in _FURNITURE_TAGS
+        element = Element(tag, _token(step, parent.role), parent, furniture, bool(name))
         self.page.elements.append(element)
         self._open.append(element)
         if tag == "h1":

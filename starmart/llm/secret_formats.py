@@ -97,8 +97,8 @@ class _Kind(NamedTuple):
 
 
 _KINDS = (
-    _Kind(True, _ISSUED_KEYS, _PROSE, _ANY_PATHS + _HARMLESS_PATHS),
-    _Kind(True, _ISSUED_KEYS, _KEY_NAMES, _ANY_PATHS + _SETTINGS_PATHS),
+    _Kind(True, _ISSUED_KEYS, _PROSE + ("id ",), _ANY_PATHS + _SETTINGS_PATHS + _HARMLESS_PATHS),
+    _Kind(True, _ISSUED_KEYS, _KEY_NAMES + _DIGEST_NAMES, _ANY_PATHS + _SETTINGS_PATHS),
     _Kind(True, _RANDOM_STRINGS, _KEY_NAMES, _ANY_PATHS + _SETTINGS_PATHS),
     _Kind(True, _RANDOM_STRINGS, _KEY_NAMES, _ANY_PATHS, ('" # the example {word}', '"')),
     _Kind(True, _PASSWORDS, _PASSWORD_NAMES, _ANY_PATHS + _SETTINGS_PATHS),

@@ -127,9 +127,9 @@ def train(
     )
     if not sample.count():
         return SecretForest("1D")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=0).fit(
-        sample.withColumn("features", array_to_vector("features"))
-    )
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=0
+    ).fit(sample.withColumn("features", array_to_vector("features")))
     votes = [_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees]
     return SecretForest(f"({' + '.join(votes)}) / {trees}")
 
