@@ -19,7 +19,7 @@ from starmart.llm.neighbour_graph import (
     unit_vector,
     usable_vectors,
 )
-from starmart.llm.tasks import map_rows
+from starmart.llm.tasks import flattened, map_rows
 from starmart.operators.ranking import top_per_group
 from starmart.sources.scratch import store
 
