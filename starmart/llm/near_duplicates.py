@@ -113,8 +113,7 @@ class _Groups:
     def __init__(self, texts: DataFrame, similarity: Similarity):
         self.texts = texts
         self._similarity = similarity
-        self._roots = texts.limit(0).selectExpr("doc_id AS node", "doc_id AS root")
-        self._lookup = self._roots
+        self._roots: DataFrame | None = None
 
     def compare(self, pairs: DataFrame, known: DataFrame | None = None) -> None:
         """Merge the pairs (`a`, `b`) that prove similar, and those `known` to be. `b` may be hot."""
@@ -126,17 +125,27 @@ class _Groups:
         )
         links = map_rows(with_texts, self._similarity.confirm, "a long, b long")
         links = store(links if known is None else links.union(known))
-        if links.count():
-            self._roots = connected_components(links.union(self._roots))
-            self._lookup = broadcast_if_few(self._roots)
+        if self._roots is None:
+            self._roots = broadcast_if_few(connected_components(links))
+        elif links.count():
+            self._merge(links)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Rows with the present `component` of their `doc_id`."""
-        return (
-            rows.join(self._lookup.toDF("doc_id", "root"), "doc_id", "left")
-            .withColumn("component", F.coalesce("root", "doc_id"))
-            .drop("root")
-        )
+        return _relabelled(rows.withColumn("component", F.col("doc_id")), "component", self._roots)
+
+    def _merge(self, links: DataFrame) -> None:
+        """Add links, as links between the components so far: a far smaller graph than the whole."""
+        between = _relabelled(_relabelled(links, "a", self._roots), "b", self._roots)
+        merged = connected_components(between)
+        moved = _relabelled(self._roots, "root", broadcast_if_few(merged))
+        self._roots = broadcast_if_few(store(moved.unionByName(merged)))
+
+
+def _relabelled(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Rows with the node in a column replaced by its root, if it has one."""
+    joined = rows.join(roots.selectExpr(f"node AS {column}", "root AS its_root"), column, "left")
+    return joined.withColumn(column, F.coalesce("its_root", column)).drop("its_root")
 
 
 def _collapse_copies(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
