@@ -8,19 +8,34 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import tables
-from starmart.jobs import customers, feedback, refresh, reporting, scoring, training
+from starmart.functions.csv_fields import CsvFormat
+from starmart.jobs import (
+    analysis,
+    customers,
+    feedback,
+    intake,
+    refresh,
+    reporting,
+    scoring,
+    training,
+    upserts,
+    withdrawal,
+)
 from starmart.ml import evaluation, monitoring
 from starmart.ml.classifiers import DEFAULT_THRESHOLD
 from starmart.ml.inputs import MissingLabel
 from starmart.ml.registry import FORWARD_MODEL, PROPENSITY_MODEL, ModelNotFound, ModelRegistry
-from starmart.plans import features, quality
+from starmart.operators.frames import literal_rows
+from starmart.plans import export_audit, features, quality
 from starmart.plans.star import sale_lines
 from starmart.queries.catalog import QUERIES
 from starmart.session import get_session
+from starmart.sources import merge
+from starmart.sources.landing import read_exports
 from starmart.sources.warehouse import TableNotReady, Warehouse
-from starmart.streaming import totals, upserts
+from starmart.streaming import totals
 from starmart.streaming.ingest import import_history, ingest
-from starmart.streaming.runner import UntrackedRows
+from starmart.streaming.runner import UntrackedRows, has_checkpoint
 from starmart.streaming.star import maintain_star
 
 SHOWN_ROWS = 40
@@ -33,10 +48,10 @@ _EXPECTED_ERRORS = (
     ModelNotFound,
 )
 
+_UPSERTS = {"monthly-totals": upserts.MONTHS, "customer-features": upserts.FEATURES}
+
 _STREAMS = {
     "star": maintain_star,
-    "monthly-totals": upserts.restate_monthly_totals,
-    "customer-features": upserts.upsert_feature_table,
     "daily-revenue": totals.maintain_daily_revenue,
     "customer-activity": totals.maintain_customer_activity,
     "load-quality": totals.maintain_load_quality,
@@ -58,13 +73,39 @@ def _refresh(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     if args.history:
         import_history(warehouse, warehouse.spark.read.parquet(args.history))
-    refresh.run(warehouse, args.landing, full=args.full)
-    _show(refresh.table_summary(warehouse))
+    refresh.run(warehouse, args.landing, csv=_csv(args), full=args.full, count_failures=args.summary)
+    if args.summary:
+        _show(refresh.table_summary(warehouse))
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Ingest new ERP files into bronze only."""
-    ingest(_warehouse(args), args.landing)
+    if args.audit:
+        _show(intake.take_in(_warehouse(args), args.landing, _csv(args)))
+    else:
+        ingest(_warehouse(args), args.landing, csv=_csv(args))
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take ingested files out of bronze, the star and the running tables."""
+    rows = [{"source_file": path} for path in args.files]
+    withdrawal.withdraw(_warehouse(args), literal_rows(_spark(), {"source_file": "string"}, rows))
+
+
+def _upsert(args: argparse.Namespace) -> None:
+    """Add the bronze batches that the monthly totals or the stored features have not had yet."""
+    running = _UPSERTS[args.target]
+    (running.rebuild if args.full else running.catch_up)(_warehouse(args))
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Drop the superseded rows of the tables that are upserted by appending versions."""
+    warehouse = _warehouse(args)
+    for running in _UPSERTS.values():
+        if warehouse.exists(running.table):
+            running.compact(warehouse)
+    if has_checkpoint(warehouse, tables.CUSTOMER_ACTIVITY):
+        merge.compact(warehouse, tables.CUSTOMER_ACTIVITY)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -79,8 +120,13 @@ def _reports(args: argparse.Namespace) -> None:
 
 
 def _audit(args: argparse.Namespace) -> None:
-    """Quarantine rejected rows, and show rule failures, key violations and the reconciliation."""
+    """Audit the stored layers and quarantine rejected rows; or, with --landing, audit its files."""
     warehouse = _warehouse(args)
+    if args.landing:
+        _show(intake.audit_folder(warehouse, args.landing, _csv(args)))
+        _show(warehouse.read(tables.RESCUED_VALUES))
+        _show(export_audit.resent_files(*read_exports(warehouse.spark, args.landing, _csv(args))))
+        return
     bronze = warehouse.read(tables.BRONZE)
     refresh.refresh_quarantine(warehouse, bronze)
     _show(quality.expectation_report(bronze))
@@ -112,7 +158,11 @@ def _recommend(args: argparse.Namespace) -> None:
 def _train(args: argparse.Namespace) -> None:
     """Fit three classifiers, log the run and register the best as a new model version."""
     warehouse = _warehouse(args)
-    if args.model == FORWARD_MODEL:
+    if args.feedback:
+        args.model = FORWARD_MODEL
+        runs = warehouse.read(ModelRegistry(warehouse).log(tables.TRAINING_RUNS))
+        run = training.train_on_feedback(warehouse, runs, _lines(warehouse))
+    elif args.model == FORWARD_MODEL:
         run = training.train_forward(warehouse, _lines(warehouse))
     else:
         run = training.train(warehouse)
@@ -134,7 +184,7 @@ def _train_and_score(args: argparse.Namespace) -> None:
 
 def _rescore(args: argparse.Namespace) -> None:
     """Ingest new ERP files, refresh the star and score everyone again, without retraining."""
-    _show(scoring.rescore(_warehouse(args), args.landing).groupBy("is_new").count())
+    _show(scoring.rescore(_warehouse(args), args.landing, _csv(args)).groupBy("is_new").count())
 
 
 def _monitor(args: argparse.Namespace) -> None:
@@ -152,11 +202,7 @@ def _monitor(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Run Spark SQL on the stored tables, under names such as gold.fct_vendas."""
-    warehouse = _warehouse(args)
-    for table in tables.BUSINESS_TABLES:
-        if warehouse.exists(table):
-            warehouse.register(table)
-    _deliver(warehouse.spark.sql(args.statement), args.output)
+    _deliver(analysis.answer(_warehouse(args), args.statement), args.output)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -174,7 +220,11 @@ def _parser() -> argparse.ArgumentParser:
     environment = argparse.ArgumentParser(add_help=False)
     environment.add_argument("--root", required=True, help="folder that holds the environments")
     environment.add_argument("--env", default="dev", help="environment (default: dev)")
-    landing = argparse.ArgumentParser(add_help=False)
+    csv = argparse.ArgumentParser(add_help=False)
+    for name, default in vars(CsvFormat()).items():
+        option = f"--{name.replace('_', '-')}"
+        csv.add_argument(option, default=default, help="of the ERP's files (default: %(default)s)")
+    landing = argparse.ArgumentParser(add_help=False, parents=[csv])
     landing.add_argument("--landing", required=True, help="folder into which the ERP drops files")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the result to this new Parquet folder")
@@ -195,16 +245,25 @@ def _parser() -> argparse.ArgumentParser:
     job = command("refresh", _refresh, environment, landing)
     job.add_argument("--history", help="Parquet table of earlier bronze rows, imported once")
     job.add_argument("--full", action="store_true", help="rebuild silver and gold from all bronze")
-    command("ingest", _ingest, environment, landing)
+    job.add_argument("--summary", action="store_true", help="count rule failures and all tables")
+    job = command("ingest", _ingest, environment, landing)
+    job.add_argument("--audit", action="store_true", help="audit first and account for each file")
+    job = command("withdraw", _withdraw, environment)
+    job.add_argument("files", nargs="*", help="paths as in the source_file column of bronze")
+    job = command("upsert", _upsert, environment)
+    job.add_argument("target", choices=_UPSERTS)
+    job.add_argument("--full", action="store_true", help="rebuild the table from all bronze")
+    command("compact", _compact, environment)
     command("stream", _stream, environment).add_argument("target", choices=_STREAMS)
     command("reports", _reports, environment)
-    command("audit", _audit, environment)
+    command("audit", _audit, environment, csv).add_argument("--landing", help="folder of CSV files")
     command("features", _features, environment, output)
     job = command("snapshots", _snapshots, environment)
     job.add_argument("--only", type=date.fromisoformat, help="replace just this quarter end")
     job = command("recommend", _recommend, environment)
     job.add_argument("--since", required=True, type=date.fromisoformat, help="start of the trial")
-    command("train", _train, environment, model)
+    job = command("train", _train, environment, model)
+    job.add_argument("--feedback", action="store_true", help="fit on the outcomes from monitor")
     job = command("score", _score, environment, model)
     job.add_argument("--version", type=int, help="model version (default: the latest)")
     job.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="cut for class 1")
@@ -227,6 +286,10 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_spark(), args.root, args.env)
 
 
+def _csv(args: argparse.Namespace) -> CsvFormat:
+    return CsvFormat(args.pattern, args.encoding, args.delimiter, args.date_format)
+
+
 def _lines(warehouse: Warehouse) -> DataFrame:
     return sale_lines(warehouse.read(tables.SILVER))
 

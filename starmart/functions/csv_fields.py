@@ -4,18 +4,41 @@ Spark's CSV reader binds one schema to all files by position and cannot tell a m
 an empty one. ERP exports need both, so their lines are read as text and split here.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma, any quoted runs (a doubled quote ends one run and starts the next), then plain text.
-_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
+# A delimiter, any quoted runs (a doubled quote ends one run and starts the next), then plain text.
+_FIELD = r'{0}((?:"[^"]*+")*+[^{0}]*+)'
+ISO_DATE_FORMAT = "yyyy-MM-dd"
 _ISO_DATE = r"^ *(?!0000)\d{4}-\d{2}-\d{2} *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
-def split_fields(line: Column) -> Column:
+@dataclass(frozen=True)
+class CsvFormat:
+    """How the exports in a landing folder are written.
+
+    Only files whose names match the glob `pattern` are read, which keeps out unfinished uploads
+    such as `sales.csv.tmp`. The `encoding` is UTF-8, UTF-16 or any with one byte per character, and
+    `date_format` is a Spark datetime pattern.
+    """
+
+    pattern: str = "*.{csv,CSV,txt,TXT,csv.gz}"
+    encoding: str = "utf-8"
+    delimiter: str = ","
+    date_format: str = ISO_DATE_FORMAT
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
+            raise ValueError("The delimiter must be one character, not a quote or a line break")
+
+
+def split_fields(line: Column, delimiter: str = ",") -> Column:
     """The array of a line's fields, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    field = _FIELD.format(f"\\x{{{ord(delimiter):x}}}")
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -29,12 +52,14 @@ def field_at(fields: Column, position: Column) -> Column:
     return F.nullif(unquote(F.get(fields, position - 1)), F.lit(""))
 
 
-def read_as(text: Column, data_type: str) -> Column:
+def read_as(text: Column, data_type: str, date_format: str = ISO_DATE_FORMAT) -> Column:
     """Read field text as a `date`, `double` or `string`; null if it is unreadable.
 
     The patterns keep out what a bare cast lets in, such as `2025` as a date or `5d` as a number.
     """
     if data_type == "string":
         return text
+    if data_type == "date" and date_format != ISO_DATE_FORMAT:
+        return F.try_to_date(F.trim(text), date_format)
     pattern = {"date": _ISO_DATE, "double": _DECIMAL_NUMBER}[data_type]
     return F.when(text.rlike(pattern), text.try_cast(data_type))

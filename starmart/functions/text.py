@@ -1,5 +1,6 @@
 """Splitting and comparing text, and hashing attributes into surrogate keys."""
 
+import sys
 import unicodedata
 from functools import cache
 
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 KEY_SEPARATOR = "|"
 
-_LATIN_LETTERS = range(0x00C0, 0x0250)
 _COMBINING_ACCENTS = range(0x0300, 0x0370)
 
 
@@ -27,13 +27,8 @@ def second_piece(text: Column, separator: str) -> Column:
 
 
 def folded(text: Column) -> Column:
-    """Text in lower case, without Latin accents and with single spaces, for loose comparison."""
-    letters = [chr(code) for code in _LATIN_LETTERS]
-    accented = [c for c in letters if c.islower() and not unicodedata.is_normalized("NFD", c)]
-    plain = [unicodedata.normalize("NFD", letter)[0] for letter in accented]
-    # `translate` deletes the characters that have no counterpart, here the combining accents.
-    replaced = "".join([*accented, *map(chr, _COMBINING_ACCENTS)])
-    bare = F.translate(F.lower(text), replaced, "".join(plain))
+    """Text in lower case, without accents and with single spaces, for loose comparison."""
+    bare = F.translate(F.lower(text), *_accent_table())
     return F.trim(F.regexp_replace(bare, r"(?U)\s+", " "))
 
 
@@ -49,6 +44,16 @@ def surrogate_key(*columns: str) -> Column:
     return F.md5(F.concat(*pieces[1:]))
 
 
-def key_prefix(key: str) -> Column:
-    """`key_prefix`: the first hex digit of a surrogate key, which splits a table evenly in 16."""
-    return F.substring(key, 1, 1).alias("key_prefix")
+@cache
+def _accent_table() -> tuple[str, str]:
+    """Every letter that decomposes into a base and combining marks, then the marks; and the bases.
+
+    `translate` deletes the characters that have no counterpart, here the marks.
+    """
+    bases, marks = {}, set(map(chr, _COMBINING_ACCENTS))
+    for letter in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
+        base, *rest = unicodedata.normalize("NFD", letter)
+        if letter.isalpha() and base != letter:
+            bases[letter] = base
+            marks.update(rest)
+    return "".join([*bases, *sorted(marks)]), "".join(bases.values())

@@ -3,19 +3,22 @@
 import logging
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_concurrently
+from starmart.functions.csv_fields import CsvFormat
 from starmart.functions.money import total
 from starmart.operators.expectations import failure_report
 from starmart.operators.frames import union_all
+from starmart.operators.narrowing import broadcast_if_few, with_keys
 from starmart.plans import quality, silver
-from starmart.plans.bronze import spread
 from starmart.plans.star import DIMENSIONS, Dimension, Star, sale_lines, to_fact
 from starmart.sources.files import MAX_FILES_PER_BATCH
 from starmart.sources.merge import insert_unseen
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.ingest import ingest
 from starmart.tables import BRONZE, FACT, QUARANTINE, SILVER
@@ -26,49 +29,94 @@ DERIVED_TABLES = (SILVER, *(dimension.table for dimension in DIMENSIONS), FACT)
 
 # Each derived table notes the last bronze batch that it includes. The note lies in the table's
 # folder, so it is gone if anything else overwrites the table, and the next run then rebuilds.
-_PROGRESS = "_BRONZE_BATCH"
+_PROGRESS = "INCLUDED"
 
 
 def run(
-    warehouse: Warehouse, landing: str, *, full: bool = False, max_files: int = MAX_FILES_PER_BATCH
+    warehouse: Warehouse,
+    landing: str,
+    *,
+    csv: CsvFormat = CsvFormat(),
+    full: bool = False,
+    count_failures: bool = False,
+    max_files: int = MAX_FILES_PER_BATCH,
 ) -> None:
     """The triggered run: ingest new files, then bring silver and gold up to date with bronze.
 
     Running again completes an interrupted run, and changes nothing if there are no new files.
     """
-    ingest(warehouse, landing, max_files)
-    catch_up(warehouse, full=full)
+    ingest(warehouse, landing, max_files, csv)
+    catch_up(warehouse, full=full, count_failures=count_failures)
 
 
-def catch_up(warehouse: Warehouse, *, full: bool = False) -> None:
+def catch_up(warehouse: Warehouse, *, full: bool = False, count_failures: bool = False) -> None:
     """Make silver and gold equal to their definitions over all of bronze.
 
     Cleaning works row by row and dimensions only gain members, so adding just the new bronze
-    batches gives the same tables as a rebuild. Pass `full` after changing the cleaning rules.
+    batches gives the same tables as a rebuild, and only their keys need checking. Pass `full` after
+    changing the cleaning rules. `count_failures` reads the cleaned batches once more, to log how
+    many of their rows fail each rule.
     """
-    warehouse.require_settled(BRONZE)
-    batch_ids = warehouse.batch_ids(BRONZE)
+    batch_ids = warehouse.settled_batch_ids(BRONZE)
     included = None if full else _last_included_batch(warehouse)
 
     if included is None:
-        refresh_silver(warehouse, warehouse.read(BRONZE))
+        bronze = warehouse.read(BRONZE)
+        refresh_silver(warehouse, bronze)
         refresh_gold(warehouse, warehouse.read(SILVER))
+        check_dimensions(warehouse, *DIMENSIONS)
     elif pending := [batch_id for batch_id in batch_ids if batch_id > included]:
+        bronze = warehouse.read_batches(BRONZE, pending)
         # Filed under the first pending batch, which a retry shares even if more have arrived.
-        extend_star(warehouse, warehouse.read_batches(BRONZE, pending), pending[0])
+        lines = extend_star(warehouse, bronze, pending[0])
+        check_dimensions(warehouse, *DIMENSIONS, on_lines=lines)
     else:
         log.info("No new bronze rows; the star is up to date")
         return
 
     if batch_ids:
-        for table in DERIVED_TABLES:
-            warehouse.files.write_text(warehouse.path(table, _PROGRESS), str(batch_ids[-1]))
-    check_dimensions(warehouse, *DIMENSIONS)
+        _mark_included(warehouse, batch_ids[-1])
+    if count_failures:
+        log_rule_failures(bronze)
+
+
+def correct(warehouse: Warehouse, changed: Sequence[int], removed: DataFrame) -> None:
+    """Follow the removal of some rows from the `changed` bronze batches.
+
+    Only the parts of silver and the fact that came from those batches are rewritten, and only a
+    dimension that loses a member. If a full build merged the batches with others, it is repeated.
+    """
+    included, parts = _last_included_batch(warehouse), warehouse.batch_ids(SILVER)
+    is_whole = not any(map(warehouse.has_unfinished_batch, (SILVER, FACT)))
+    if included is None or not is_whole or not parts or not parts[0] <= min(changed) <= included:
+        catch_up(warehouse, full=True)
+        return
+
+    # A part beyond the noted progress was left by an interrupted run, and takes all that is new.
+    batch_ids = warehouse.batch_ids(BRONZE)
+    last = included if parts[-1] <= included else batch_ids[-1]
+    for first, end in pairwise([*parts, last + 1]):
+        covered = [batch_id for batch_id in batch_ids if first <= batch_id < end]
+        if first > included or set(covered) & set(changed):
+            extend_star(warehouse, warehouse.read_batches(BRONZE, covered), first)
+    _mark_included(warehouse, last)
+
+    gone, left = sale_lines(silver.to_silver(removed)), sale_lines(warehouse.read(SILVER))
+    drops = [partial(_drop_unused, warehouse, dimension, gone, left) for dimension in DIMENSIONS]
+    run_concurrently(warehouse.spark, drops)
+    _mark_included(warehouse, last)
 
 
 def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Replace silver with the rows of `bronze` that pass its rules, cleaned."""
-    warehouse.overwrite(SILVER, _cleaned(bronze))
+    warehouse.overwrite(SILVER, silver.to_silver(bronze))
+
+
+def log_rule_failures(bronze: DataFrame) -> None:
+    """Log the silver rules that some rows fail, with the counts of the expectation report."""
+    report = failure_report(silver.checked_rows(bronze), silver.SILVER_RULES)
+    for row in report.where("failed_rows > 0").collect():
+        log.info("%d of %d rows fail %s", row.failed_rows, row.checked_rows, row.rule_name)
 
 
 def refresh_quarantine(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -97,13 +145,14 @@ def refresh_gold(warehouse: Warehouse, cleaned: DataFrame) -> None:
     run_concurrently(warehouse.spark, [partial(refresh_fact, warehouse, lines), *dimensions])
 
 
-def extend_star(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> None:
-    """Add bronze rows to silver and gold. Doing so again under the same id doubles nothing."""
-    warehouse.append_batch(SILVER, _cleaned(bronze), batch_id)
+def extend_star(warehouse: Warehouse, bronze: DataFrame, batch_id: int) -> DataFrame:
+    """Add bronze rows to silver and gold and return their lines. A repeat doubles nothing."""
+    warehouse.append_batch(SILVER, silver.to_silver(bronze), batch_id)
     lines = sale_lines(warehouse.read_batches(SILVER, [batch_id]))
     # Members go in before the fact, so that a reader never meets a key without one.
     insert_members(warehouse, lines)
     warehouse.append_batch(FACT, to_fact(lines), batch_id)
+    return lines
 
 
 def insert_members(
@@ -122,32 +171,38 @@ def upsert_dimensions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     before = {dimension: warehouse.read(dimension.table) for dimension in DIMENSIONS}
     insert_members(warehouse, lines)
 
-    sightings = union_all(
-        members.select(
+    def states(dimension: Dimension) -> DataFrame:
+        key = dimension.key
+        incoming = materialize(dimension.members(lines).select(key).distinct())
+        matched = with_keys(before[dimension], incoming).select(key, F.lit("matched").alias("state"))
+        touched = incoming.join(matched.distinct(), key, "left").fillna({"state": "inserted"})
+        stored = _members_per_key(dimension, warehouse.read(dimension.table))
+        return stored.join(broadcast_if_few(materialize(touched)), key, "left").select(
             F.lit(dimension.table.name).alias("table_name"),
-            F.col(dimension.key).alias("surrogate_key"),
-            F.lit(origin).alias("origin"),
+            F.col(key).alias("surrogate_key"),
+            F.col("count").alias("member_rows"),
+            F.coalesce("state", F.lit("untouched")).alias("merge_state"),
         )
-        for dimension in DIMENSIONS
-        for origin, members in {
-            "before": before[dimension],
-            "incoming": dimension.members(lines),
-            "after": warehouse.read(dimension.table),
-        }.items()
-    )
-    origin = F.col("origin")
-    return sightings.groupBy("table_name", "surrogate_key").agg(
-        F.count_if(origin == "after").alias("member_rows"),
-        F.when(~F.bool_or(origin == "before"), "inserted")
-        .when(F.bool_or(origin == "incoming"), "matched")
-        .otherwise("untouched")
-        .alias("merge_state"),
-    )
 
+    return union_all(run_concurrently(warehouse.spark, [partial(states, x) for x in DIMENSIONS]))
+
+
+def check_dimensions(
+    warehouse: Warehouse, *dimensions: Dimension, on_lines: DataFrame | None = None
+) -> list[Row]:
+    """Log and return the stored dimensions that have shared keys or nulls. Nothing is raised.
+
+    With `on_lines`, only the keys that those sale lines can have made ambiguous are checked.
+    """
 
-def check_dimensions(warehouse: Warehouse, *dimensions: Dimension) -> list[Row]:
-    """Log and return the stored dimensions that have shared keys or nulls. Nothing is raised."""
-    checks = union_all(quality.member_checks(dim, warehouse.read(dim.table)) for dim in dimensions)
+    def members(dimension: Dimension) -> DataFrame:
+        stored = warehouse.read(dimension.table)
+        if on_lines is None:
+            return stored
+        suspects = on_lines.where(dimension.can_collide()).select(dimension.key).distinct()
+        return with_keys(stored.where(dimension.can_collide()), suspects)
+
+    checks = union_all(quality.member_checks(dim, members(dim)) for dim in dimensions)
     violations = checks.where("duplicate_keys > 0 OR rows_with_nulls > 0").collect()
     for row in violations:
         log.warning(
@@ -187,16 +242,25 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _cleaned(bronze: DataFrame) -> DataFrame:
-    """The silver rows of `bronze`. Rule failures cost a pass, so are counted only if logged."""
-    if log.isEnabledFor(logging.INFO):
-        report = failure_report(bronze, silver.SILVER_RULES).where("failed_rows > 0")
-        for row in report.collect():
-            log.info("%d of %d rows fail %s", row.failed_rows, row.checked_rows, row.rule_name)
-    return silver.to_silver(spread(bronze))
+def _members_per_key(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Each key's `count` of members. Only those that can share a key are shuffled."""
+    alone = members.where(~dimension.can_collide()).select(dimension.key, F.lit(1).alias("count"))
+    return members.where(dimension.can_collide()).groupBy(dimension.key).count().union(alone)
+
+
+def _drop_unused(warehouse: Warehouse, dimension: Dimension, gone: DataFrame, left: DataFrame) -> None:
+    """Rebuild a dimension if a member on the lines that are `gone` is on none of those `left`."""
+    doubtful = materialize(dimension.members(gone))
+    still_used = dimension.members(with_keys(left, doubtful.select(dimension.key)))
+    if not doubtful.join(still_used, doubtful.columns, "left_anti").isEmpty():
+        warehouse.overwrite(dimension.table, dimension.members(left))
+
+
+def _mark_included(warehouse: Warehouse, batch_id: int) -> None:
+    for table in DERIVED_TABLES:
+        warehouse.mark(table, _PROGRESS, batch_id)
 
 
 def _last_included_batch(warehouse: Warehouse) -> int | None:
-    paths = (warehouse.path(table, _PROGRESS) for table in DERIVED_TABLES)
-    notes = [warehouse.files.read_text(path) for path in paths]
-    return min(map(int, notes)) if all(notes) else None
+    marks = [warehouse.last_mark(table, _PROGRESS) for table in DERIVED_TABLES]
+    return None if None in marks else min(marks)

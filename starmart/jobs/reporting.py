@@ -1,5 +1,6 @@
 """Publishing the business reports from the stored star."""
 
+from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,21 +10,31 @@ from starmart.concurrency import run_concurrently
 from starmart.functions.money import GRAND_TOTAL
 from starmart.jobs.refresh import load_star
 from starmart.operators.frames import union_all
-from starmart.plans.reports import REPORTS, Report, star_rollup
-from starmart.plans.star import DIMENSIONS
+from starmart.plans import reports
+from starmart.plans.reports import REPORTS, Report
+from starmart.plans.star import CUSTOMER, DATE, LOCATION, PRODUCT, Dimension, sale_lines
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
-from starmart.tables import Table
+from starmart.tables import SILVER, Table
 
 
 def publish_reports(warehouse: Warehouse) -> DataFrame:
     """Replace each table `reports/<name>`, and return its row count and control total as stored.
 
-    The fact is rolled up once per dimension, and all reports on that dimension share the rollup.
+    The fact is read three times: by product, by customer, and by day and place together.
     """
     spark, star = warehouse.spark, load_star(warehouse)
-    roll_up = [partial(materialize, star_rollup(star, dimension)) for dimension in DIMENSIONS]
-    rollups = dict(zip(DIMENSIONS, run_concurrently(spark, roll_up)))
+
+    def roll_up(dimension: Dimension) -> dict[Dimension, DataFrame]:
+        return {dimension: materialize(reports.star_rollup(star, dimension))}
+
+    def roll_up_days_and_places() -> dict[Dimension, DataFrame]:
+        sales = materialize(reports.sales_by_day_and_place(star))
+        places = reports.location_rollup(star, sales, sale_lines(warehouse.read(SILVER)))
+        return {DATE: materialize(reports.date_rollup(star, sales)), LOCATION: materialize(places)}
+
+    passes = [partial(roll_up, PRODUCT), partial(roll_up, CUSTOMER), roll_up_days_and_places]
+    rollups = ChainMap(*run_concurrently(spark, passes))
 
     def publish(report: Report) -> DataFrame:
         rows = report.build(rollups[report.dimension])

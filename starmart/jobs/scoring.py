@@ -5,14 +5,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.csv_fields import CsvFormat
 from starmart.jobs import refresh, training
 from starmart.ml.classifiers import DEFAULT_THRESHOLD, predict
 from starmart.ml.inputs import CORE_INPUTS
-from starmart.ml.registry import ModelRegistry, ModelVersion
+from starmart.ml.registry import FORWARD_MODEL, ModelRegistry, ModelVersion
 from starmart.plans.reports import TOP
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
-from starmart.tables import DIM_CUSTOMER, SCORES
+from starmart.tables import DIM_CUSTOMER, FORWARD_SCORES, SCORES
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,7 @@ def score(
     """Rebuild the features from the stored star and replace the score table. Nothing is fitted.
 
     Without `stored`, the latest propensity model is used; `ModelNotFound` says that there is none.
+    The forward model has a score table of its own.
     """
     stored = stored or ModelRegistry(warehouse).load()
     return _publish(warehouse, stored, training.labelled_features(warehouse), threshold)
@@ -32,18 +34,17 @@ def score(
 
 def train_and_score(warehouse: Warehouse) -> DataFrame:
     """The deployed job: train on the core inputs, then score with the version as it was stored."""
-    labelled = training.labelled_features(warehouse)
-    run = training.train_on(warehouse, labelled, CORE_INPUTS)
+    run = training.train(warehouse, CORE_INPUTS)
     stored = ModelRegistry(warehouse).load(run.model_version)
-    scores = _publish(warehouse, stored, labelled, DEFAULT_THRESHOLD)
+    scores = _publish(warehouse, stored, run.data.rows, DEFAULT_THRESHOLD)
     return scores.withColumn("model_name", F.lit(stored.classifier))
 
 
-def rescore(warehouse: Warehouse, landing: str) -> DataFrame:
+def rescore(warehouse: Warehouse, landing: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """The routine cycle: ingest, refresh and score. `is_new` marks the customers that it added."""
     stored = ModelRegistry(warehouse).load()
     known = materialize(warehouse.read(DIM_CUSTOMER).selectExpr("sk_cliente", "false AS is_new"))
-    refresh.run(warehouse, landing)
+    refresh.run(warehouse, landing, csv=csv)
     return score(warehouse, stored).join(known, "sk_cliente", "left").fillna({"is_new": True})
 
 
@@ -56,9 +57,11 @@ def _publish(
     warehouse: Warehouse, stored: ModelVersion, labelled: DataFrame, threshold: float
 ) -> DataFrame:
     scored = with_rounded_probability(predict(stored.model, labelled, threshold))
-    warehouse.overwrite(SCORES, scored.selectExpr(*SCORES.columns))
+    named = scored.join(warehouse.read(DIM_CUSTOMER), "sk_cliente")
+    table = FORWARD_SCORES if stored.name == FORWARD_MODEL else SCORES
+    warehouse.overwrite(table, named.selectExpr(*table.columns))
 
-    scores = warehouse.read(SCORES)
+    scores = warehouse.read(table)
     log.info("Scored %d customers with version %d", scores.count(), stored.number)
     for row in scores.orderBy(F.desc("purchase_probability"), "sk_cliente").take(TOP):
         log.info("Likely buyer: %s, %.4f", row.nome_completo, row.purchase_probability)

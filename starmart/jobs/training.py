@@ -26,9 +26,9 @@ from starmart.ml.inputs import (
 from starmart.ml.registry import FORWARD_MODEL, INPUT_SCALING, PROPENSITY_MODEL, ModelRegistry
 from starmart.operators.frames import literal_rows, union_all
 from starmart.plans import history
-from starmart.plans.features import activity_label, features_from_star
+from starmart.plans.features import activity_label, unnamed_features
 from starmart.sources.warehouse import Warehouse
-from starmart.tables import HOLDOUT_PREDICTIONS, RUN_METRICS, TRAINING_RUNS
+from starmart.tables import FEEDBACK_LABELS, HOLDOUT_PREDICTIONS, RUN_METRICS, TRAINING_RUNS
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,8 @@ class TrainingRun:
 
 
 def labelled_features(warehouse: Warehouse) -> DataFrame:
-    """The feature table of the stored star, with the activity label."""
-    return features_from_star(load_star(warehouse)).select("*", activity_label())
+    """The features of the stored star, without names, and the activity label."""
+    return unnamed_features(load_star(warehouse)).select("*", activity_label())
 
 
 def train(warehouse: Warehouse, inputs: Sequence[str] = ALL_INPUTS) -> TrainingRun:
@@ -62,21 +62,31 @@ def train_forward(warehouse: Warehouse, lines: DataFrame) -> TrainingRun:
     return train_on(warehouse, history.latest_labelled(lines), ALL_INPUTS, FORWARD_MODEL)
 
 
+def train_on_feedback(warehouse: Warehouse, runs: DataFrame, lines: DataFrame) -> TrainingRun:
+    """Train the next forward model on the stored outcomes of the customers that `runs` scored.
+
+    It is tested on the latest labelled run, and fitted on those whose outcomes were known by then.
+    """
+    examples = history.feedback_examples(warehouse.read(FEEDBACK_LABELS), runs, lines)
+    return train_on(warehouse, examples, ALL_INPUTS, FORWARD_MODEL)
+
+
 def train_on(
     warehouse: Warehouse, labelled: DataFrame, inputs: Sequence[str], model: str = PROPENSITY_MODEL
 ) -> TrainingRun:
     """One logged run, whose winner becomes the next version of `model`.
 
-    Earlier runs and versions are kept. If a split lacks a label, the run is logged as failed and
-    nothing is registered.
+    Earlier runs and versions are kept. If a split lacks a label or any write fails, the run is
+    logged as failed and the latest version stays what it was.
     """
     registry = ModelRegistry(warehouse, model)
     with _logged_run(warehouse, registry, len(inputs)) as run_id:
         data = prepare(labelled, inputs)
         comparison = classifiers.compare(data)
         winner = comparison.winner
-        run = TrainingRun(run_id, data, winner, registry.register(winner.model, winner.name))
+        run = TrainingRun(run_id, data, winner, registry.save(winner.model))
         _log_results(warehouse, registry, run, comparison)
+    registry.release(run.model_version, winner.name)
     log.info("Run %d: %s is now version %d of %s", run_id, winner.name, run.model_version, model)
     return run
 

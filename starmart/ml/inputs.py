@@ -125,9 +125,13 @@ def prepare(
     """Split labelled features and fit their scaling; each `required` split needs both labels.
 
     The scaling is fitted on all customers. It sees no label, and none of the classifiers depends
-    on the scale of an input, so this tells them nothing about the test set.
+    on the scale of an input, so this tells them nothing about the test set. Rows that already have
+    a `split`, and the `run_id` that it follows from, keep them.
     """
-    rows = materialize(with_split(labelled.selectExpr("sk_cliente", "label", *as_doubles(inputs))))
+    if "split" not in labelled.columns:
+        labelled = with_split(labelled)
+    keys = [name for name in ("run_id", "sk_cliente") if name in labelled.columns]
+    rows = materialize(labelled.selectExpr(*keys, "label", *as_doubles(inputs), "split"))
     counts = {(row.split, row.label): row.customers for row in label_distribution(rows).collect()}
     for split in SPLITS:
         per_label = {label: counts[split, label] for label in LABELS}

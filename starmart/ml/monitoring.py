@@ -12,6 +12,7 @@ from starmart.ml.classifiers import CLASSIFIERS
 from starmart.ml.evaluation import MODEL, SCORE, auc_and_accuracy
 from starmart.operators.frames import overall
 from starmart.operators.lookup import lookup
+from starmart.operators.narrowing import with_keys
 from starmart.operators.ranking import running_totals, top_per_group
 from starmart.plans.history import HORIZON_DAYS
 from starmart.plans.reports import TOP
@@ -34,7 +35,7 @@ def leaderboard(predictions: DataFrame, runs: DataFrame) -> DataFrame:
         F.desc_nulls_last("auc"), precedence.asc_nulls_last(), "model_name"
     )
     models = materialize(
-        auc_and_accuracy(predictions)
+        auc_and_accuracy(with_keys(predictions, finished(runs).select("run_id")))
         .join(finished(runs), "run_id")
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
@@ -43,9 +44,10 @@ def leaderboard(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     return models.withColumn("is_current", is_current).selectExpr(*LEADERBOARD.columns)
 
 
-def top_customers(predictions: DataFrame, customers: DataFrame, top: int = TOP) -> DataFrame:
-    """Each model's most likely buyers, named from the customer dimension where it knows them."""
-    leaders = top_per_group(predictions, MODEL, [F.desc(SCORE), "sk_cliente"], top)
+def top_customers(predictions: DataFrame, lines: DataFrame, top: int = TOP) -> DataFrame:
+    """Each model's most likely buyers, named from sale lines or the dimension if those know them."""
+    leaders = materialize(top_per_group(predictions, MODEL, [F.desc(SCORE), "sk_cliente"], top))
+    customers = CUSTOMER.members(with_keys(lines, leaders.select("sk_cliente")))
     return leaders.join(customers, "sk_cliente", "left").select(
         *MODEL, "posicao", "sk_cliente", "nome_completo", SCORE
     )

@@ -22,6 +22,7 @@ class ModelNotFound(LookupError):
 
 @dataclass(frozen=True)
 class ModelVersion:
+    name: str
     number: int
     classifier: str
     model: PipelineModel
@@ -40,16 +41,22 @@ class ModelRegistry:
         return replace(table, layer=f"ml/{self.name}")
 
     def register(self, model: PipelineModel, classifier: str) -> int:
-        """Store a model as the next version and return its number.
+        """Store a model as the next version, make it the latest and return its number."""
+        number = self.save(model)
+        self.release(number, classifier)
+        return number
 
-        The number of an interrupted save is not used again, and that version is never loaded.
-        """
+    def save(self, model: PipelineModel) -> int:
+        """Store a model under a number that is never used again. It cannot be loaded yet."""
         taken = self._files.glob(f"{self.folder}/version_*")
         number = 1 + max((int(path.rsplit("_", 1)[1]) for path in taken), default=0)
         model.save(f"{self.folder}/version_{number}/model")
-        self._files.write_text(f"{self.folder}/version_{number}/{_READY}{classifier}")
         return number
 
+    def release(self, number: int, classifier: str) -> None:
+        """Let a saved version be loaded."""
+        self._files.write_text(f"{self.folder}/version_{number}/{_READY}{classifier}")
+
     def versions(self) -> dict[int, str]:
         """The name of the classifier in each version."""
         markers = self._files.glob(f"{self.folder}/version_*/{_READY}*")
@@ -69,4 +76,4 @@ class ModelRegistry:
         if number not in versions:
             raise ModelNotFound(f"{self.folder} has versions {sorted(versions)}, not {number}")
         model = PipelineModel.load(f"{self.folder}/version_{number}/model")
-        return ModelVersion(number, versions[number], model)
+        return ModelVersion(self.name, number, versions[number], model)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 HOT_KEY_SHARE = 0.001
+# Frequent keys only steer the plan, never the result, so a sample of the key column will do.
+_SAMPLED_SHARE = 0.02
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -14,14 +16,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
     The table is measured first and broadcast if it is within the session's broadcast threshold.
     Otherwise only its rows for the frequent keys are broadcast, at most 1 / HOT_KEY_SHARE of them,
-    and the rest is a shuffle join in which no key holds more than that share of the rows.
+    and the rest is a shuffle join in which no key holds much over that share of the rows.
     `how` is "left" or "inner".
     """
     if _size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
 
     has_key = F.col(key).isNotNull()
-    hot_keys = rows.where(has_key).freqItems([key], HOT_KEY_SHARE).first()[0]
+    sample = rows.select(key).where(has_key).sample(_SAMPLED_SHARE, seed=0)
+    hot_keys = sample.freqItems([key], HOT_KEY_SHARE).first()[0]
     is_hot = F.col(key).isin(hot_keys)
     in_place = rows.where(is_hot | ~has_key).join(F.broadcast(table.where(is_hot)), key, how)
     shuffled = rows.where(has_key & ~is_hot).join(table, key, how)

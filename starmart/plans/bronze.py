@@ -7,7 +7,7 @@ says where in them each bronze column is, or 0 if the header lacks it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_fields import field_at, read_as, split_fields, unquote
+from starmart.functions.csv_fields import CsvFormat, field_at, read_as, split_fields, unquote
 from starmart.operators.lookup import lookup
 from starmart.tables import BRONZE
 
@@ -27,12 +27,23 @@ ERP_HEADERS = {
 # An unnamed, normally empty column that the export tool adds.
 NOISE_HEADER = "Unnamed: 9"
 
-_TASKS_PER_SPLIT = 4
+BYTE_ORDER_MARK = "\ufeff"
 
 
-def header_names() -> Column:
-    """The array of names in `header_text`."""
-    return F.transform(split_fields(F.col("header_text")), unquote)
+def header_names(csv: CsvFormat = CsvFormat()) -> Column:
+    """The array of names in `header_text`, which may start with a byte-order mark."""
+    header = F.ltrim("header_text", F.lit(BYTE_ORDER_MARK))
+    return F.transform(split_fields(header, csv.delimiter), unquote)
+
+
+def unmatched_headers(csv: CsvFormat = CsvFormat()) -> list[Column]:
+    """`missing_headers` and `extra_headers` of a `header_text`, sorted and joined by commas."""
+    expected, names = list(ERP_HEADERS.values()), header_names(csv)
+    unmatched = {
+        "missing_headers": F.array_except(F.lit(expected), names),
+        "extra_headers": F.array_except(names, F.lit([*expected, NOISE_HEADER])),
+    }
+    return [F.array_join(F.array_sort(x), ",").alias(name) for name, x in unmatched.items()]
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -40,30 +51,32 @@ def non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(F.trim("record_text") != "")
 
 
-def records_from_tables(files: DataFrame, lines: DataFrame) -> DataFrame:
+def records_from_tables(
+    files: DataFrame, lines: DataFrame, csv: CsvFormat = CsvFormat()
+) -> DataFrame:
     """The records of exports that are kept as tables. Lines of unlisted files are not read."""
-    layouts = _layouts(files.select("file_id", "header_text"))
-    return _split(lookup(lines, layouts, "file_id", "inner"))
-
+    layouts = _layouts(files.select("file_id", "header_text"), csv)
+    return _split(lookup(lines, layouts, "file_id", "inner"), csv)
 
-def records_from_batch(lines: DataFrame) -> DataFrame:
-    """The records in one batch of `sources.landing.stream_lines`.
 
-    The line ids are safe to compare between the two scans, and after a retry, because they are
-    given straight after reading fixed splits of files that do not change.
-    """
-    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    headers = (
-        lines.where("in_first_split")
+def headers_of_batch(lines: DataFrame) -> DataFrame:
+    """The first line of each file in one batch of `sources.landing.stream_lines`."""
+    return (
+        _with_line_ids(lines)
+        .where("split_start = 0")
         .groupBy("file_id")
         .agg(
             F.min("line_id").alias("header_line_id"),
             F.min_by("record_text", "line_id").alias("header_text"),
         )
     )
+
+
+def records_from_batch(lines: DataFrame, headers: DataFrame, csv: CsvFormat) -> DataFrame:
+    """The records in that batch, given its headers."""
     # A path and a dozen numbers per file, and the stream limits the files in a batch.
-    bound = lines.join(F.broadcast(_layouts(headers)), "file_id")
-    return _split(bound.where(F.col("line_id") != F.col("header_line_id")))
+    bound = _with_line_ids(lines).join(F.broadcast(_layouts(headers, csv)), "file_id")
+    return _split(bound.where(F.col("line_id") != F.col("header_line_id")), csv)
 
 
 def field_text(column: str) -> Column:
@@ -71,29 +84,22 @@ def field_text(column: str) -> Column:
     return field_at(F.col("fields"), F.col("positions")[column])
 
 
-def to_bronze(records: DataFrame) -> DataFrame:
+def to_bronze(records: DataFrame, csv: CsvFormat = CsvFormat(), *kept: str) -> DataFrame:
     """Type the records and stamp them with the current time. Unreadable values become null."""
-    texts = records.select(*(field_text(column).alias(column) for column in ERP_HEADERS))
+    texts = records.select(*(field_text(column).alias(column) for column in ERP_HEADERS), *kept)
     return texts.select(
-        *(read_as(F.col(column), BRONZE.columns[column]).alias(column) for column in ERP_HEADERS),
+        *(read_as(F.col(x), BRONZE.columns[x], csv.date_format).alias(x) for x in ERP_HEADERS),
         F.current_timestamp().alias("ingested_timestamp"),
+        *kept,
     )
 
 
-def spread(bronze: DataFrame) -> DataFrame:
-    """Share a small bronze scan among idle cores before work that is heavy per row.
-
-    Spark does not cut files finer than 4 MB, which is some 400,000 lines for one core to clean,
-    hash and write. A scan that already occupies over a quarter of the cores is left as it is.
-    """
-    cores = bronze.sparkSession.sparkContext.defaultParallelism
-    splits = bronze.rdd.getNumPartitions()
-    if not 0 < splits * _TASKS_PER_SPLIT <= cores:
-        return bronze
-    return bronze.repartition(splits * _TASKS_PER_SPLIT, "data_venda", "preco_unitario")
+def _with_line_ids(lines: DataFrame) -> DataFrame:
+    """Ids that agree between scans and retries, as they follow fixed splits of unchanging files."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
+def _layouts(headers: DataFrame, csv: CsvFormat) -> DataFrame:
     positions = [
         F.array_position("names", header).cast("int").alias(column)
         for column, header in ERP_HEADERS.items()
@@ -103,9 +109,9 @@ def _layouts(headers: DataFrame) -> DataFrame:
         "noise_position": F.array_position("names", NOISE_HEADER).cast("int"),
         "header_width": F.size("names"),
     }
-    named = headers.withColumn("names", header_names())
+    named = headers.withColumn("names", header_names(csv))
     return named.withColumns(layout).drop("names", "header_text")
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return non_blank(lines).withColumn("fields", split_fields(F.col("record_text")))
+def _split(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+    return non_blank(lines).withColumn("fields", split_fields(F.col("record_text"), csv.delimiter))

@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_fields import field_at, read_as
+from starmart.functions.csv_fields import CsvFormat, field_at, read_as
 from starmart.operators.lookup import lookup
 from starmart.plans import bronze
 from starmart.sources.scratch import materialize
 from starmart.tables import BRONZE
 
 
-def file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
+def file_audit(files: DataFrame, lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Per file: its records, the ragged ones, content in the noise column, and header drift."""
     width, header_width = F.size("fields"), F.col("header_width")
     counts = (
-        bronze.records_from_tables(files, lines)
+        bronze.records_from_tables(files, lines, csv)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("record_count"),
@@ -23,31 +23,21 @@ def file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.count(field_at(F.col("fields"), F.col("noise_position"))).alias("noise_values"),
         )
     )
-    expected, names = list(bronze.ERP_HEADERS.values()), bronze.header_names()
-    missing = F.array_except(F.lit(expected), names)
-    extra = F.array_except(names, F.lit([*expected, bronze.NOISE_HEADER]))
-    return (
-        files.join(counts, "file_id", "left")
-        .select(
-            *counts.columns,
-            _listed(missing).alias("missing_headers"),
-            _listed(extra).alias("extra_headers"),
-        )
-        .fillna(0)
-    )
+    audited = files.join(counts, "file_id", "left")
+    return audited.select(*counts.columns, *bronze.unmatched_headers(csv)).fillna(0)
 
 
-def rescued_values(files: DataFrame, lines: DataFrame) -> DataFrame:
+def rescued_values(files: DataFrame, lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """The raw text of every date or number that bronze holds as null, with its file and line."""
     typed = {name: kind for name, kind in BRONZE.columns.items() if kind in ("date", "double")}
     place = ["file_id", "line_no"]
-    texts = bronze.records_from_tables(files, lines).select(
+    texts = bronze.records_from_tables(files, lines, csv).select(
         *place, *(bronze.field_text(name).alias(name) for name in typed)
     )
     unreadable = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.when(read_as(F.col(name), kind).isNull(), F.col(name)).alias("raw_value"),
+            _if_unreadable(F.col(name), kind, csv).alias("raw_value"),
         )
         for name, kind in typed.items()
     ]
@@ -81,5 +71,5 @@ def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _listed(names: Column) -> Column:
-    return F.array_join(F.array_sort(names), ",")
+def _if_unreadable(text: Column, data_type: str, csv: CsvFormat) -> Column:
+    return F.when(read_as(text, data_type, csv.date_format).isNull(), text)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL, ratio, total
 from starmart.operators.frames import overall
-from starmart.plans.star import CUSTOMER, Star, with_customer
+from starmart.plans.star import CUSTOMER, DATE, Star, with_customer
 from starmart.sources.scratch import materialize
 from starmart.tables import FEATURE_COLUMNS, MONTH_COUNTS
 
@@ -55,12 +55,13 @@ def combined_totals(window: WindowSpec | None = None) -> list[Column]:
 
 
 def customer_totals(lines: DataFrame, customer: str = "nome_completo") -> DataFrame:
-    """Totals per value of the `customer` column, null included, from a single scan.
+    """Totals per value of the `customer` column. Null has a row too, without `unique_products`.
 
-    Spark shuffles a distinct count by customer and product, which spreads out a hot customer.
+    Products are counted apart, so that the shuffle by customer and product, which has nearly a row
+    per line and spreads out a hot customer, carries just those two keys.
     """
-    products = F.count_distinct("sk_produto").alias("unique_products")
-    return lines.groupBy(customer).agg(*line_totals(), products)
+    products = lines.groupBy(customer).agg(F.count_distinct("sk_produto").alias("unique_products"))
+    return lines.groupBy(customer).agg(*line_totals()).join(products, customer, "left")
 
 
 def with_recency(customers: DataFrame) -> DataFrame:
@@ -91,9 +92,16 @@ def features_from_lines(lines: DataFrame) -> DataFrame:
 
 def features_from_star(star: Star) -> DataFrame:
     """The same table as `features_from_lines`, from a stored fact and its dimensions."""
-    totals = with_recency(customer_totals(star.fact_with("data_id"), customer="sk_cliente"))
-    named = totals.join(star.by_key(CUSTOMER), "sk_cliente")
-    return with_derived_features(named).selectExpr(*FEATURE_COLUMNS)
+    named = unnamed_features(star).join(star.by_key(CUSTOMER), "sk_cliente")
+    return named.selectExpr(*FEATURE_COLUMNS)
+
+
+def unnamed_features(star: Star) -> DataFrame:
+    """That table without the name, which no model needs. The date dimension has the latest sale."""
+    totals = customer_totals(star.fact_with("data_id").where("sk_cliente IS NOT NULL"), "sk_cliente")
+    latest = overall(star.dimensions[DATE], F.max("data_id"))
+    recent = totals.withColumn("recency_days", F.datediff(latest, "last_purchase_date"))
+    return with_derived_features(recent).select([x for x in FEATURE_COLUMNS if x != "nome_completo"])
 
 
 def activity_label(within_days: int = ACTIVE_WITHIN_DAYS) -> Column:

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import quarter_end, quarter_index, utc_date
+from starmart.operators.frames import overall
 from starmart.plans.features import combined_totals, line_totals, with_derived_features
 from starmart.plans.star import CUSTOMER, with_customer
+from starmart.sources.scratch import materialize
 from starmart.tables import FEATURE_COLUMNS, FEATURE_SNAPSHOTS
 
 HORIZON_DAYS = 60
@@ -74,6 +76,46 @@ def latest_labelled(lines: DataFrame) -> DataFrame:
     return labelled_at(lines, [latest_sale_day(lines) - HORIZON_DAYS])
 
 
+def feedback_examples(outcomes: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each scored customer's outcome as `label`, with their features as their run could know them.
+
+    A run knows the lines loaded before it started and sold before that day; a customer without any
+    is left out. `split` is 'test' for the latest run with examples and 'train' for those at least
+    HORIZON_DAYS older. The runs between are left out, as their outcomes overlap the test's.
+    """
+    start = F.struct(
+        F.unix_micros("started_at").alias("micros"),
+        "run_id",
+        F.unix_date(utc_date(F.col("started_at"))).alias("day"),
+    )
+    labelled_runs = runs.join(outcomes.select("run_id").distinct(), "run_id")
+    in_order = labelled_runs.agg(F.sort_array(F.collect_list(start)).alias("starts"))
+    starts = F.col("starts")
+    known_starts = materialize(in_order).scalar()
+
+    # Both limits grow from run to run, so a line is first seen after all the runs that miss it.
+    loaded, sold = F.unix_micros("ingested_timestamp"), F.unix_date("data_id")
+    period = F.size(F.filter(starts, lambda run: (loaded >= run["micros"]) | (sold >= run["day"])))
+    lines = lines.withColumn("starts", known_starts).withColumn("period", period).drop("starts")
+    last_days = dict(lines.groupBy("period").agg(F.max(sold)).collect())
+    count = labelled_runs.count()
+    latest = [max((d for p, d in last_days.items() if p <= run), default=0) for run in range(count)]
+
+    examples = materialize(
+        _features_by_period(lines, F.col("period"), F.lit(count - 1))
+        .withColumn("start", F.get(known_starts, F.col("period")))
+        .withColumn("run_id", F.col("start.run_id"))
+        .withColumn("as_of", F.date_from_unix_date(F.get(F.lit([*latest, 0]), F.col("period"))))
+        .transform(_with_recency_at, "as_of")
+        .join(outcomes, ["run_id", "sk_cliente"])
+        .select("run_id", "start", *FEATURE_COLUMNS, F.col("purchased").alias("label"))
+    )
+    test = overall(examples, F.max("start"))
+    split = F.when(F.col("run_id") == test["run_id"], "test")
+    split = split.when(F.col("start.day") <= test["day"] - HORIZON_DAYS, "train")
+    return examples.withColumn("split", split).where("split IS NOT NULL").drop("start")
+
+
 def _features_by_period(lines: DataFrame, period: Column, last_period: Column) -> DataFrame:
     """All features but recency, for each period from a customer's first through `last_period`."""
     lines = with_customer(lines).withColumn("period", period)

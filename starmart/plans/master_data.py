@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
-from starmart.functions.text import KEY_SEPARATOR, folded
+from starmart.functions.text import folded
 from starmart.operators.frames import union_all
 from starmart.operators.lookup import lookup
 from starmart.operators.ranking import most_frequent
@@ -49,7 +49,7 @@ def key_collisions(lines: DataFrame) -> DataFrame:
     """
     members = materialize(
         union_all(
-            lines.where(F.concat(*dimension.natural_key).contains(KEY_SEPARATOR))
+            lines.where(dimension.can_collide())
             .groupBy(
                 F.lit(dimension.table.name).alias("table_name"),
                 F.col(dimension.key).alias("surrogate_key"),

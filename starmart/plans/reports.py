@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import AVERAGE, growth, percent, ratio, total
 from starmart.operators.frames import overall
+from starmart.operators.narrowing import with_keys, without_keys
 from starmart.plans.star import CUSTOMER, DATE, LOCATION, PRODUCT, Dimension, Star, with_customer
 
 TOP = 10
@@ -34,6 +35,32 @@ def star_rollup(star: Star, dimension: Dimension) -> DataFrame:
     return per_key.join(star.by_key(dimension), dimension.key, "left").drop(dimension.key)
 
 
+def sales_by_day_and_place(star: Star) -> DataFrame:
+    """One pass over the fact that serves both `date_rollup` and `location_rollup`."""
+    return star.fact.groupBy(DATE.key, LOCATION.key).agg(*_measures())
+
+
+def date_rollup(star: Star, by_day_and_place: DataFrame) -> DataFrame:
+    """Sales with the attributes of their day."""
+    return by_day_and_place.join(star.by_key(DATE), DATE.key, "left")
+
+
+def location_rollup(star: Star, by_day_and_place: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sales with their country and continent.
+
+    The fact cannot tell apart places that share a key, so theirs are summed from the sale `lines`,
+    which are read only if there are such places.
+    """
+    members = star.dimensions[LOCATION]
+    holders = members.where(LOCATION.can_collide()).groupBy(LOCATION.key).count()
+    shared = holders.where("count > 1").select(LOCATION.key)
+    if shared.isEmpty():
+        return by_day_and_place.join(members, LOCATION.key)
+    clear = by_day_and_place.join(without_keys(members, shared), LOCATION.key)
+    told_apart = with_keys(lines, shared).groupBy(LOCATION.attributes).agg(*_measures())
+    return clear.select(told_apart.columns).union(told_apart)
+
+
 def top_products_by_revenue(sales: DataFrame, top: int = TOP) -> DataFrame:
     """The product names with the most revenue, across brands and categories."""
     return _ranking(sales, "produto", "receita", "receita_total").limit(top)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart import tables
 from starmart.functions.dates import month_name
 from starmart.functions.money import SMALL_PERCENT, percent
-from starmart.functions.text import surrogate_key
+from starmart.functions.text import KEY_SEPARATOR, surrogate_key
 from starmart.operators import expectations
 from starmart.operators.lookup import lookup
 
@@ -40,6 +40,12 @@ class Dimension:
     def hashed_key(self) -> Column:
         return surrogate_key(*self.natural_key).alias(self.key)
 
+    def can_collide(self) -> Column:
+        """Whether a member could share its key: only with several attributes, and a bar in one."""
+        if len(self.natural_key) == 1:
+            return F.lit(False)
+        return F.concat_ws("", *self.natural_key).contains(KEY_SEPARATOR)
+
     def members(self, lines: DataFrame) -> DataFrame:
         """The distinct members on some sale lines. Only these are hashed, not every line."""
         complete = " AND ".join(f"{column} IS NOT NULL" for column in self.natural_key)

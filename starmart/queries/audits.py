@@ -1,12 +1,15 @@
 """Data-quality reports on the exports and on every layer."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.jobs import refresh
+from starmart.functions import money
+from starmart.jobs import intake, refresh
 from starmart.plans import export_audit, master_data, quality
 from starmart.queries import inputs, sql
 from starmart.queries.sql import ALL_LINES, EXPORTS, KEY_USES, LINES, total
 from starmart.sources.dataset import Dataset
+from starmart.sources.landing import laid_out_file_id
 from starmart.tables import BRONZE, QUARANTINE
 
 _EXPECTED_HEADERS = """['Data da Venda', 'Produto', 'Categoria', 'PrecoUnitario', 'Custo Unitário',
@@ -150,6 +153,32 @@ FROM records WHERE raw_value IS NOT NULL AND {read(header)} IS NULL"""
 )
 
 
+def landing_folder_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the landing folder, ingest it, and show what each export brings to silver."""
+    files = intake.take_in(inputs.empty_warehouse(spark), inputs.landing_folder(spark, data_dir))
+    counts = ("noise_values", "ragged_records", "rescued_values", "bronze_rows", "silver_rows")
+    # A long export is laid out as several files under the same header.
+    return files.groupBy(laid_out_file_id("source_file").alias("file_id")).agg(
+        *(F.min(name).alias(name) for name in ("missing_headers", "extra_headers")),
+        *(F.sum(name).alias(name) for name in counts),
+        money.total("receita_total").alias("receita_total"),
+    )
+
+
+LANDING_FOLDER_INTAKE_SQL = f"""
+WITH {EXPORTS},
+traced AS ({sql.TYPED_FIELDS}, NULL AS ingested_timestamp, file_id FROM records),
+{sql.lines_of("traced")},
+rescued AS (SELECT file_id, count(*) AS n FROM ({CSV_RESCUED_VALUES_SQL}) GROUP BY 1),
+kept AS (SELECT raw.file_id AS file_id, receita FROM judged WHERE broken = [])
+SELECT file_id, missing_headers, extra_headers, noise_values,
+       short_records + long_records AS ragged_records, coalesce(n, 0) AS rescued_values,
+       record_count AS bronze_rows, count(receita) AS silver_rows,
+       {total("receita")} AS receita_total
+FROM ({CSV_FILE_AUDIT_SQL}) LEFT JOIN rescued USING (file_id) LEFT JOIN kept USING (file_id)
+GROUP BY ALL"""
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate bronze's schema, and count each column's null, unusable and distinct values."""
     return quality.column_profile(Dataset(spark, data_dir).bronze_as_stored())
@@ -187,7 +216,7 @@ FROM judged GROUP BY 1"""
 
 def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale lines that occur more than once, and the revenue that their copies add."""
-    return quality.repeated_lines(inputs.spread_silver(spark, data_dir))
+    return quality.repeated_lines(inputs.silver_rows(spark, data_dir))
 
 
 REPEATED_LINES_REPORT_SQL = f"""

@@ -1,14 +1,27 @@
 """Keeping stored tables current from new exports or from a stream of bronze rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import tables
-from starmart.jobs import refresh
-from starmart.plans import star
-from starmart.queries.inputs import empty_warehouse, ingested_warehouse, sale_lines, waiting_lines
+from starmart.concurrency import run_concurrently
+from starmart.jobs import refresh, upserts, withdrawal
+from starmart.plans import export_audit, star
+from starmart.queries import sql
+from starmart.queries.audits import RESENT_EXPORTS_REPORT_SQL
+from starmart.queries.inputs import (
+    empty_warehouse,
+    history_warehouse,
+    landing_folder,
+    sale_lines,
+    waiting_lines,
+)
 from starmart.queries.sql import ALL_LINES, FACT_COLUMNS, FEATURES, IS_NEW, KEY_USES, LINES, total
 from starmart.sources.dataset import Dataset
-from starmart.streaming import totals, upserts
+from starmart.sources.landing import laid_out_file_id
+from starmart.streaming import totals
+from starmart.streaming.ingest import ingest
 from starmart.streaming.star import maintain_star
 
 
@@ -53,9 +66,10 @@ FROM incoming"""
 
 def monthly_trend_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting exports into stored monthly totals, showing which months they restate."""
-    warehouse = ingested_warehouse(spark, data_dir)
-    upserts.build_monthly_totals(warehouse, sale_lines(spark, data_dir))
-    return upserts.restate_monthly_totals(warehouse, warehouse.stream(tables.BRONZE))
+    warehouse = history_warehouse(spark, data_dir)
+    upserts.MONTHS.rebuild(warehouse)
+    ingest(warehouse, landing_folder(spark, data_dir))
+    return upserts.restate_monthly_totals(warehouse)
 
 
 MONTHLY_TREND_RESTATEMENT_SQL = f"""
@@ -70,9 +84,10 @@ FROM lines GROUP BY 1, 2"""
 
 def customer_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, then bring it up to date with the waiting exports."""
-    warehouse = ingested_warehouse(spark, data_dir)
-    upserts.build_feature_table(warehouse, sale_lines(spark, data_dir))
-    return upserts.upsert_feature_table(warehouse, warehouse.stream(tables.BRONZE))
+    warehouse = history_warehouse(spark, data_dir)
+    upserts.FEATURES.rebuild(warehouse)
+    ingest(warehouse, landing_folder(spark, data_dir))
+    return upserts.upsert_feature_table(warehouse)
 
 
 CUSTOMER_FEATURES_UPSERT_SQL = f"""
@@ -86,6 +101,52 @@ states AS (
 FROM features JOIN states USING (sk_cliente)"""
 
 
+def withdrawn_exports_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in all waiting exports, withdraw the resent ones, and show each table before and after."""
+    data, warehouse = Dataset(spark, data_dir), history_warehouse(spark, data_dir)
+    jobs = (refresh.catch_up, upserts.MONTHS.catch_up, upserts.FEATURES.catch_up)
+    follow_bronze = [partial(job, warehouse) for job in jobs]
+    run_concurrently(spark, follow_bronze)
+    ingest(warehouse, landing_folder(spark, data_dir))
+    run_concurrently(spark, follow_bronze)
+
+    resent = export_audit.resent_files(data.erp_files(), data.erp_records())
+    ingested = warehouse.read(tables.TRACED_BRONZE).select("source_file").distinct()
+    files = ingested.withColumn("file_id", laid_out_file_id("source_file")).join(resent, "file_id")
+
+    before = withdrawal.control_totals(warehouse).toDF("table_name", "rows_before", "receita_before")
+    withdrawal.withdraw(warehouse, files)
+    after = withdrawal.control_totals(warehouse).toDF("table_name", "rows_after", "receita_after")
+    return before.join(after, "table_name").select(
+        "table_name", "rows_before", "rows_after", "receita_before", "receita_after"
+    )
+
+
+def _control_totals_sql(stage: str, files: str) -> str:
+    """The nine tables as built from the earlier sales and the exports that meet a condition."""
+    revenue = "coalesce(sum(receita), 0)::DECIMAL(30,2)"
+    return f"""
+WITH {sql.EXPORTS},
+taken AS (FROM bronze_vendas UNION ALL BY NAME {sql.TYPED_FIELDS} FROM records WHERE {files}),
+{sql.lines_of("taken")}, {KEY_USES}
+SELECT unnest(['silver', 'fct_vendas']) AS table_name, count(*) AS rows_{stage},
+       {revenue} AS receita_{stage}
+FROM lines
+UNION ALL SELECT 'bronze', count(*), NULL FROM taken
+UNION ALL SELECT 'monthly_trend', count(DISTINCT (ano, mes)), {revenue} FROM lines
+UNION ALL SELECT 'customer_features', count(DISTINCT sk_cliente), {revenue} FROM named
+UNION ALL
+SELECT table_name, count(DISTINCT member) FILTER (key IS NOT NULL), NULL FROM key_uses GROUP BY 1"""
+
+
+_NOT_RESENT = f"file_id NOT IN (SELECT file_id FROM ({RESENT_EXPORTS_REPORT_SQL}))"
+
+WITHDRAWN_EXPORTS_ROLLBACK_SQL = f"""
+SELECT table_name, rows_before, rows_after, receita_before, receita_after
+FROM ({_control_totals_sql("before", "true")})
+JOIN ({_control_totals_sql("after", _NOT_RESENT)}) USING (table_name)"""
+
+
 def stream_star_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain silver and the star from a bronze stream; return the fact with dates and names."""
     warehouse = empty_warehouse(spark)
@@ -115,7 +176,7 @@ def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each customer's purchases, buying days and revenue from a bronze stream."""
     warehouse = empty_warehouse(spark)
     totals.maintain_customer_activity(warehouse, Dataset(spark, data_dir).bronze_stream())
-    return warehouse.read(tables.CUSTOMER_ACTIVITY).drop("buying_days", "key_prefix")
+    return warehouse.read(tables.CUSTOMER_ACTIVITY).drop("buying_days")
 
 
 STREAM_CUSTOMER_ACTIVITY_SQL = f"""

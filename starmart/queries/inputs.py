@@ -10,6 +10,7 @@ from starmart.sources.landing import lay_out_files
 from starmart.sources.scratch import materialize, scratch_path
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.ingest import import_history, ingest
+from starmart.tables import SILVER
 
 
 def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +18,9 @@ def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.sale_lines(to_silver(Dataset(spark, data_dir).bronze()))
 
 
-def spread_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those lines as silver rows, laid out for a job that works on all of their columns."""
-    return to_silver(bronze.spread(Dataset(spark, data_dir).bronze()))
+def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those lines as silver rows."""
+    return to_silver(Dataset(spark, data_dir).bronze())
 
 
 def waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,13 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
+def history_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A fresh warehouse whose bronze table holds just the earlier sales."""
+    warehouse = empty_warehouse(spark)
+    import_history(warehouse, Dataset(spark, data_dir).bronze())
+    return warehouse
+
+
 def ingested_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A fresh warehouse whose bronze table holds just the waiting exports."""
     warehouse = empty_warehouse(spark)
@@ -49,15 +57,15 @@ def ingested_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def gold_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A fresh warehouse that holds the star of the lines ingested so far."""
+    """A fresh warehouse that holds silver and the star of the lines ingested so far."""
     warehouse = empty_warehouse(spark)
-    refresh.refresh_gold(warehouse, spread_silver(spark, data_dir))
+    refresh.refresh_silver(warehouse, Dataset(spark, data_dir).bronze())
+    refresh.refresh_gold(warehouse, warehouse.read(SILVER))
     return warehouse
 
 
 def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A fresh warehouse after one triggered run over the earlier sales and the waiting exports."""
-    warehouse = empty_warehouse(spark)
-    import_history(warehouse, Dataset(spark, data_dir).bronze())
+    warehouse = history_warehouse(spark, data_dir)
     refresh.run(warehouse, landing_folder(spark, data_dir))
     return warehouse

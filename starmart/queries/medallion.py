@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs import refresh
+from starmart.jobs import analysis, refresh
 from starmart.plans import star
 from starmart.queries import inputs
-from starmart.queries.sql import ALL_LINES, EXPORTS, FACT_COLUMNS, KEY_USES, LINES, total
+from starmart.queries.sql import ALL_LINES, EXPORTS, FACT_COLUMNS, IS_NEW, KEY_USES, LINES, total
 from starmart.sources.dataset import Dataset
+from starmart.sources.scratch import materialize
 from starmart.tables import BRONZE, FACT, SILVER
 
 
@@ -88,13 +89,78 @@ FROM lines"""
 def fact_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact: every valid line with its four keys, measures and margin."""
     warehouse = inputs.empty_warehouse(spark)
-    refresh.refresh_fact(warehouse, star.sale_lines(inputs.spread_silver(spark, data_dir)))
+    refresh.refresh_fact(warehouse, inputs.sale_lines(spark, data_dir))
     return warehouse.read(FACT)
 
 
 FACT_SALES_REFRESH_SQL = f"WITH {LINES} SELECT {FACT_COLUMNS} FROM lines"
 
 
+# Spark SQL on the published names. Members are counted per key, so a shared key doubles no line.
+_SALES_BY_QUARTER = """
+WITH sales AS (SELECT f.*, ano, trimestre FROM gold.fct_vendas f JOIN gold.dim_tempo USING (sk_data)),
+customers AS (
+    SELECT ano, trimestre, count(*) AS customers
+    FROM (SELECT DISTINCT ano, trimestre, sk_cliente FROM sales)
+    JOIN gold.dim_cliente USING (sk_cliente) GROUP BY ALL),
+products AS (
+    SELECT ano, trimestre, count(*) AS products
+    FROM (SELECT DISTINCT ano, trimestre, sk_produto FROM sales)
+    JOIN gold.dim_produto USING (sk_produto) GROUP BY ALL),
+locations AS (
+    SELECT ano, trimestre, count(*) AS locations
+    FROM (SELECT DISTINCT ano, trimestre, sk_localidade FROM sales)
+    JOIN gold.dim_localidade USING (sk_localidade) GROUP BY ALL),
+totals AS (
+    SELECT ano, trimestre, count(*) AS line_count,
+           sum(receita) AS receita_total, sum(lucro) AS lucro_total
+    FROM sales GROUP BY ALL)
+SELECT totals.*, coalesce(customers, 0) AS customers, coalesce(products, 0) AS products,
+       coalesce(locations, 0) AS locations
+FROM totals
+LEFT JOIN customers USING (ano, trimestre)
+LEFT JOIN products USING (ano, trimestre)
+LEFT JOIN locations USING (ano, trimestre)"""
+
+
+def star_sql_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the same SQL on the published star, before and after taking in the waiting exports."""
+    warehouse = inputs.history_warehouse(spark, data_dir)
+
+    def answer(stage: str) -> DataFrame:
+        quarters = analysis.answer(warehouse, _SALES_BY_QUARTER)
+        return materialize(quarters.selectExpr(f"'{stage}' AS stage", "*"))
+
+    refresh.catch_up(warehouse)
+    before = answer("before")
+    refresh.run(warehouse, inputs.landing_folder(spark, data_dir))
+    return before.union(answer("after"))
+
+
+STAR_SQL_BY_NAME_SQL = f"""
+WITH {ALL_LINES},
+staged AS (
+    SELECT *, quarter(data_venda)::INT AS trimestre,
+           unnest(if({IS_NEW}, ['after'], ['before', 'after'])) AS stage
+    FROM lines
+),
+products AS (
+    SELECT stage, ano, trimestre, count(DISTINCT member) AS products
+    FROM staged JOIN (
+        SELECT DISTINCT stage, sk_produto, [produto, categoria, marca] AS member FROM staged
+    ) USING (stage, sk_produto) GROUP BY ALL
+),
+places AS (
+    SELECT stage, ano, trimestre, count(DISTINCT member) AS locations
+    FROM staged LEFT JOIN (
+        SELECT DISTINCT stage, sk_localidade, [pais, continente] AS member FROM staged
+    ) USING (stage, sk_localidade) GROUP BY ALL
+)
+SELECT stage, ano, trimestre, count(*) AS line_count, {total("receita")} AS receita_total,
+       {total("lucro")} AS lucro_total, count(DISTINCT sk_cliente) AS customers, products, locations
+FROM staged NATURAL JOIN products NATURAL JOIN places GROUP BY ALL"""
+
+
 def _refreshed_dimension(
     spark: SparkSession, data_dir: str, dimension: star.Dimension
 ) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import feedback
 from starmart.ml import evaluation, monitoring
-from starmart.plans.star import CUSTOMER
 from starmart.queries.inputs import empty_warehouse, sale_lines
 from starmart.queries.sql import LATEST_SALE, LINES, total, utc_date
 from starmart.sources.dataset import Dataset
@@ -82,8 +81,7 @@ WHERE run_status = 'FINISHED'"""
 
 def top_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers most likely to buy, by name, for every model of every training run."""
-    customers = CUSTOMER.members(sale_lines(spark, data_dir))
-    return monitoring.top_customers(_predictions(spark, data_dir), customers)
+    return monitoring.top_customers(_predictions(spark, data_dir), sale_lines(spark, data_dir))
 
 
 TOP_PROPENSITY_SQL = f"""

@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.jobs import refresh, scoring, training
+from starmart.jobs import feedback, refresh, scoring, training
 from starmart.ml import backtest, classifiers, profiling
 from starmart.ml import inputs as model_inputs
 from starmart.ml.registry import ModelRegistry
+from starmart.operators.frames import literal_rows
 from starmart.plans import features, history
-from starmart.queries.inputs import empty_warehouse, gold_warehouse, landing_folder, sale_lines
+from starmart.queries.inputs import (
+    empty_warehouse,
+    gold_warehouse,
+    history_warehouse,
+    landing_folder,
+    sale_lines,
+)
 from starmart.queries.sql import FEATURES, LABEL, LINES
 from starmart.sources.dataset import Dataset
-from starmart.streaming.ingest import import_history
 from starmart.tables import RUN_METRICS
 
 
@@ -90,8 +96,7 @@ def propensity_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """With a model trained on the earlier sales, ingest the waiting exports and score again."""
-    warehouse = empty_warehouse(spark)
-    import_history(warehouse, Dataset(spark, data_dir).bronze())
+    warehouse = history_warehouse(spark, data_dir)
     refresh.catch_up(warehouse)
     training.train(warehouse)
     return scoring.rescore(warehouse, landing_folder(spark, data_dir))
@@ -105,6 +110,36 @@ def forward_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("sk_cliente", "split", "label", winner, "purchase_probability")
 
 
+_FEEDBACK_COLUMNS = {
+    "run_id": "bigint",
+    "sk_cliente": "string",
+    "split": "string",
+    "label": "int",
+    "total_purchases": "bigint",
+    "recency_days": "int",
+    "model_name": "string",
+    "purchase_probability": "double",
+}
+
+
+def feedback_retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on what scored customers really bought, and test on the latest labelled run.
+
+    There are no rows until both splits hold buyers and others.
+    """
+    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
+    runs, lines = data.training_runs(), sale_lines(spark, data_dir)
+    feedback.store_feedback_labels(warehouse, data.holdout_predictions(), runs, lines)
+    try:
+        run = training.train_on_feedback(warehouse, runs, lines)
+    except model_inputs.MissingLabel:
+        return literal_rows(spark, _FEEDBACK_COLUMNS, [])
+    scored = scoring.with_rounded_probability(classifiers.predict(run.winner.model, run.data.rows))
+    return scored.withColumn("model_name", F.lit(run.winner.name)).select(
+        *(F.col(name).cast(kind) for name, kind in _FEEDBACK_COLUMNS.items())
+    )
+
+
 def retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each quarter end, fit on the past and test on the purchases that followed."""
     return backtest.quarterly_backtest(sale_lines(spark, data_dir))

@@ -112,21 +112,22 @@ def _cast_if_like(text: str, pattern: str, data_type: str) -> str:
     return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {data_type}), NULL)"
 
 
-EXPORTS = f"""
-files AS (SELECT file_id, {_fields("header_text")} AS headers FROM erp_files),
+_RECORDS = f"""
+files AS (SELECT file_id, {_fields("ltrim(header_text, chr(65279))")} AS headers FROM erp_files),
 records AS MATERIALIZED (
     SELECT file_id, line_no, record_text, headers, {_fields("record_text")} AS fields
     FROM erp_records JOIN files USING (file_id)
     WHERE trim(record_text, ' ') <> ''
-),
-waiting AS (
+)"""
+
+TYPED_FIELDS = f"""
     SELECT {date_field("Data da Venda")} AS data_venda, {field("Produto")} AS produto,
            {field("Categoria")} AS categoria, {number_field("PrecoUnitario")} AS preco_unitario,
            {number_field("Custo Unitário")} AS custo_unitario, {field("Marca")} AS marca,
            {number_field("Qtd. Vendida")} AS quantidade, {field("Nome Cliente")} AS cliente,
-           {field("Localidade")} AS localidade
-    FROM records
-)"""
+           {field("Localidade")} AS localidade"""
+
+EXPORTS = f"{_RECORDS},\nwaiting AS ({TYPED_FIELDS} FROM records)"
 
 LINES = lines_of("bronze_vendas")
 

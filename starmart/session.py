@@ -1,7 +1,6 @@
 """Session settings. None affects a result: the library works with any session."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -10,30 +9,16 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default Spark lists files with a task each, which takes longer than reading small ones.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
-# A cluster that allocates executors on demand can report next to no cores when a job starts.
-_FEWEST_TASKS = 8
-
 
 def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-@contextmanager
-def one_task_per_core(spark: SparkSession, setting: str) -> Iterator[None]:
-    """For a while, let a task count follow the number of cores, unless the session has its own."""
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, max(spark.sparkContext.defaultParallelism, _FEWEST_TASKS))
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)

@@ -1,24 +1,65 @@
 """The folder into which the ERP drops its CSV exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+import codecs
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from starmart.functions.csv_fields import CsvFormat
+from starmart.operators.lookup import lookup
 from starmart.sources.files import file_stream
+from starmart.sources.scratch import materialize
+from starmart.tables import ERP_FILES
 
 LINES_PER_PART = 1_000_000
 
+# Python's and Spark's names of the encodings in which a line does not end at a single byte.
+_WIDE_ENCODINGS = {"utf-16": "UTF-16", "utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE"}
+
 
-def stream_lines(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
-    """The text lines of every new file.
+def stream_lines(
+    spark: SparkSession, landing: str, max_files: int, csv: CsvFormat = CsvFormat()
+) -> DataFrame:
+    """The text lines of every new file, with its path as `file_id`.
 
-    Large files are split over tasks; `in_first_split` marks the split that holds the header.
+    Large files are split over tasks; the split whose `split_start` is 0 holds the header.
     """
-    lines = file_stream(spark, max_files).text(landing)
-    return lines.select(
-        F.col("value").alias("record_text"),
-        F.col("_metadata.file_path").alias("file_id"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+    return _lines(file_stream(spark, max_files), landing, csv)
+
+
+def read_exports(
+    spark: SparkSession, landing: str, csv: CsvFormat = CsvFormat()
+) -> tuple[DataFrame, DataFrame]:
+    """A folder's files with their `header_text`, and their other lines with each one's `line_no`.
+
+    Lines are numbered from the sizes of the splits before theirs, so no file meets in one task.
+    """
+    lines = _lines(spark.read.option("recursiveFileLookup", True), landing, csv).select(
+        "*",
+        F.concat_ws("@", "file_id", "split_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+    )
+    lines_through = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
+    splits = materialize(
+        lines.groupBy("split", "file_id", "file_name", "arrived_at", "split_start")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("line_id").alias("last_id"),
+            F.min_by("record_text", "line_id").alias("header_text"),
+        )
+        .withColumn("shift", lines_through - F.col("last_id"))
+    )
+    numbered = lookup(lines, splits.select("split", "shift"), "split", "inner").select(
+        "file_id", (F.col("line_id") + F.col("shift")).alias("line_no"), "record_text"
     )
+    files = splits.where("split_start = 0").select(*ERP_FILES.columns)
+    return files, numbered.where("line_no > 1")
+
+
+def laid_out_file_id(path: Column | str) -> Column:
+    """The `file_id` of the export from which `lay_out_files` made the file at a path."""
+    return F.regexp_extract(path, r"/export=(-?\d+)_-?\d+/[^/]+$", 1).try_cast("bigint")
 
 
 def lay_out_files(
@@ -50,3 +91,34 @@ def lay_out_files(
         .partitionBy("export")
         .text(landing)
     )
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, landing: str, csv: CsvFormat) -> DataFrame:
+    encoding = codecs.lookup(csv.encoding).name
+    is_wide = encoding in _WIDE_ENCODINGS
+    raw = reader.text(landing, wholetext=is_wide, pathGlobFilter=csv.pattern)
+    text = F.col("value")
+    if is_wide:
+        whole = F.decode(text.cast("binary"), _WIDE_ENCODINGS[encoding])
+        text = F.explode(F.split(whole, r"\r\n?|\n"))
+    elif encoding in ("utf-8", "utf-8-sig"):
+        text = F.make_valid_utf8(text)
+    else:
+        text = _from_single_bytes(text.cast("binary"), encoding)
+    return raw.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        text.alias("record_text"),
+    )
+
+
+def _from_single_bytes(content: Column, encoding: str) -> Column:
+    """Decode as Latin-1, the only such encoding that Spark knows, and then map its upper half."""
+    upper_half = bytes(range(128, 256))
+    decoder = codecs.getincrementaldecoder(encoding)
+    characters = "".join(decoder("replace").decode(bytes([byte])) for byte in upper_half)
+    if len(characters) != len(upper_half) or "a\n".encode(encoding) != b"a\n":
+        raise ValueError(f"Exports in {encoding} cannot be read")
+    return F.translate(F.decode(content, "ISO-8859-1"), upper_half.decode("latin-1"), characters)

@@ -1,69 +1,89 @@
-"""Inserts and upserts on Parquet tables that can be repeated safely after a failure."""
+"""Inserts and upserts on Parquet tables that can be repeated safely after a failure.
+
+None of them shuffles or rewrites more of a table than the batch touches.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.narrowing import with_keys
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
 from starmart.tables import Table
 
-Combine = Callable[[Table, DataFrame, DataFrame], DataFrame]
-
 
-def unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Those of some distinct, null-free rows that the table does not hold, by all columns."""
-    return rows.join(warehouse.read(table), list(table.columns), "left_anti")
+def unseen(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Those of some materialized, null-free rows that are not stored, by all their columns."""
+    return rows.join(with_keys(stored, rows.select(key)), rows.columns, "left_anti")
 
 
 def insert_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Append the rows that are not stored yet. A second try inserts only what the first missed."""
-    warehouse.create(table)
-    warehouse.append(table, unseen(warehouse, table, rows))
+    if warehouse.exists(table):
+        rows = unseen(materialize(rows), warehouse.read(table), list(table.key))
+    warehouse.append(table, rows)
 
 
-def replace_by_key(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Changed rows take the place of stored rows with the same key."""
-    return stored.join(changes, list(table.key), "left_anti").unionByName(changes)
+def replace_rows(warehouse: Warehouse, table: Table, changes: DataFrame, batch_id: int) -> None:
+    """Upsert one batch of a stream into a table with few rows per partition, exactly once.
 
+    The new content of the partitions that the changes touch is staged in full before the table is
+    touched. A replay that finds it staged only publishes it again, so a failure loses no row.
+    """
+    changes = materialize(changes)
+    staging = warehouse.path(table, "_staging", "rows")
+    staged_marker = f"{staging}/_BATCH_{batch_id}"
+
+    if not warehouse.files.exists(staged_marker):
+        touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
+        stored = warehouse.read(table).where(F.col(table.partition_by).isin(touched))
+        merged = stored.join(changes, list(table.key), "left_anti").unionByName(changes)
+        table.conform(merged).write.mode("overwrite").parquet(staging)
+        warehouse.files.write_text(staged_marker)
+
+    warehouse.overwrite_partitions(table, warehouse.spark.read.schema(table.ddl).parquet(staging))
 
-def add_by_key(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every column outside the key is a sum, to which the changes add."""
-    sums = [
-        F.sum(name).cast(data_type).alias(name)
-        for name, data_type in table.columns.items()
-        if name not in table.key
-    ]
-    return stored.unionByName(changes).groupBy(*table.key).agg(*sums)
 
+def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-def merge_batch(
+
+def rows_before(warehouse: Warehouse, table: Table, keys: DataFrame, batch_id: int) -> DataFrame:
+    """What a versioned table held for some keys before a batch."""
+    earlier = warehouse.read(table.versions).where(F.col("batch_id") < batch_id)
+    return table.newest(with_keys(earlier, keys))
+
+
+def append_versions(
     warehouse: Warehouse,
     table: Table,
     changes: DataFrame,
     batch_id: int,
-    combine: Combine,
-    *,
-    all_partitions: bool = False,
+    combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Upsert one batch of a stream into a partitioned table, exactly once.
+    """Upsert one batch into a versioned table, writing just the rows that it changes.
 
-    `combine` gets the stored rows of the partitions that the changes touch, or of all partitions,
-    and returns their new content. That is staged in full before the table is touched. A replay
-    that finds it staged only publishes it again, so a failure at any point neither loses stored
-    rows nor adds the batch twice.
+    `combine` makes a table row of each key's change and its stored row, if any, both in the columns
+    of `changes`. Only earlier batches are read, so doing a batch again replaces what it wrote.
     """
     changes = materialize(changes)
-    staging = warehouse.path(table, "_staging", "rows")
-    staged_marker = f"{staging}/_BATCH_{batch_id}"
+    # Fixed first, since the write replaces files that an earlier try of this batch left.
+    stored = materialize(rows_before(warehouse, table, changes.select(*table.key), batch_id))
+    rows = combine(stored.select(changes.columns).unionByName(changes))
+    warehouse.append_batch(table.versions, of_batch(rows, batch_id), batch_id)
 
-    if not warehouse.files.exists(staged_marker):
-        stored = warehouse.read(table)
-        if not all_partitions:
-            touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
-            stored = stored.where(F.col(table.partition_by).isin(touched))
-        table.conform(combine(table, stored, changes)).write.mode("overwrite").parquet(staging)
-        warehouse.files.write_text(staged_marker)
 
-    warehouse.overwrite_partitions(table, warehouse.spark.read.schema(table.ddl).parquet(staging))
+def compact(warehouse: Warehouse, table: Table) -> None:
+    """Drop a versioned table's superseded rows. After a failure, run this again before any read.
+
+    The rows that the last batch replaced stay, since that batch may yet be done again.
+    """
+    versions, staging = table.versions, warehouse.path(table, "_staging", "rows")
+    if warehouse.exists(versions):
+        rows = warehouse.read(versions)
+        is_last = F.col("batch_id") == F.lit(rows.agg(F.max("batch_id")).first()[0])
+        kept = table.newest(rows.where(~is_last)).union(rows.where(is_last))
+        kept.write.mode("overwrite").parquet(staging)
+    warehouse.overwrite(versions, warehouse.spark.read.schema(versions.ddl).parquet(staging))

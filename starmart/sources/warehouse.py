@@ -2,10 +2,12 @@
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from starmart.operators.frames import literal_rows
 from starmart.sources.files import MAX_FILES_PER_BATCH, Files, file_stream
 from starmart.tables import Table
 
@@ -23,22 +25,25 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark)
         self.root = f"{root.rstrip('/')}/{environment}"
+        self._is_repairing = False
 
     def path(self, table: Table, *parts: str) -> str:
         return "/".join([self.root, table.layer, table.name, *parts])
 
     def exists(self, table: Table) -> bool:
-        return self.files.exists(self.path(table, _SUCCESS))
+        return self.files.exists(self.path(table.versions, _SUCCESS))
 
     def create(self, table: Table) -> None:
         """Make the table readable, as an empty one if it was never written."""
         if not self.exists(table):
-            self.files.write_text(self.path(table, _SUCCESS))
+            self.files.write_text(self.path(table.versions, _SUCCESS))
 
     def read(self, table: Table) -> DataFrame:
         """The table's files as of now; rows appended later are not seen by this DataFrame."""
         if not self.exists(table):
             raise TableNotReady(f"{table} is missing or half written in {self.root}")
+        if table.versioned:
+            return table.newest(self.read(table.versions)).drop("batch_id")
         reader = self.spark.read.schema(table.ddl)
         reader = reader.option("recursiveFileLookup", table.partition_by is None)
         return reader.parquet(self.path(table)).selectExpr(*table.columns)
@@ -47,6 +52,11 @@ class Warehouse:
         """Replace the table, whatever its old schema was."""
         self._writer(table, rows, "overwrite").save(self.path(table))
 
+    def clear(self, table: Table) -> None:
+        """Replace the table by an empty one, without marks or a stream's checkpoint."""
+        self.overwrite(table, literal_rows(self.spark, table.columns, []))
+        self.create(table)
+
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in and leave the others as they are."""
         writer = self._writer(table, rows, "overwrite")
@@ -76,32 +86,73 @@ class Warehouse:
         folders = [self.path(table, f"batch_{batch_id}") for batch_id in batch_ids]
         return self.spark.read.schema(table.ddl).parquet(*folders)
 
-    def require_settled(self, table: Table) -> None:
-        """Fail if a batch is half written: its retry would deliver the same rows a second time."""
-        started = self.files.glob(self.path(table, "batch_*"))
-        if not self.exists(table) or len(started) > len(self.batch_ids(table)):
+    def has_unfinished_batch(self, table: Table) -> bool:
+        return len(self.files.glob(self.path(table, "batch_*"))) > len(self.batch_ids(table))
+
+    def settled_batch_ids(self, table: Table) -> list[int]:
+        """`batch_ids`, or a failure if one is half written: its retry would deliver rows twice."""
+        self.require_repaired(table)
+        if not self.exists(table) or self.has_unfinished_batch(table):
             raise TableNotReady(f"{table} is missing or has an unfinished batch in {self.root}")
+        return self.batch_ids(table)
+
+    def mark(self, table: Table, name: str, number: int) -> None:
+        """Note a number with the table, as an empty file. Overwriting the table drops its marks."""
+        self.files.write_text(self.path(table, f"_{name}_{number}"))
+
+    def last_mark(self, table: Table, name: str) -> int | None:
+        paths = self.files.glob(self.path(table, f"_{name}_*"))
+        return max((int(path.rsplit("_", 1)[1]) for path in paths), default=None)
+
+    @contextmanager
+    def repairing(self, table: Table, number: int) -> Iterator[None]:
+        """Keep other jobs off an append-only table until a numbered change to it has succeeded."""
+        self.mark(table, "REPAIRING", number)
+        self._is_repairing = True
+        try:
+            yield
+        finally:
+            self._is_repairing = False
+        self.mark(table, "REPAIRED", number)
+
+    def unfinished_repair(self, table: Table) -> int | None:
+        begun = self.last_mark(table, "REPAIRING")
+        return None if begun is None or begun == self.last_mark(table, "REPAIRED") else begun
+
+    def require_repaired(self, table: Table) -> None:
+        if not self._is_repairing and self.unfinished_repair(table):
+            raise TableNotReady(f"A withdrawal from {table} was interrupted; run it again")
 
     def stream(self, table: Table, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
         """An append-only table as a stream."""
-        self.require_settled(table)
+        self.settled_batch_ids(table)
         return file_stream(self.spark, max_files).schema(table.ddl).parquet(self.path(table))
 
     def register(self, table: Table) -> None:
-        """Enter the table in the session's catalog as `<layer>.<name>`, for use from SQL.
+        """Let `<layer>.<name>` in the session's catalog show the table's present rows.
 
-        This fails if the name is taken, since it might stand for another environment's table.
+        This can be repeated, and takes the name over from another environment. No file changes:
+        only external entries are replaced, and a name held by a managed table is an error.
         """
-        location = self.path(table).replace("\\", "\\\\").replace("'", "\\'")
+        catalog, stored = self.spark.catalog, table.versions
+        name = f"{table}_versions" if table.versioned else str(table)
+        location = self.path(stored).replace("\\", "\\\\").replace("'", "\\'")
         layout = "OPTIONS (recursiveFileLookup true)"
         if table.partition_by is not None:
             layout = f"PARTITIONED BY ({table.partition_by})"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.layer}")
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
-            f"CREATE TABLE {table} ({table.ddl}) USING parquet {layout} LOCATION '{location}'"
+            f"CREATE TABLE {name} ({stored.ddl}) USING parquet {layout} LOCATION '{location}'"
         )
         if table.partition_by is not None:
-            self.spark.catalog.recoverPartitions(str(table))
+            catalog.recoverPartitions(name)
+        if table.versioned:
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {table} AS SELECT {', '.join(table.columns)} "
+                f"FROM (SELECT *, {table.age_sql} AS age FROM {name}) WHERE age = 1"
+            )
 
     def _writer(self, table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
         rows = table.conform(rows)

@@ -4,21 +4,20 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from starmart.plans.bronze import records_from_batch, spread, to_bronze
-from starmart.session import one_task_per_core
+from starmart.functions.csv_fields import CsvFormat
+from starmart.plans import bronze
 from starmart.sources.files import MAX_FILES_PER_BATCH
 from starmart.sources.landing import stream_lines
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import UntrackedRows, drain, has_checkpoint
-from starmart.tables import BRONZE
+from starmart.tables import BRONZE, TRACED_BRONZE
 
 log = logging.getLogger(__name__)
 
 # The stream numbers its batches from 0.
 HISTORY_BATCH = -1
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def import_history(warehouse: Warehouse, history: DataFrame) -> None:
     """Start bronze from rows that were ingested elsewhere. Repeating the call changes nothing."""
@@ -28,15 +27,22 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> None:
     elif stored:
         raise ValueError(f"History must be imported before the first ingestion into {BRONZE}")
     else:
-        warehouse.append_batch(BRONZE, spread(history), HISTORY_BATCH)
+        warehouse.append_batch(BRONZE, history, HISTORY_BATCH)
 
 
-def ingest(warehouse: Warehouse, landing: str, max_files: int = MAX_FILES_PER_BATCH) -> None:
+def ingest(
+    warehouse: Warehouse,
+    landing: str,
+    max_files: int = MAX_FILES_PER_BATCH,
+    csv: CsvFormat = CsvFormat(),
+) -> None:
     """Append every file that has not been ingested yet, then stop.
 
-    Files are known by their path and must not change once they have landed. Each is taken exactly
-    once, however often the job is run or interrupted.
+    Files are known by their path, which every row records, and must not change once they have their
+    final name. Each is taken exactly once, however often the job is run or interrupted. A file
+    whose header lacks an expected name, or has an unknown one, is ingested with a warning.
     """
+    warehouse.require_repaired(BRONZE)
     stored = set(warehouse.batch_ids(BRONZE))
     if stored - {HISTORY_BATCH} and not has_checkpoint(warehouse, BRONZE):
         raise UntrackedRows(f"{BRONZE} in {warehouse.root} has lost its checkpoint")
@@ -44,10 +50,22 @@ def ingest(warehouse: Warehouse, landing: str, max_files: int = MAX_FILES_PER_BA
     def append(lines: DataFrame, batch_id: int) -> None:
         # Jobs downstream may have read a finished batch already, so a replay leaves it alone.
         if batch_id not in stored:
-            warehouse.append_batch(BRONZE, to_bronze(records_from_batch(lines)), batch_id)
+            headers = materialize(bronze.headers_of_batch(lines))
+            _warn_of_unmatched(headers, csv)
+            rows = bronze.to_bronze(bronze.records_from_batch(lines, headers, csv), csv, "file_id")
+            traced = rows.withColumnRenamed("file_id", "source_file")
+            warehouse.append_batch(TRACED_BRONZE, traced, batch_id)
             log.info("Appended batch %d to %s", batch_id, BRONZE)
 
     warehouse.create(BRONZE)
-    # Spark would list the files with one task each, which takes longer than reading small ones.
-    with one_task_per_core(warehouse.spark, _LISTING_TASKS):
-        drain(warehouse, BRONZE, stream_lines(warehouse.spark, landing, max_files), append)
+    drain(warehouse, BRONZE, stream_lines(warehouse.spark, landing, max_files, csv), append)
+
+
+def _warn_of_unmatched(headers: DataFrame, csv: CsvFormat) -> None:
+    """Log at most two lines for each of the limited number of files in a batch."""
+    unmatched = headers.select("file_id", *bronze.unmatched_headers(csv))
+    for path, missing, extra in unmatched.where("missing_headers || extra_headers != ''").collect():
+        if missing:
+            log.warning("%s lacks the headers: %s", path, missing)
+        if extra:
+            log.warning("%s has unknown headers: %s", path, extra)

@@ -24,9 +24,11 @@ def has_checkpoint(warehouse: Warehouse, table: Table) -> bool:
 
 def claim(warehouse: Warehouse, table: Table) -> None:
     """Create a table for a stream to fill, or make sure that its rows came from that stream."""
+    if has_checkpoint(warehouse, table):
+        return
     if not warehouse.exists(table):
         warehouse.create(table)
-    elif not has_checkpoint(warehouse, table) and not warehouse.read(table).isEmpty():
+    elif not warehouse.read(table.versions).isEmpty():
         raise UntrackedRows(f"{table} in {warehouse.root} was not written by this stream")
 
 

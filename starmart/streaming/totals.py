@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_date
 from starmart.functions.money import total
-from starmart.functions.text import key_prefix
 from starmart.plans import quality
 from starmart.plans.silver import to_silver
 from starmart.plans.star import CUSTOMER, sale_lines, with_customer
-from starmart.session import one_task_per_core
-from starmart.sources.merge import merge_batch, replace_by_key
+from starmart.sources.merge import append_versions, replace_rows
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import claim, drain
 from starmart.tables import CUSTOMER_ACTIVITY, DAILY_REVENUE, LOAD_QUALITY, Table
@@ -46,7 +44,7 @@ def maintain_customer_activity(warehouse: Warehouse, bronze: DataFrame) -> None:
 
     Customers grow without limit and never expire, so their state is the stored table itself and
     not Spark's state store. A row holds its customer's distinct days: at most 366 a year, however
-    many lines they have.
+    many lines they have. A batch appends new versions of its own customers and touches no other.
     """
 
     def add_batch(rows: DataFrame, batch_id: int) -> None:
@@ -59,10 +57,9 @@ def maintain_customer_activity(warehouse: Warehouse, bronze: DataFrame) -> None:
                 total("receita").alias("total_revenue"),
                 F.collect_set("data_id").alias("buying_days"),
             )
-            .select("*", key_prefix("sk_cliente"))
             .drop("nome_completo")
         )
-        merge_batch(warehouse, CUSTOMER_ACTIVITY, changes, batch_id, _add_activity)
+        append_versions(warehouse, CUSTOMER_ACTIVITY, changes, batch_id, _add_activity)
 
     claim(warehouse, CUSTOMER_ACTIVITY)
     drain(warehouse, CUSTOMER_ACTIVITY, to_silver(bronze), add_batch)
@@ -72,21 +69,17 @@ def _publish_updates(warehouse: Warehouse, table: Table, totals: DataFrame) -> N
     """Upsert the rows that each batch changes in a streaming aggregation with few groups."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        merge_batch(warehouse, table, changed, batch_id, replace_by_key)
+        replace_rows(warehouse, table, changed, batch_id)
 
     claim(warehouse, table)
-    # Every shuffle partition is a state store that writes a file per batch, however few its rows.
-    with one_task_per_core(warehouse.spark, "spark.sql.shuffle.partitions"):
-        drain(warehouse, table, totals, upsert, output_mode="update")
+    drain(warehouse, table, totals, upsert, output_mode="update")
 
 
-def _add_activity(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _add_activity(rows: DataFrame) -> DataFrame:
     days = F.array_sort(F.array_distinct(F.flatten(F.collect_list("buying_days"))))
     # A customer has at most two rows here: the stored one and the batch's.
     return (
-        stored.select(changes.columns)
-        .unionByName(changes)
-        .groupBy(*table.key, table.partition_by)
+        rows.groupBy("sk_cliente")
         .agg(
             F.sum("total_purchases").alias("total_purchases"),
             total("total_revenue").alias("total_revenue"),

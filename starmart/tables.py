@@ -4,7 +4,8 @@ Column names follow the ERP's Portuguese; the README has a glossary.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -17,18 +18,37 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table at `<layer>/<name>`. `columns` maps each name to its Spark SQL type."""
+    """A Parquet table at `<layer>/<name>`. `columns` maps each name to its Spark SQL type.
+
+    A `versioned` table is stored as its `versions`, of which the newest for each key counts.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    versioned: bool = False
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @cached_property
+    def versions(self) -> "Table":
+        """The rows as stored. Those of a versioned table say which batch wrote them."""
+        if not self.versioned:
+            return self
+        return Table(self.layer, f"{self.name}/versions", {**self.columns, "batch_id": "bigint"})
+
+    @property
+    def age_sql(self) -> str:
+        """A version's number among those of its key, the newest being 1."""
+        return f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY batch_id DESC)"
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        return versions.selectExpr("*", f"{self.age_sql} AS age").where("age = 1").drop("age")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put the columns in declared order; fail unless names and types are exactly these."""
         missing = [column for column in self.columns.items() if column not in rows.dtypes]
@@ -62,6 +82,30 @@ ERP_RECORDS = Table(
     key=("file_id", "line_no"),
 )
 
+# What the last audit found in the files of a landing folder.
+
+FILE_AUDIT = Table(
+    "bronze",
+    "file_audit",
+    {
+        "source_file": "string",
+        "record_count": "bigint",
+        "short_records": "bigint",
+        "long_records": "bigint",
+        "noise_values": "bigint",
+        "missing_headers": "string",
+        "extra_headers": "string",
+    },
+    key=("source_file",),
+)
+
+RESCUED_VALUES = Table(
+    "bronze",
+    "rescued_values",
+    {"source_file": "string", "line_no": "bigint", "column_name": "string", "raw_value": "string"},
+    key=("source_file", "line_no", "column_name"),
+)
+
 # Sale lines as delivered, as cleaned and as rejected.
 
 BRONZE = Table(
@@ -81,6 +125,9 @@ BRONZE = Table(
     },
 )
 
+# The same table with the path of the file that each row came from; null for imported history.
+TRACED_BRONZE = replace(BRONZE, columns={**BRONZE.columns, "source_file": "string"})
+
 _LINE_MEASURES = {
     "quantidade": "int",
     "preco_unitario": MONEY,
@@ -160,8 +207,7 @@ FACT = Table(
     },
 )
 
-# Running totals. A merge rewrites only the partitions that a batch touches; customer tables are
-# partitioned by `key_prefix`, the first hex digit of the customer key.
+# Running totals. A batch appends new versions, or rewrites only the partitions that it touches.
 
 MONTHLY_TOTALS = Table(
     "gold",
@@ -175,7 +221,7 @@ MONTHLY_TOTALS = Table(
         "lucro_total": TOTAL,
     },
     key=("ano", "mes", "nome_mes"),
-    partition_by="ano",
+    versioned=True,
 )
 
 DAILY_REVENUE = Table(
@@ -222,10 +268,9 @@ CUSTOMER_ACTIVITY = Table(
         "first_purchase_date": "date",
         "last_purchase_date": "date",
         "buying_days": "array<date>",
-        "key_prefix": "string",
     },
     key=("sk_cliente",),
-    partition_by="key_prefix",
+    versioned=True,
 )
 
 # The feature store.
@@ -255,24 +300,24 @@ FEATURE_COLUMNS = {
 MONTH_COUNTS = tuple(f"lines_in_month_{month}" for month in range(1, 13))
 
 # Beside the features lie the sums behind their averages, so that new lines can be added to them.
+# Recency changes for everyone with each new day, so it is derived on reading, from LATEST_SALES.
 CUSTOMER_FEATURES = Table(
     "features",
     "customer_features",
     {
-        **FEATURE_COLUMNS,
+        **{name: kind for name, kind in FEATURE_COLUMNS.items() if name != "recency_days"},
         "margin_sum": TOTAL,
         "margin_lines": "bigint",
         **dict.fromkeys(MONTH_COUNTS, "bigint"),
-        "key_prefix": "string",
     },
     key=("sk_cliente",),
-    partition_by="key_prefix",
+    versioned=True,
 )
 
 CUSTOMER_PRODUCTS = Table(
     "features",
     "customer_products",
-    {"sk_cliente": "string", "sk_produto": "string"},
+    {"sk_cliente": "string", "sk_produto": "string", "batch_id": "bigint"},
     key=("sk_cliente", "sk_produto"),
 )
 
@@ -383,6 +428,13 @@ SCORES = Table(
     key=("sk_cliente",),
 )
 
+# Predictions of purchases yet to come, for which the activity label would be misleading.
+FORWARD_SCORES = replace(
+    SCORES,
+    name="forward_purchase_scores",
+    columns={name: kind for name, kind in SCORES.columns.items() if name != "label"},
+)
+
 RECOMMENDATIONS = Table(
     "gold",
     "new_customer_recommendations",
@@ -400,7 +452,9 @@ RECOMMENDATIONS = Table(
 
 # The tables that analysts query by name.
 BUSINESS_TABLES = (
-    BRONZE,
+    TRACED_BRONZE,
+    FILE_AUDIT,
+    RESCUED_VALUES,
     SILVER,
     QUARANTINE,
     LOAD_QUALITY,
@@ -413,7 +467,9 @@ BUSINESS_TABLES = (
     DAILY_REVENUE,
     CUSTOMER_ACTIVITY,
     CUSTOMER_FEATURES,
+    LATEST_SALES,
     FEATURE_SNAPSHOTS,
     SCORES,
+    FORWARD_SCORES,
     RECOMMENDATIONS,
 )

@@ -17,8 +17,8 @@ def stopped_at(method: str, table: Table, *, after: bool, skip: int = 0):
     write, calls = getattr(Warehouse, method), []
 
     def failing(self, target, *args, **kwargs):
-        calls.append(target)
-        is_fatal = target is table and calls.count(table) > skip
+        calls.append(str(target))
+        is_fatal = str(target) == str(table) and calls.count(str(table)) > skip
         if after or not is_fatal:
             write(self, target, *args, **kwargs)
         if is_fatal:

@@ -164,6 +164,8 @@ def write_odd_dataset(folder: Path) -> None:
         sale(data_venda=date(2022, 10, 3), preco_unitario=0.0),
         sale(data_venda=date(2024, 10, 20), cliente=None),
     ]
+    # Two places share a key.
+    sales += [sale(localidade="A|B - C"), sale(localidade="A - B|C", quantidade=2.0)]
     files, records = _odd_exports()
     runs, predictions = _odd_training_log()
     write_dataset(
@@ -199,7 +201,7 @@ def _odd_exports() -> tuple[list[dict], list[dict]]:
                 "file_id": file_id,
                 "file_name": f"vendas_{file_id}.csv",
                 "arrived_at": utc(2025, 1, 9 - file_id),
-                "header_text": csv_line(layout),
+                "header_text": "\ufeff" * (file_id == 0) + csv_line(layout),
             }
         )
         if file_id == len(layouts) - 1:
@@ -211,7 +213,8 @@ def _odd_exports() -> tuple[list[dict], list[dict]]:
             {"file_id": file_id, "line_no": line_no, "record_text": text}
             for line_no, text in enumerate(malformed + texts, start=2)
         ]
-    return files, records
+    files.append(files[1] | {"file_id": 50, "file_name": "again.csv", "arrived_at": utc(2025, 2, 1)})
+    return files, records + [row | {"file_id": 50} for row in records if row["file_id"] == 1]
 
 
 def _odd_training_log() -> tuple[list[dict], list[dict]]:

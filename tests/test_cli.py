@@ -15,12 +15,14 @@ def test_from_files_to_scores(spark, tmp_path, landing, small_data, capsys):
 
     drop_export(landing, "vendas.csv", EDGE_RECORDS)
     history = f"{small_data}/bronze_vendas.parquet"
-    assert "4012" in run("refresh", "--landing", str(landing), "--history", history)
+    assert "4012" in run("refresh", "--landing", str(landing), "--history", history, "--summary")
     assert "mom_growth" in run("reports")
     assert "quantidade_positiva" in run("audit")
     assert "2024-12-31" in run("snapshots")
     assert "treatment" in run("recommend", "--since", "2024-07-01")
-    run("stream", "monthly-totals")
+    run("upsert", "monthly-totals")
+    run("compact")
+    assert "missing_headers" in run("audit", "--landing", str(landing))
     with pytest.raises(SystemExit, match="run the training job first"):
         run("score")
     assert "random_forest" in run("train")
@@ -32,7 +34,8 @@ def test_from_files_to_scores(spark, tmp_path, landing, small_data, capsys):
     same_revenue = """
         SELECT sum(receita) = (SELECT sum(receita_total) FROM gold.monthly_totals) AS agrees
         FROM gold.fct_vendas JOIN gold.dim_tempo USING (sk_data)"""
-    assert "true" in run("sql", same_revenue)
+    for _ in range(2):
+        assert "true" in run("sql", same_revenue)
 
 
 def test_named_queries(spark, tmp_path, small_data, capsys):

@@ -8,6 +8,7 @@ from tests.parallel import run_selected
 
 FIXED_ROWS = {
     "csv_to_star_refresh": 7,
+    "withdrawn_exports_rollback": 9,
     "business_report_pack": 15,
     "expectation_report": 13,
     "key_constraint_report": 4,

@@ -10,14 +10,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_fields import split_fields, unquote
+from starmart.functions.csv_fields import CsvFormat, split_fields, unquote
+from starmart.jobs import intake
 from starmart.plans import bronze
 from starmart.sources.dataset import Dataset
 from starmart.sources.landing import lay_out_files
 from starmart.sources.warehouse import TableNotReady
 from starmart.streaming.ingest import import_history, ingest
 from starmart.streaming.runner import UntrackedRows
-from starmart.tables import BRONZE
+from starmart.tables import BRONZE, RESCUED_VALUES
 from tests.compare import assert_same
 from tests.failures import stopped_at
 from tests.samples import HEADER, csv_line, drop_export, frame, record, sale
@@ -140,3 +141,50 @@ def test_exports_laid_out_in_parts_read_like_their_tables(spark, warehouse, land
     direct = bronze.to_bronze(bronze.records_from_tables(data.erp_files(), data.erp_records()))
     stamp = "ingested_timestamp"
     assert_same(warehouse.read(BRONZE).drop(stamp), direct.drop(stamp))
+
+
+def test_an_unfinished_upload_counts_once_it_has_its_name(warehouse, landing):
+    drop_export(landing, "a.csv.tmp", [record()])
+    assert intake.take_in(warehouse, str(landing)).collect() == []
+    (landing / "a.csv.tmp").rename(landing / "a.csv")
+    ingest(warehouse, str(landing))
+    assert products(warehouse) == {"Mouse": 1}
+
+
+def test_unmatched_headers_are_named_with_their_file(warehouse, landing, caplog):
+    (landing / "latin.csv").write_bytes(f"{HEADER}\n{record()}".encode("latin-1"))
+    drop_export(landing, "right.csv", [record()])
+    ingest(warehouse, str(landing))
+    assert "latin.csv lacks the headers: Custo Unitário" in caplog.text
+    assert "latin.csv has unknown headers: Custo Unit" in caplog.text
+    assert "right.csv" not in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("encoding", "delimiter"), [("cp1252", ";"), ("utf-16", "\t"), ("utf-8-sig", "|")]
+)
+def test_a_declared_format_is_audited_and_ingested(warehouse, landing, encoding, delimiter):
+    name = f"Café{delimiter} 5 €"
+    rows = [
+        HEADER.split(","),
+        ["07/01/2024", name, "Casa", 10, 6, "Acme", 2, "Silva, Ana", "Peru - Sul", "nota"],
+        ["2024-01-07", name, "Casa", 10, 6, "Acme", 2],
+    ]
+    with (landing / "a.dat").open("w", encoding=encoding, newline="") as file:
+        csv.writer(file, delimiter=delimiter).writerows(rows)
+
+    declared = CsvFormat("*.dat", encoding, delimiter, "dd/MM/yyyy")
+    (report,) = intake.take_in(warehouse, str(landing), declared).collect()
+    assert report.source_file.endswith("/a.dat") and report[1:] == ("", "", 1, 1, 1, 2, 1, 20)
+    assert products(warehouse) == {name: 2}
+
+
+def test_an_audit_numbers_lines_across_splits_and_ingests_nothing(warehouse, landing, settings):
+    # Corrupted on purpose; made up for the test.
+    records = ["", *(f"{n} un" if n % 700 == 0 else "1" for n in range(3, 3000))]
+    drop_export(landing, "large.csv", records, "Qtd. Vendida")
+    with settings({"spark.sql.files.maxPartitionBytes": 1000}):
+        intake.audit_folder(warehouse, str(landing))
+    rescued = warehouse.read(RESCUED_VALUES).select("line_no", "raw_value")
+    assert sorted(rescued.collect()) == [(n, f"{n} un") for n in range(700, 3000, 700)]
+    assert not warehouse.exists(BRONZE)

@@ -10,12 +10,13 @@ from starmart.jobs import feedback, refresh, scoring, training
 from starmart.jobs.customers import store_snapshots
 from starmart.ml.classifiers import CLASSIFIERS
 from starmart.ml.inputs import ALL_INPUTS, CORE_INPUTS, MissingLabel
-from starmart.ml.registry import ModelNotFound, ModelRegistry
+from starmart.ml.registry import FORWARD_MODEL, ModelNotFound, ModelRegistry
 from starmart.plans.silver import to_silver
 from starmart.queries import incremental, inputs, models
 from starmart.queries.sql import LABEL
 from starmart.sources.dataset import Dataset
 from tests.compare import assert_same, brute_force_auc, run_sql
+from tests.failures import stopped_at
 from tests.samples import frame, sale
 
 
@@ -97,6 +98,23 @@ def test_a_run_without_both_labels_fails_and_registers_nothing(spark, warehouse)
     assert read_log(warehouse, tables.TRAINING_RUNS).select("run_status").collect() == [("FAILED",)]
 
 
+def test_a_run_whose_metrics_are_not_written_never_goes_live(trained, warehouse):
+    registry = ModelRegistry(warehouse)
+    registry.register(ModelRegistry(trained).load().model, "gbt")
+    with stopped_at("append", registry.log(tables.RUN_METRICS), after=False):
+        training.train_on(warehouse, training.labelled_features(trained), CORE_INPUTS)
+    assert registry.latest() == 1
+    assert read_log(warehouse, tables.TRAINING_RUNS).select("run_status").collect() == [("FAILED",)]
+
+
+def test_forward_scores_have_their_own_table(trained):
+    files = set(Path(trained.path(tables.SCORES)).iterdir())
+    forward = ModelRegistry(trained, FORWARD_MODEL)
+    forward.register(ModelRegistry(trained).load().model, "gbt")
+    assert scoring.score(trained, forward.load()).columns == list(tables.FORWARD_SCORES.columns)
+    assert set(Path(trained.path(tables.SCORES)).iterdir()) == files
+
+
 def test_stored_versions_score_exactly_as_fitted(spark, odd_data):
     table = models.model_roundtrip(spark, odd_data).toPandas()
     sizes = table.groupby(["model_version", "model_name", "is_latest"]).size().to_dict()

@@ -28,12 +28,6 @@ def test_the_fact_needs_no_shuffle_or_join(spark, small_data):
     assert "Exchange" not in plan and "Join" not in plan
 
 
-def test_a_scan_with_enough_splits_is_not_spread(spark, settings, medium_data):
-    with settings({"spark.sql.files.maxPartitionBytes": 1000}):
-        rows = Dataset(spark, medium_data).bronze()
-        assert bronze.spread(rows) is rows
-
-
 def test_top_ten_reports_do_not_sort_everything(spark, small_data):
     report = business.top_customers_by_revenue(spark, small_data)
     assert nodes(report, "TakeOrderedAndProject") == nodes(report, "Exchange") == 1
@@ -45,10 +39,10 @@ def test_group_limits_apply_before_the_shuffle(spark, small_data):
     assert "row_number(), 10, Partial" in plan_of(leaders)
 
 
-def test_customer_totals_take_one_scan_and_spread_a_hot_customer(spark, small_data):
-    totals = features.customer_totals(inputs.sale_lines(spark, small_data))
-    assert nodes(totals, "Scan") == 1
-    assert re.search(r"hashpartitioning\(nome_completo#\d+, sk_produto", plan_of(totals))
+def test_the_shuffle_by_customer_and_product_carries_only_those_keys(spark, small_data):
+    plan = plan_of(features.customer_totals(inputs.sale_lines(spark, small_data)))
+    by_both = r"Input \[(\d+)\].*\nArguments: hashpartitioning\(nome_completo#\d+, sk_produto"
+    assert re.findall(by_both, plan) == ["2"]
 
 
 def test_a_csv_line_is_split_only_once(spark, small_data):

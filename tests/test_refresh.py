@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from starmart import Warehouse, tables
-from starmart.jobs import refresh
+from starmart.jobs import analysis, refresh
 from starmart.plans import quality, reports, star
 from starmart.sources.warehouse import TableNotReady
 from tests.compare import assert_same, assert_star_matches
@@ -82,10 +82,33 @@ def test_a_table_overwritten_from_outside_is_rebuilt(spark, warehouse, landing):
     assert_star_matches(warehouse, warehouse.read(tables.BRONZE))
 
 
-def test_dropped_rows_are_logged_under_their_rule(spark, warehouse, caplog):
+@pytest.mark.parametrize("asked", [False, True])
+def test_rule_failures_are_counted_on_request_as_the_report_does(spark, warehouse, caplog, asked):
+    sales = [sale(), sale(marca=None), sale(data_venda=None, marca=None)]
+    warehouse.append_batch(tables.BRONZE, frame(spark, tables.BRONZE, sales), 0)
     with caplog.at_level("INFO", "starmart"):
-        refresh.refresh_silver(warehouse, frame(spark, tables.BRONZE, [sale(), sale(marca=None)]))
-    assert caplog.messages == ["1 of 2 rows fail valid_marca"]
+        refresh.catch_up(warehouse, count_failures=asked)
+    assert caplog.messages == ["1 of 2 rows fail valid_marca"] * asked
+
+
+def test_names_can_be_published_again_and_show_new_rows(spark, warehouse, tmp_path):
+    def published_lines(environment):
+        return analysis.answer(environment, "SELECT count(*) FROM gold.fct_vendas").first()[0]
+
+    other, fact = Warehouse(spark, str(tmp_path), "prod"), star.to_fact(lines_of(spark, [sale()]))
+    other.append_batch(tables.FACT, fact, 0)
+    for batch_id in range(2):
+        warehouse.append_batch(tables.FACT, fact, batch_id)
+        assert published_lines(warehouse) == batch_id + 1
+    assert (published_lines(other), published_lines(warehouse)) == (1, 2)
+
+
+def test_a_collision_with_a_stored_member_is_reported(warehouse, landing, caplog):
+    for number, (name, category) in enumerate([("A|B", "C"), ("A", "B|C")]):
+        assert "dim_produto" not in caplog.text
+        drop_export(landing, f"{number}.csv", [record(produto=name, categoria=category)])
+        refresh.run(warehouse, str(landing))
+    assert "dim_produto has 1 keys held by several members" in caplog.text
 
 
 def test_environments_are_separate(spark, tmp_path):

@@ -8,18 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart import tables
-from starmart.jobs import refresh
+from starmart.jobs import refresh, upserts
 from starmart.plans import features, reports
 from starmart.queries import incremental
 from starmart.sources.dataset import Dataset
-from starmart.streaming import totals, upserts
-from starmart.streaming.ingest import ingest
+from starmart.sources.merge import compact
+from starmart.streaming import totals
+from starmart.streaming.ingest import import_history, ingest
 from starmart.streaming.runner import UntrackedRows
 from starmart.streaming.star import maintain_star
 from tests import samples
 from tests.compare import assert_same, assert_star_matches, run_sql
 from tests.failures import stopped_at
-from tests.samples import drop_export, lines_of, record, sale
+from tests.samples import drop_export, frame, lines_of, record, sale
 
 # Without empty texts, which a CSV file cannot tell from nulls.
 SALES = [
@@ -56,13 +57,8 @@ def lose_a_partition(warehouse, table):
     [
         (totals.maintain_daily_revenue, tables.DAILY_REVENUE, incremental.STREAM_DAILY_REVENUE_SQL),
         (totals.maintain_load_quality, tables.LOAD_QUALITY, incremental.STREAM_LOAD_QUALITY_SQL),
-        (
-            totals.maintain_customer_activity,
-            tables.CUSTOMER_ACTIVITY,
-            incremental.STREAM_CUSTOMER_ACTIVITY_SQL,
-        ),
     ],
-    ids=["daily_revenue", "load_quality", "customer_activity"],
+    ids=["daily_revenue", "load_quality"],
 )
 def test_totals_survive_a_stop_while_publishing(warehouse, data, maintain, table, statement):
     arrive(data, WAVES[0])
@@ -78,6 +74,30 @@ def test_totals_survive_a_stop_while_publishing(warehouse, data, maintain, table
         assert_same(warehouse.read(table).select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_customer_activity_survives_stops_and_compaction(warehouse, data, after):
+    table = tables.CUSTOMER_ACTIVITY
+    arrive(data, WAVES[0])
+    arrive(data, WAVES[0] + WAVES[1])
+    with stopped_at("append_batch", table.versions, after=after, skip=1):
+        totals.maintain_customer_activity(warehouse, data.bronze_stream(max_files=1))
+    compact(warehouse, table)
+
+    arrive(data, WAVES[2])
+    expected = run_sql(incremental.STREAM_CUSTOMER_ACTIVITY_SQL, data.folder)
+    for _ in range(2):
+        totals.maintain_customer_activity(warehouse, data.bronze_stream())
+        assert_same(warehouse.read(table).select(expected.column_names), expected)
+
+    versions = warehouse.read(table.versions).count()
+    with stopped_at("overwrite", table.versions, after=False):
+        compact(warehouse, table)
+    shutil.rmtree(warehouse.path(table.versions))
+    compact(warehouse, table)
+    assert_same(warehouse.read(table).select(expected.column_names), expected)
+    assert warehouse.read(table.versions).count() < versions
+
+
 def test_a_late_sale_rewrites_only_its_own_partition(warehouse, data):
     arrive(data, [sale(data_venda=date(2022, 5, 1)), sale(data_venda=date(2024, 5, 1))])
     totals.maintain_daily_revenue(warehouse, data.bronze_stream())
@@ -108,54 +128,72 @@ def test_a_stream_does_not_add_to_a_star_that_it_did_not_build(spark, warehouse,
         maintain_star(warehouse, data.bronze_stream())
 
 
-def drop_later_waves(landing):
+def ingest_later_waves(warehouse, landing):
+    """One bronze batch for each."""
     for number, rows in enumerate(WAVES[1:]):
         drop_export(landing, f"{number}.csv", [record(**row) for row in rows])
+    ingest(warehouse, str(landing), max_files=1)
 
 
-def ingested(warehouse, landing):
-    """Bronze after taking in the landing folder, as a stream of one export per batch."""
-    ingest(warehouse, str(landing), max_files=1)
-    return warehouse.stream(tables.BRONZE, max_files=1)
+def build(running, warehouse, sales):
+    import_history(warehouse, frame(warehouse.spark, tables.BRONZE, sales))
+    running.rebuild(warehouse)
 
 
 def test_monthly_totals_take_each_file_once(spark, warehouse, landing):
-    upserts.build_monthly_totals(warehouse, lines_of(spark, WAVES[0]))
-    drop_later_waves(landing)
-    with stopped_at("overwrite_partitions", tables.MONTHLY_TOTALS, after=True):
-        upserts.restate_monthly_totals(warehouse, ingested(warehouse, landing))
-    upserts.restate_monthly_totals(warehouse, ingested(warehouse, landing))
-
-    rerun = upserts.restate_monthly_totals(warehouse, ingested(warehouse, landing))
+    build(upserts.MONTHS, warehouse, WAVES[0])
+    ingest_later_waves(warehouse, landing)
+    with stopped_at("append_batch", tables.MONTHLY_TOTALS.versions, after=True):
+        upserts.restate_monthly_totals(warehouse)
+    upserts.MONTHS.compact(warehouse)
+    upserts.restate_monthly_totals(warehouse)
+
+    rerun = upserts.restate_monthly_totals(warehouse)
     assert {(row.merge_state, row.added_lines) for row in rerun.collect()} == {("untouched", 0)}
     rebuilt = reports.monthly_totals(lines_of(spark, SALES))
     assert_same(warehouse.read(tables.MONTHLY_TOTALS), rebuilt)
 
 
-@pytest.mark.parametrize("after", [False, True])
-def test_upserted_features_equal_a_rebuild(spark, warehouse, landing, after):
-    upserts.build_feature_table(warehouse, lines_of(spark, WAVES[0]))
-    drop_later_waves(landing)
-    with stopped_at("append", tables.CUSTOMER_PRODUCTS, after=after):
-        upserts.upsert_feature_table(warehouse, ingested(warehouse, landing))
-    upserts.upsert_feature_table(warehouse, ingested(warehouse, landing))
-
-    rerun = upserts.upsert_feature_table(warehouse, ingested(warehouse, landing))
+@pytest.mark.parametrize(
+    "table", [tables.CUSTOMER_PRODUCTS, tables.CUSTOMER_FEATURES.versions], ids=str
+)
+def test_upserted_features_equal_a_rebuild(spark, warehouse, landing, table):
+    build(upserts.FEATURES, warehouse, WAVES[0])
+    ingest_later_waves(warehouse, landing)
+    with stopped_at("append_batch", table, after=True):
+        upserts.upsert_feature_table(warehouse)
+    upserts.upsert_feature_table(warehouse)
+
+    rerun = upserts.upsert_feature_table(warehouse)
     assert {row.merge_state for row in rerun.collect()} == {"aged"}
     assert_same(rerun.drop("merge_state"), features.features_from_lines(lines_of(spark, SALES)))
 
 
+@pytest.mark.parametrize(
+    ("running", "revenue"),
+    [(upserts.MONTHS, "receita_total"), (upserts.FEATURES, "total_revenue")],
+    ids=["months", "features"],
+)
+def test_an_upsert_after_a_rebuild_counts_nothing_twice(warehouse, landing, running, revenue):
+    build(running, warehouse, [sale()])
+    drop_export(landing, "a.csv", [record()])
+    ingest(warehouse, str(landing))
+    for step in (running.catch_up, running.rebuild, running.catch_up):
+        step(warehouse)
+    assert warehouse.read(running.table).select(revenue).collect() == [(20,)]
+
+
 @pytest.mark.parametrize("named", [[], [sale(cliente="Costa, Rui")]], ids=["nobody", "somebody"])
-def test_upserted_recency_remembers_an_anonymous_latest_sale(spark, warehouse, landing, named):
-    anonymous = sale(data_venda=date(2024, 3, 7), cliente=None)
-    upserts.build_feature_table(warehouse, lines_of(spark, [anonymous, *named]))
+def test_upserted_recency_remembers_an_anonymous_latest_sale(warehouse, landing, named):
+    build(upserts.FEATURES, warehouse, [sale(data_venda=date(2024, 3, 7), cliente=None), *named])
     drop_export(landing, "late.csv", [record(data_venda=date(2024, 3, 1))])
-    table = upserts.upsert_feature_table(warehouse, ingested(warehouse, landing))
+    ingest(warehouse, str(landing))
+    table = upserts.upsert_feature_table(warehouse)
     assert table.where("merge_state = 'inserted'").select("recency_days").collect() == [(6,)]
 
 
-def test_features_can_start_from_an_empty_table(warehouse, data):
-    arrive(data, SALES)
-    table = upserts.upsert_feature_table(warehouse, data.bronze_stream())
-    rebuilt = features.features_from_lines(lines_of(data.spark, SALES))
+def test_features_can_start_without_a_table(spark, warehouse):
+    import_history(warehouse, frame(spark, tables.BRONZE, SALES))
+    rebuilt = features.features_from_lines(lines_of(spark, SALES))
+    table = upserts.upsert_feature_table(warehouse)
     assert_same(table, rebuilt.selectExpr("*", "'inserted' AS merge_state"))

@@ -1,5 +1,7 @@
 """Finding variant spellings and resent exports."""
 
+import unicodedata
+
 from starmart.plans.export_audit import resent_files
 from starmart.plans.master_data import spelling_variants
 from starmart.tables import ERP_FILES, ERP_RECORDS
@@ -20,6 +22,14 @@ def test_variants_point_to_the_most_common_spelling(spark):
     }
 
 
+def test_composed_and_decomposed_forms_meet_in_every_script(spark):
+    names = ["Café", "Nguyễn", "Ελλάδα", "Чайник", "ガラス"]
+    variants = [unicodedata.normalize("NFD", name) for name in names]
+    sales = [sale(produto=name) for name in names * 2 + variants]
+    report = spelling_variants(lines_of(spark, sales)).select("spelling", "usual_spelling")
+    assert set(report.collect()) == set(zip(variants, names))
+
+
 def test_a_resent_file_points_to_the_first_to_arrive(spark):
     contents = {
         1: (HEADER, ["b", "", "a"]),
