@@ -73,7 +73,9 @@ def _refresh(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     if args.history:
         import_history(warehouse, warehouse.spark.read.parquet(args.history))
-    refresh.run(warehouse, args.landing, csv=_csv(args), full=args.full, count_failures=args.summary)
+    refresh.run(
+        warehouse, args.landing, csv=_csv(args), full=args.full, count_failures=args.summary
+    )
     if args.summary:
         _show(refresh.table_summary(warehouse))
 

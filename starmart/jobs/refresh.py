@@ -174,7 +174,7 @@ def upsert_dimensions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     def states(dimension: Dimension) -> DataFrame:
         key = dimension.key
         incoming = materialize(dimension.members(lines).select(key).distinct())
-        matched = with_keys(before[dimension], incoming).select(key, F.lit("matched").alias("state"))
+        matched = with_keys(before[dimension], incoming).selectExpr(key, "'matched' AS state")
         touched = incoming.join(matched.distinct(), key, "left").fillna({"state": "inserted"})
         stored = _members_per_key(dimension, warehouse.read(dimension.table))
         return stored.join(broadcast_if_few(materialize(touched)), key, "left").select(
@@ -248,7 +248,9 @@ def _members_per_key(dimension: Dimension, members: DataFrame) -> DataFrame:
     return members.where(dimension.can_collide()).groupBy(dimension.key).count().union(alone)
 
 
-def _drop_unused(warehouse: Warehouse, dimension: Dimension, gone: DataFrame, left: DataFrame) -> None:
+def _drop_unused(
+    warehouse: Warehouse, dimension: Dimension, gone: DataFrame, left: DataFrame
+) -> None:
     """Rebuild a dimension if a member on the lines that are `gone` is on none of those `left`."""
     doubtful = materialize(dimension.members(gone))
     still_used = dimension.members(with_keys(left, doubtful.select(dimension.key)))

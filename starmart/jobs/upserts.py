@@ -66,8 +66,8 @@ class RunningTable:
 
     def correct_from(self, warehouse: Warehouse, batch_id: int) -> None:
         """Follow a change to bronze batches from this one on, by adding those again if possible."""
-        merged, included = (warehouse.last_mark(self.table.versions, x) for x in (_MERGED, _INCLUDED))
-        if included is None or batch_id <= merged:
+        included = warehouse.last_mark(self.table.versions, _INCLUDED)
+        if included is None or batch_id <= warehouse.last_mark(self.table.versions, _MERGED):
             self.rebuild(warehouse)
         else:
             self._add_after(warehouse, min(included, batch_id - 1))
@@ -149,7 +149,8 @@ def _add_to_months(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> Non
         lines_in_all = F.sum("line_count").alias("line_count")
         return months.groupBy(*MONTHLY_TOTALS.key).agg(lines_in_all, *amounts)
 
-    merge.append_versions(warehouse, MONTHLY_TOTALS, reports.monthly_totals(lines), batch_id, summed)
+    changes = reports.monthly_totals(lines)
+    merge.append_versions(warehouse, MONTHLY_TOTALS, changes, batch_id, summed)
 
 
 def _build_features(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:

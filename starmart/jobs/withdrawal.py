@@ -23,7 +23,7 @@ _STREAMED_TOTALS = (tables.DAILY_REVENUE, tables.LOAD_QUALITY, tables.CUSTOMER_A
 
 
 def withdraw(warehouse: Warehouse, files: DataFrame) -> None:
-    """Remove the rows of the given `source_file`s, as bronze records them, and correct what follows.
+    """Remove the rows of some `source_file`s, as bronze records them, and correct what follows.
 
     Only the bronze batches that hold such rows are rewritten, and the star and the running tables
     redo only what those batches gave them. Tables that a stream keeps are emptied, for its next run
@@ -50,7 +50,7 @@ def withdraw(warehouse: Warehouse, files: DataFrame) -> None:
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
-    """The `rows` and `receita` of bronze, silver, the star and the two running tables, as of now."""
+    """The `rows` and `receita` of bronze, silver, the star and the running tables, as of now."""
 
     def totals(name: str, table: Table, revenue: str | None = None) -> DataFrame:
         amount: Column = F.coalesce(F.sum(revenue), F.lit(0)) if revenue else F.lit(None)
@@ -80,7 +80,8 @@ def _batches_with(warehouse: Warehouse, files: DataFrame) -> list[int]:
     warehouse.settled_batch_ids(BRONZE)
     batch = F.regexp_extract("_metadata.file_path", r"/batch_(-?\d+)/[^/]+$", 1).cast("int")
     stored = warehouse.read(TRACED_BRONZE).select("source_file", batch.alias("batch"))
-    return sorted(row.batch for row in with_keys(stored, files).select("batch").distinct().collect())
+    batches = with_keys(stored, files).select("batch").distinct()
+    return sorted(row.batch for row in batches.collect())
 
 
 def _apply(warehouse: Warehouse, number: int) -> None:
@@ -89,7 +90,8 @@ def _apply(warehouse: Warehouse, number: int) -> None:
     batches = warehouse.batch_ids(kept)
     with warehouse.repairing(BRONZE, number):
         for batch_id in batches:
-            warehouse.append_batch(TRACED_BRONZE, warehouse.read_batches(kept, [batch_id]), batch_id)
+            rows = warehouse.read_batches(kept, [batch_id])
+            warehouse.append_batch(TRACED_BRONZE, rows, batch_id)
 
         # A stream would take the rewritten files for new rows.
         streamed = [table for table in _STREAMED_TOTALS if has_checkpoint(warehouse, table)]

@@ -45,7 +45,7 @@ def leaderboard(predictions: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def top_customers(predictions: DataFrame, lines: DataFrame, top: int = TOP) -> DataFrame:
-    """Each model's most likely buyers, named from sale lines or the dimension if those know them."""
+    """Each model's most likely buyers, named where sale lines or the dimension know them."""
     leaders = materialize(top_per_group(predictions, MODEL, [F.desc(SCORE), "sk_cliente"], top))
     customers = CUSTOMER.members(with_keys(lines, leaders.select("sk_cliente")))
     return leaders.join(customers, "sk_cliente", "left").select(

@@ -98,10 +98,12 @@ def features_from_star(star: Star) -> DataFrame:
 
 def unnamed_features(star: Star) -> DataFrame:
     """That table without the name, which no model needs. The date dimension has the latest sale."""
-    totals = customer_totals(star.fact_with("data_id").where("sk_cliente IS NOT NULL"), "sk_cliente")
+    dated = star.fact_with("data_id").where("sk_cliente IS NOT NULL")
+    totals = customer_totals(dated, "sk_cliente")
     latest = overall(star.dimensions[DATE], F.max("data_id"))
     recent = totals.withColumn("recency_days", F.datediff(latest, "last_purchase_date"))
-    return with_derived_features(recent).select([x for x in FEATURE_COLUMNS if x != "nome_completo"])
+    columns = [name for name in FEATURE_COLUMNS if name != "nome_completo"]
+    return with_derived_features(recent).selectExpr(*columns)
 
 
 def activity_label(within_days: int = ACTIVE_WITHIN_DAYS) -> Column:

@@ -102,7 +102,7 @@ FROM features JOIN states USING (sk_cliente)"""
 
 
 def withdrawn_exports_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in all waiting exports, withdraw the resent ones, and show each table before and after."""
+    """Take in the waiting exports, withdraw the resent ones, and show the effect on each table."""
     data, warehouse = Dataset(spark, data_dir), history_warehouse(spark, data_dir)
     jobs = (refresh.catch_up, upserts.MONTHS.catch_up, upserts.FEATURES.catch_up)
     follow_bronze = [partial(job, warehouse) for job in jobs]
@@ -114,12 +114,11 @@ def withdrawn_exports_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     ingested = warehouse.read(tables.TRACED_BRONZE).select("source_file").distinct()
     files = ingested.withColumn("file_id", laid_out_file_id("source_file")).join(resent, "file_id")
 
-    before = withdrawal.control_totals(warehouse).toDF("table_name", "rows_before", "receita_before")
+    before = withdrawal.control_totals(warehouse).alias("before")
     withdrawal.withdraw(warehouse, files)
-    after = withdrawal.control_totals(warehouse).toDF("table_name", "rows_after", "receita_after")
-    return before.join(after, "table_name").select(
-        "table_name", "rows_before", "rows_after", "receita_before", "receita_after"
-    )
+    after = withdrawal.control_totals(warehouse).alias("after")
+    figures = (f"{at}.{x} AS {x}_{at}" for x in ("rows", "receita") for at in ("before", "after"))
+    return before.join(after, "table_name").selectExpr("table_name", *figures)
 
 
 def _control_totals_sql(stage: str, files: str) -> str:

@@ -98,7 +98,8 @@ FACT_SALES_REFRESH_SQL = f"WITH {LINES} SELECT {FACT_COLUMNS} FROM lines"
 
 # Spark SQL on the published names. Members are counted per key, so a shared key doubles no line.
 _SALES_BY_QUARTER = """
-WITH sales AS (SELECT f.*, ano, trimestre FROM gold.fct_vendas f JOIN gold.dim_tempo USING (sk_data)),
+WITH sales AS (
+    SELECT f.*, ano, trimestre FROM gold.fct_vendas f JOIN gold.dim_tempo USING (sk_data)),
 customers AS (
     SELECT ano, trimestre, count(*) AS customers
     FROM (SELECT DISTINCT ano, trimestre, sk_cliente FROM sales)

@@ -213,7 +213,7 @@ def _odd_exports() -> tuple[list[dict], list[dict]]:
             {"file_id": file_id, "line_no": line_no, "record_text": text}
             for line_no, text in enumerate(malformed + texts, start=2)
         ]
-    files.append(files[1] | {"file_id": 50, "file_name": "again.csv", "arrived_at": utc(2025, 2, 1)})
+    files.append(files[1] | {"file_id": 50, "file_name": "copy.csv", "arrived_at": utc(2025, 2, 1)})
     return files, records + [row | {"file_id": 50} for row in records if row["file_id"] == 1]
 
 

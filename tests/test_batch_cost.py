@@ -41,7 +41,10 @@ def add_customers(warehouse, first, count, batch_id):
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(upserts.FEATURES.catch_up, tables.CUSTOMER_FEATURES), (refresh.catch_up, tables.DIM_CUSTOMER)],
+    [
+        (upserts.FEATURES.catch_up, tables.CUSTOMER_FEATURES),
+        (refresh.catch_up, tables.DIM_CUSTOMER),
+    ],
     ids=["features", "star"],
 )
 def test_rows_shuffled_and_written_follow_the_batch(spark, settings, warehouse, job, table):

@@ -213,7 +213,7 @@ def score_drift(data):
 
 
 def purchases_after(data, run_id):
-    """Each customer's lines in the sixty days from a run's start; None if they are not all known."""
+    """Each customer's lines in the sixty days from a run's start; None if not all are known."""
     first = data.runs[run_id].started_at.date() if run_id in data.runs else None
     if first is None or first + timedelta(59) > max(line.day for line in data.lines):
         return None
