@@ -13,5 +13,5 @@
 | `token_shards` | Write packed token matrices for a trainer |
 | `neighbour_graph`, `graph_search` | Index embeddings and find nearest neighbours |
 
-`queries` applies each to a folder of input tables. Nothing else in the library imports this package.
+`queries` applies each to a folder of input tables. The rest of the library never imports them.
 """

@@ -17,7 +17,9 @@ from starmart.llm.hashing import mix
 from starmart.llm.tasks import ship_library
 from starmart.sources.scratch import store
 
-_STAR_COLUMNS = "a long, b long, group_a long, group_b long, root long, own boolean, changed boolean"
+_STAR_COLUMNS = (
+    "a long, b long, group_a long, group_b long, root long, own boolean, changed boolean"
+)
 # Several groups to a partition even out the partitions' sizes.
 _GROUPS_PER_PARTITION = 4
 

@@ -67,7 +67,7 @@ class Sensitivity:
     def extend(
         self, doc_id: int, item: int, first: int, last: int, text: str, item_text: str
     ) -> Iterator[tuple]:
-        """Align an item with the passage around its seeds, which lie from word `first` to `last`."""
+        """Align an item with the passage around its seeds, from word `first` to `last`."""
         wanted = word_hashes(plain_words(item_text))
         # Beyond this distance, gaps would cost more than the whole item can score.
         reach = len(wanted) * (1 + MATCH // -GAP)
@@ -82,7 +82,7 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document and each item (`item_id`, `text`) of which it holds a copy.
 
-    The columns are `doc_id`, `item_id`, the best alignment's `score`, its share of a verbatim copy's
+    The columns are `doc_id`, `item_id`, the best alignment's `score`, its share of an exact copy's
     as `similarity`, and its place among the document's words, `word_start` up to `word_end`. Of
     equal alignments the first counts. Null texts, and texts or items shorter than a seed, match
     nothing; neither does a document without an id. Repeated rows are reported once, other columns
@@ -103,8 +103,8 @@ def find_contamination(
     passages = store(
         hits.join(broadcast_if_few(seeds), "ngram")
         .groupBy("doc_id", "item", "needed")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("seeds"))
-        .where("seeds >= needed")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("held"))
+        .where("held >= needed")
     )
     pairs = (
         passages.join(store(items), "item")

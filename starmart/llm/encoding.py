@@ -54,7 +54,8 @@ class Encoder:
             head, *words = _WORD_START.split(text)
             unknown = list(set(words).difference(self._words))
         head_ids = self._learn(head, unknown)
-        return np.frombuffer(b"".join([head_ids, *map(self._words.get, words), self._end]), self.dtype)
+        packed = b"".join([head_ids, *map(self._words.get, words), self._end])
+        return np.frombuffer(packed, self.dtype)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

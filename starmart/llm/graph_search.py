@@ -20,6 +20,7 @@ from starmart.llm.neighbour_graph import (
     usable_vectors,
 )
 from starmart.llm.tasks import flattened, map_rows
+from starmart.operators.narrowing import with_keys
 from starmart.operators.ranking import top_per_group
 from starmart.sources.scratch import store
 
@@ -56,11 +57,10 @@ def search(
 
     # Twice the nodes needed leaves room for what single precision ranked differently.
     nodes = top_per_group(beams, ["query_id"], [F.desc("score"), "node"], 2 * (k + 1))
-    rows = top_per_group(graph.rows.distinct(), ["digest"], ["vec_id"], k + 1).drop("posicao")
+    reached = store(nodes.join(graph.nodes, "node").select("query_id", "digest"))
+    copies = with_keys(graph.rows, reached.select("digest")).distinct()
     candidates = (
-        nodes.select("query_id", "node")
-        .join(graph.nodes.select("node", "digest"), "node")
-        .join(rows, "digest")
+        reached.join(top_per_group(copies, ["digest"], ["vec_id"], k + 1), "digest")
         .join(asked.select("query_id", "wanted"), "query_id")
         .where(F.col("vec_id") != F.col("query_id") if exclude_own else F.lit(True))
         .groupBy("query_id", "vec_id")
@@ -106,7 +106,7 @@ def _frontier_links(graph: NeighbourGraph, beams: DataFrame) -> DataFrame:
 def _advance(
     graph: NeighbourGraph, asked: DataFrame, visits: DataFrame, beams: DataFrame | None, width: int
 ) -> DataFrame:
-    """The beams after some visits. A node is `open` until expanded; `floor` is the score to beat."""
+    """The next beams. A node is `open` until expanded; `floor` is the score to beat."""
     is_start = beams is None
 
     def score_visits(visitors: pa.Table, block: pa.Table) -> pa.Table:
@@ -117,7 +117,8 @@ def _advance(
 
     visitors = visits.join(asked.select("query_id", "unit"), "query_id").groupBy("block")
     blocks = graph.nodes.select("block", "node", "unit").groupBy("block")
-    seen = visitors.cogroup(blocks).applyInArrow(score_visits, "query_id long, node long, score float")
+    columns = "query_id long, node long, score float"
+    seen = visitors.cogroup(blocks).applyInArrow(score_visits, columns)
     seen = seen.withColumn("open", F.lit(True))
     if not is_start:
         seen = (

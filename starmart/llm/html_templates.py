@@ -38,7 +38,7 @@ class TemplateToken(NamedTuple):
     """A token of a valid class.
 
     `place` orders the tokens of a class. For an element, `repeats` says whether a page can have
-    several, and `fresh` is its unlinked text per page, counting each distinct block of the host once.
+    several, and `fresh` is its unlinked text per page, counting a repeated block only once.
     """
 
     token: int
@@ -74,7 +74,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
         )
     )
     frequent = tokens.where((F.col("pages") >= min_pages) & F.col("varied"))
-    hosts = frequent.where(F.col("token") == _ROOT).select("host", F.col("pages").alias("host_pages"))
+    hosts = frequent.where(F.col("token") == _ROOT).selectExpr("host", "pages AS host_pages")
     slots = tokens.groupBy("host", "role").agg(F.sum("chars").alias("fresh"))
 
     is_text = F.col("token") != F.col("role")
@@ -218,7 +218,7 @@ class _Layout:
         return [block for block in self._slots if block.element in inside]
 
     def _weigh_regions(self) -> Counter[Element]:
-        """Each region's fresh text across the host, or on this page where the template is silent."""
+        """Each region's fresh text across the host, or on this page if the template is silent."""
         own_chars: Counter[int] = Counter()
         for block in self._slots:
             own_chars[block.element.role] += len(block.text) - block.linked + 1

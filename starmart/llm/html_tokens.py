@@ -14,9 +14,9 @@ from xxhash import xxh3_64_intdigest
 
 # Kinds of HTML elements.
 _BLOCK_TAGS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption
-    figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section
-    summary table tbody td tfoot th thead tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
+    section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE_TAGS = frozenset(
@@ -36,11 +36,11 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or ARIA role that name the furniture around an article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner
+    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disqus foot footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # A class such as "has-sidebar" describes its element's surroundings.
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -160,8 +160,8 @@ class _Reader:
 
     def _start_element(self, tag: str, attributes: str) -> None:
         self.end_block()
-        ended = _IMPLIED_ENDS.get(tag, ())
-        while self._open[-1].tag == "p" or self._open[-1].tag in ended or len(self._open) > _MAX_DEPTH:
+        ended = ("p", *_IMPLIED_ENDS.get(tag, ()))
+        while self._open[-1].tag in ended or len(self._open) > _MAX_DEPTH:
             self._open.pop()
         parent = self._open[-1]
         name, furniture = _describe(attributes)

@@ -14,7 +14,7 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tasks import flattened, map_rows, map_text, readable
@@ -128,7 +128,9 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({"lang_pred": found["lang"], "score": found["score"]})
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose text is in a known language with at least that probability."""
     found = _identified(documents, model)
     return documents.where((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
@@ -166,9 +168,8 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(1 / 8, 8, 129), key=log_loss))
 
 
-def _identified(documents: DataFrame, model: LanguageModel):
-    spark = documents.sparkSession
-    return map_text(spark, "text", model.identify, "lang string, score double")
+def _identified(documents: DataFrame, model: LanguageModel) -> Column:
+    return map_text(documents.sparkSession, "text", model.identify, "lang string, score double")
 
 
 @cache

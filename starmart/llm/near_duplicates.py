@@ -81,7 +81,8 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
     originals, copies = _collapse_copies(signatures.where("size > 0 AND doc_id IS NOT NULL"))
     members = _shared_buckets(originals)
 
-    groups = _Groups(store(with_keys(texts, store(members.select("doc_id").distinct()))), similarity)
+    candidates = store(members.select("doc_id").distinct())
+    groups = _Groups(store(with_keys(texts, candidates)), similarity)
     size, pivot_size = F.col("size"), F.col("pivot.size")
     others = members.where("doc_id != pivot.doc_id OR size != pivot.size")
     comparable = others.where(similarity.is_possible(F.least(size, pivot_size), size, pivot_size))
@@ -100,7 +101,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The rows that `find_groups` keeps, with all their columns, and one row of a repeated id."""
     groups = store(find_groups(documents, similarity).where("doc_id IS NOT NULL"))
     kept = without_keys(documents, groups.where("NOT kept").select("doc_id"))
-    repeated = store(groups.where("kept").groupBy("doc_id").count().where("count > 1").drop("count"))
+    rows_per_id = groups.where("kept").groupBy("doc_id").count()
+    repeated = store(rows_per_id.where("count > 1").select("doc_id"))
     if repeated.count():
         once = with_keys(kept, repeated).dropDuplicates(["doc_id"])
         kept = without_keys(kept, repeated).unionByName(once)
@@ -116,7 +118,7 @@ class _Groups:
         self._roots: DataFrame | None = None
 
     def compare(self, pairs: DataFrame, known: DataFrame | None = None) -> None:
-        """Merge the pairs (`a`, `b`) that prove similar, and those `known` to be. `b` may be hot."""
+        """Merge pairs (`a`, `b`) that prove similar, and those `known` to be. `b` may be hot."""
         with_texts = (
             store(pairs.distinct())
             .join(self.texts.toDF("b", "text_b"), "b")
@@ -190,7 +192,8 @@ def _settle(groups: _Groups, unsettled: DataFrame, similarity: Similarity) -> No
     contested = _contested(groups.labelled(prefixes), similarity)
     if not contested.count():
         return
-    groups.compare(contested.where(may_link("pivot")).selectExpr("doc_id AS a", "pivot.doc_id AS b"))
+    pairs = contested.where(may_link("pivot"))
+    groups.compare(pairs.selectExpr("doc_id AS a", "pivot.doc_id AS b"))
 
     uncompared = contested.where("doc_id != pivot.doc_id").select(prefixes.columns)
     contested = _contested(groups.labelled(uncompared), similarity)
@@ -214,10 +217,11 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     shared = store(entries.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("count"), "shingle")
+    rest = F.row_number().over(commonest_first).cast("long")
     return store(
         entries.join(broadcast_if_few(shared), "shingle")
-        .select("shingle", "doc_id", "size", F.row_number().over(commonest_first).alias("rest"))
-        .where(similarity.is_possible(F.col("rest").cast("long"), F.col("size"), F.col("rest")))
+        .select("shingle", "doc_id", "size", rest.alias("rest"))
+        .where(similarity.is_possible(F.col("rest"), F.col("size"), F.col("rest")))
     )
 
 
@@ -230,5 +234,5 @@ def _contested(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         (F.min("component") != F.max("component")).alias("mixed"),
     )
     mixed = broadcast_if_few(store(shingles.where("mixed").drop("mixed")))
-    in_reach = similarity.is_possible(F.col("rest").cast("long"), F.col("size"), F.col("least_size"))
+    in_reach = similarity.is_possible(F.col("rest"), F.col("size"), F.col("least_size"))
     return store(prefixes.join(mixed, "shingle").where(in_reach).drop("least_size"))

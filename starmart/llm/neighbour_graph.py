@@ -28,6 +28,7 @@ _OFFERS_PER_CIRCLE = 2
 _CIRCLES_AT_ONCE = 32
 # Taken off a cosine, this puts it well below any other.
 _NO_OFFER = 8
+_NODE_COLUMNS = "digest long, node long, unit binary, coarse binary"
 _OFFER_COLUMNS = "node long, neighbours array<long>, scores array<float>"
 _LIST_COLUMNS = f"{_OFFER_COLUMNS}, fresh array<boolean>"
 
@@ -85,10 +86,11 @@ def build_graph(
     lengths = rows.groupBy(F.size("embedding").alias("length")).count()
     dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     rows = rows.where(F.size("embedding") == dimension)
-    blocks = max(math.ceil(total / _BLOCK_NODES), min(total // _FEWEST_BLOCK_NODES, _FEWEST_BLOCKS), 1)
+    fewest = min(total // _FEWEST_BLOCK_NODES, _FEWEST_BLOCKS)
+    blocks = max(math.ceil(total / _BLOCK_NODES), fewest, 1)
 
     distinct = rows.groupBy("digest").agg(F.min("vec_id"), F.first("embedding"))
-    nodes = store(map_rows(distinct, _as_node, "digest long, node long, unit binary, coarse binary"))
+    nodes = store(map_rows(distinct, _as_node, _NODE_COLUMNS))
     coarse = nodes.select("node", "coarse")
     strangers = _random_circles(nodes, 2 * degree)
     offers = _introduce(strangers, coarse, blocks, degree, math.ceil(degree / _RANDOM_CIRCLES))
@@ -156,7 +158,7 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
 def _introduce(
     circles: DataFrame, vectors: DataFrame, blocks: int, degree: int, per_circle: int
 ) -> DataFrame:
-    """For each node and block, the nearest of the nodes that it newly meets in the block's circles."""
+    """For each node and block, the nearest nodes that it newly meets in the block's circles."""
 
     def score_circles(members: pa.Table) -> pa.Table:
         members = members.sort_by("node")
@@ -179,7 +181,7 @@ def _introduce(
 
 
 def _local_joins(members: pa.Table, per_circle: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows of `members`, the nearest that each newly meets in one of its circles, and their scores."""
+    """Rows of `members`, the nearest that each newly meets in a circle, and their scores."""
     vectors = unit_matrix(members["coarse"], "<f2").astype(np.float32)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     for rows, is_new in _seated_circles(members):
@@ -197,7 +199,8 @@ def _local_joins(members: pa.Table, per_circle: int) -> Iterator[tuple[np.ndarra
 
 def _seated_circles(members: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A few circles of equal size at a time: their members' row numbers, and which are new."""
-    (new_in, new_counts), (old_in, old_counts) = map(flattened, (members["new_in"], members["old_in"]))
+    new_in, new_counts = flattened(members["new_in"])
+    old_in, old_counts = flattened(members["old_in"])
     numbers = np.arange(members.num_rows)
     rows = np.concatenate([np.repeat(numbers, new_counts), np.repeat(numbers, old_counts)])
     _, circles = np.unique(np.r_[new_in, old_in], return_inverse=True)
@@ -220,7 +223,9 @@ def _accept(offers: DataFrame, blocks: int, degree: int) -> DataFrame:
         (others, counts), (scores, _) = flattened(lists["neighbours"]), flattened(lists["scores"])
         nodes, fresh = (np.repeat(lists[name].to_numpy(), counts) for name in ("node", "is_offer"))
         best = best_per_node(nodes, others, scores, degree)
-        return _as_lists(nodes[best], neighbours=others[best], scores=scores[best], fresh=fresh[best])
+        return _as_lists(
+            nodes[best], neighbours=others[best], scores=scores[best], fresh=fresh[best]
+        )
 
     by_block = offers.select("*", block_of("node", blocks)).groupBy("block")
     return store(by_block.applyInArrow(keep_nearest, _LIST_COLUMNS))
@@ -229,4 +234,5 @@ def _accept(offers: DataFrame, blocks: int, degree: int) -> DataFrame:
 def _as_lists(nodes: np.ndarray, **values: np.ndarray) -> pa.Table:
     """One row for each of some sorted nodes, with a list of each kind of its values."""
     distinct, counts = np.unique(nodes, return_counts=True)
-    return pa.table({"node": distinct} | {name: list_column(x, counts) for name, x in values.items()})
+    lists = {name: list_column(column, counts) for name, column in values.items()}
+    return pa.table({"node": distinct, **lists})

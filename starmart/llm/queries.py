@@ -99,8 +99,8 @@ def packed_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a copy of a benchmark item, with the item and the alignment."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.find_contamination(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    return decontamination.find_contamination(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

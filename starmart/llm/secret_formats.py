@@ -45,7 +45,14 @@ _ISSUED_KEYS = (
     "eyJ{url64:30}.eyJ{url64:40-120}.{url64:43}",
     "-----BEGIN PRIVATE KEY-----\n{base64:64-400}\n-----END PRIVATE KEY-----",
 )
-_RANDOM_STRINGS = ("{hex:32}", "{hex:40}", "{HEX:32-40}", "{hex:64}", "{base62:16-48}", "{base64:40}")
+_RANDOM_STRINGS = (
+    "{hex:32}",
+    "{hex:40}",
+    "{HEX:32-40}",
+    "{hex:64}",
+    "{base62:16-48}",
+    "{base64:40}",
+)
 _PASSWORDS = ("{typed:8-20}", "{base62:8-14}", "{small:4-8}{digit:1-4}")
 _PLACEHOLDERS = (
     "your_{word}_{word}_here",
@@ -81,7 +88,15 @@ _KEY_NAMES = (
     "the {word} key is ",
 )
 _PASSWORD_NAMES = ('password = "', "DB_PASSWORD=", "passwd: ", "postgres://{word}:")
-_DIGEST_NAMES = ("commit ", "sha256: ", 'checksum = "', "md5 ", '"etag": "', "request_id=", "base64,")
+_DIGEST_NAMES = (
+    "commit ",
+    "sha256: ",
+    'checksum = "',
+    "md5 ",
+    '"etag": "',
+    "request_id=",
+    "base64,",
+)
 
 _ANY_PATHS = ("", "{word}", "src/{word}/{word}.py", "{word}.log", "{small:3}{digit:1-2}")
 _SETTINGS_PATHS = (".env", "config/{word}.yaml", "deploy/{word}.properties", "settings.py")
@@ -142,9 +157,9 @@ def _chosen(choices: Column, *seeds: Column) -> Column:
 
 
 def _filled_in(field: str) -> Column:
-    """One of the formats in a field of the row's kind, with random members in place of its pools."""
+    """One of the formats in a field of the row's kind, with random members for its pools."""
     seed = F.lit(field)
-    pools = F.create_map(*(x for name, pool in _POOLS.items() for x in (F.lit(name), _listed(pool))))
+    pools = F.map_from_arrays(_listed(list(_POOLS)), F.array(*map(_listed, _POOLS.values())))
 
     def filled(part: Column, place: Column) -> Column:
         name, least, most = (F.get(F.split(part, "[:-]"), i) for i in range(3))

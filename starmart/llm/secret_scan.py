@@ -44,13 +44,13 @@ DICTIONARY = """
     controller count create customer data database default delete demo dev document dummy element
     enter env environment error event example factory fake field file filter folder format function
     get group handler header here home http image index info input insert instance internal item
-    json key last length library license line list load local location login main manager max message
-    method model module name network new none null number object option order output page parser
-    pass password path placeholder private process product profile project property provider public
-    query read record redacted release remove replace report request resource response result sample
-    schema secret server service session set setting size source state static status storage store
-    stream string system table target task template test text the this time todo token type update
-    user util value variable version view with word worker write your
+    json key last length library license line list load local location login main manager max
+    message method model module name network new none null number object option order output page
+    parser pass password path placeholder private process product profile project property provider
+    public query read record redacted release remove replace report request resource response result
+    sample schema secret server service session set setting size source state static status storage
+    store stream string system table target task template test text the this time todo token type
+    update user util value variable version view with word worker write your
 """.split()
 _DICTIONARY_WORD = "|".join(sorted(DICTIONARY, key=len, reverse=True))
 
@@ -70,8 +70,10 @@ _HARMLESS_PATH = r"(?i)test|example|sample|fixture|mock|docs?/|readme|[.-]lock|\
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
-def finding_features(value: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
-    """The forest's inputs for a candidate, the text on either side of it and its document's path."""
+def finding_features(
+    value: Column, before: Column, after: Column, path: Column
+) -> dict[str, Column]:
+    """The forest's inputs for a candidate, the text on either side and its document's path."""
     length = F.greatest(F.length(value), F.lit(1))
 
     def share(pattern: str, text: Column = value) -> Column:
@@ -192,7 +194,7 @@ def _feature_array(value: Column, before: Column, after: Column, path: Column) -
 
 
 def _judged(documents: DataFrame, forest: SecretForest, path: str | None) -> DataFrame:
-    """Each `row` with its text cut into `parts` that end in a candidate, their `scores` and a `tail`."""
+    """Each `row` with its text as `parts` that end in a candidate, their `scores` and a `tail`."""
     text = F.col("row.text")
     location = F.col("row")[path] if path else F.lit("")
     gaps = F.when(F.size("value") > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))

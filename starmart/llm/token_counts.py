@@ -28,7 +28,7 @@ _CODE_POINT_BITS = 21
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
-    """Each piece's log probability. With `byte_fallback`, other characters take a token per byte."""
+    """Pieces' log probabilities. With `byte_fallback`, other characters take a token per byte."""
 
     scores: Mapping[str, float]
     byte_fallback: bool = True
@@ -74,7 +74,7 @@ class PrefixTrie:
             bounds.append(nodes[-1] + 1)
             self.terminals[order] = nodes
             longer = places + 1 < ends
-            order, nodes, places, ends = order[longer], nodes[longer], places[longer] + 1, ends[longer]
+            order, nodes, places, ends = (x[longer] for x in (order, nodes, places + 1, ends))
         self.parents, self.characters = np.concatenate(parents), np.concatenate(characters)
         self.levels = list(pairwise(bounds))
 
@@ -147,6 +147,6 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     Nothing is shuffled. Texts are not normalised, and a null or empty one counts 0. Repeated rows
     are each counted, and an empty table stays empty.
     """
-    counter = UnigramCounter(vocabulary)
-    counts = map_texts(documents.sparkSession, "text", counter.count_texts, "words long, tokens long")
+    count_texts = UnigramCounter(vocabulary).count_texts
+    counts = map_texts(documents.sparkSession, "text", count_texts, "words long, tokens long")
     return documents.withColumns({"n_pre_tokens": counts["words"], "n_tokens": counts["tokens"]})

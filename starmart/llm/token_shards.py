@@ -71,7 +71,7 @@ class CapacityTree:
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The positions of the pieces in each sequence. Equal lengths are placed in their given order."""
+    """The positions of the pieces in each sequence. Equal lengths go in their given order."""
     tree = CapacityTree(capacity)
     sequences: list[list[int]] = []
     for piece in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
@@ -140,7 +140,7 @@ def load_array(content: bytes) -> np.ndarray:
 
 
 def segment_manifest(matrices: DataFrame) -> DataFrame:
-    """Read matrices back into one row per piece: where it lies, and the CRC-32 of its 32-bit ids."""
+    """Read matrices back into one row per piece: its place, and the CRC-32 of its 32-bit ids."""
     columns = (
         "doc_id long, piece int, start long, length long, ids_crc32 long, "
         "shard long, matrix int, matrix_row int, offset int"
@@ -156,7 +156,8 @@ def _list_segments(
     for origin, start, end in zip(segments, bounds, bounds[1:]):
         if origin is not None:
             checksum = zlib.crc32(ids.ravel()[start:end])
-            yield *origin.values(), end - start, checksum, shard, matrix, *divmod(start, ids.shape[1])
+            row, offset = divmod(start, ids.shape[1])
+            yield *origin.values(), end - start, checksum, shard, matrix, row, offset
 
 
 def _matrix(rows: Sequence[list[tuple[dict, np.ndarray]]], capacity: int, pad_id: int) -> tuple:

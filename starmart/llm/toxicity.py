@@ -6,26 +6,31 @@ on the mixture less that share of the risk on confirmed cases. A flexible model
 estimate below zero by memorising the cases, so training steps back whenever it is negative: the
 non-negative estimator of Kiryo et al. (2017).
 
-The classifier is linear in which hashed words and word stems a text holds, and in its length.
+The classifier is linear in which hashed words and word stems a text holds, and in its length. In a
+long text a word counts fully only if it recurs, since such a text holds most words once by chance.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.hashing import plain_words, sorted_distinct, word_hashes
+from starmart.llm.hashing import mix, plain_words, sorted_distinct, word_hashes
 from starmart.llm.tasks import flattened, ids_and_texts, map_rows, map_text
 from starmart.llm.training_data import document_frequencies, draw
 from starmart.sources.scratch import store
 
 _FEATURE_BITS = 20
 _DIMENSION = 1 << _FEATURE_BITS
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6)
+_STEM_SHIFTS = np.array([[64 - 8 * length] for length in _STEM_BYTES], np.uint64)
 # The log-likelihood ratio by which a feature must be commoner in confirmed cases to be an input.
-_MIN_EVIDENCE = 5.0
+_MIN_EVIDENCE = 3.0
+# A feature has its full value if it occurs once in so many words.
+_FULL_AT_ONE_IN = 1000
 
 
 @dataclass(frozen=True)
@@ -85,10 +90,10 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: str) -> float:
-        present = text_features(text)
-        if not len(present) or not len(self.features):
+        words = Counter(plain_words(text))
+        if not words or not len(self.features):
             return 0.0
-        columns, values = _inputs(present, self.features)
+        columns, values = _inputs(words, self.features)
         return float(_sigmoid(self.weights[columns] @ values))
 
 
@@ -134,9 +139,14 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def text_features(text: str) -> np.ndarray:
     """The sorted, distinct hashes of a text's words and of their stems."""
-    words = set(plain_words(text))
-    words.update([word[:_STEM_BYTES] + b"-" for word in words if len(word) > _STEM_BYTES])
-    return sorted_distinct(word_hashes(words) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+    return sorted_distinct(_hashed_forms(set(plain_words(text))).ravel())
+
+
+def _hashed_forms(words: Collection[bytes]) -> np.ndarray:
+    """A column for each word: its hash, and those of its first bytes."""
+    heads = np.array(list(words), "S8").view("<u8")
+    stems = mix((heads << _STEM_SHIFTS) + _STEM_SHIFTS)
+    return (np.vstack([word_hashes(words), stems]) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -152,17 +162,21 @@ def _telling_features(observed: np.ndarray, expected: np.ndarray, limit: int) ->
     return np.sort(above[strongest[evidence[strongest] >= _MIN_EVIDENCE]])
 
 
-def _inputs(present: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _inputs(words: Counter[bytes], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A text's non-zero model inputs and their values."""
-    _, held, _ = np.intersect1d(features, present, assume_unique=True, return_indices=True)
-    values = np.ones(len(held) + 2)
-    values[-2] = np.log1p(len(present) / 500)
-    return np.append(held, [len(features), len(features) + 1]), values
+    forms = _hashed_forms(words)
+    is_input = np.isin(forms, features, kind="table")
+    times = np.broadcast_to(np.fromiter(words.values(), float), forms.shape)[is_input]
+    counts = np.bincount(np.searchsorted(features, forms[is_input]), times)
+    held = np.flatnonzero(counts)
+    strengths = np.minimum(counts[held] * _FULL_AT_ONE_IN / max(words.total(), 1), 1)
+    length = np.log1p(min(words.total(), _FULL_AT_ONE_IN) / 200)
+    return np.append(held, [len(features), len(features) + 1]), np.append(strengths, [length, 1])
 
 
 def _sample(texts: DataFrame, total: int, limit: int, features: np.ndarray) -> Sample:
     def list_inputs(chance: float, text: str) -> Iterator[tuple]:
-        yield chance, *_inputs(text_features(text), features)
+        yield chance, *_inputs(Counter(plain_words(text)), features)
 
     drawn = texts.select(draw("toxicity").alias("chance"), "text")
     columns = "chance double, columns array<long>, values array<double>"

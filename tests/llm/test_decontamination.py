@@ -20,7 +20,8 @@ def textbook_score(item, passage):
     cells = np.zeros((len(item) + 1, len(passage) + 1), int)
     for i, j in np.ndindex(len(item), len(passage)):
         step = MATCH if item[i] == passage[j] else MISMATCH
-        cells[i + 1, j + 1] = max(0, cells[i, j] + step, cells[i, j + 1] + GAP, cells[i + 1, j] + GAP)
+        with_gap = max(cells[i, j + 1], cells[i + 1, j]) + GAP
+        cells[i + 1, j + 1] = max(0, cells[i, j] + step, with_gap)
     return cells.max()
 
 
@@ -45,7 +46,7 @@ def test_planted_copies_are_found_and_nothing_else(spark):
         0: around(0, ITEMS[0]),
         1: around(1, [f"{word.upper()},\n" for word in ITEMS[1]]),
         2: around(2, ["changed" if at % 5 == 4 else word for at, word in enumerate(ITEMS[2])]),
-        3: around(3, [f"{x} added" if at % 9 == 0 else x for at, x in enumerate(ITEMS[3]) if at % 7]),
+        3: around(3, [x if at % 9 else f"{x} added" for at, x in enumerate(ITEMS[3]) if at % 7]),
         4: around(4, ITEMS[4][10:25]),
         5: around(5, ITEMS[5], length=30_000),
     }

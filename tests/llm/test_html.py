@@ -44,7 +44,8 @@ def anonymous_page(number, blocks):
     return f"""<body><div class="q1"><p>{prose("about us", 300)}</p></div>
         <div class="q2"><h2>{blocks[0]}</h2><div class="q5">Print this page</div>
         {paragraphs(blocks[1:])}<p>Thank you for reading.</p></div>
-        <div class="q3"><p>{prose(f"teaser {number}", 25)}</p></div><div class="q4">{comments}</div>"""
+        <div class="q3"><p>{prose(f"teaser {number}", 25)}</p></div>
+        <div class="q4">{comments}</div>"""
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +61,8 @@ def sites():
 
 @pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
 def test_every_article_is_recovered(spark, settings, sites, broadcast_threshold):
-    long_article = article(1, length=30_000)
-    cases = [*sites, ("https://a.example/long", labelled_page(1, long_article), " ".join(long_article))]
+    long = article(1, length=30_000)
+    cases = [*sites, ("https://a.example/long", labelled_page(1, long), " ".join(long))]
     cases += [("https://a.example/none", source, "") for source in (None, "", "<nav>Home</nav>")]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
     rows = pages(spark, [(number, url, source) for number, (url, source, _) in numbered])
@@ -93,7 +94,7 @@ def test_an_empty_table_gives_no_rows(spark):
         ("</div><P>a</P><STYLE>p {}</STYLE><script>never closed <p>no", "a"),
         ("<p>a</p><div class='cut", "a"),
         ("plain text", "plain text"),
-        ("<div class=x>menu</div><div class=y>one line<br>and the next</div>", "one line and the next"),
+        ("<div class=x>menu</div><div class=y>one line<br>and more</div>", "one line and more"),
         ("<article><p>a <a>b</a></p><div><a>Next story</a> <a>Share</a></div></article>", "a b"),
         ("<article><p>the story<div class=x>" + "<div class=y><p>hi</div>" * 2, "the story"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),

@@ -19,8 +19,8 @@ def model(spark):
 def test_unseen_texts_are_identified_even_from_two_words(model):
     assert model.languages == ("east", "north", "south")
     for length in (2, 200):
-        found = [(model.identify(prose(f"new {n}", length, x))[0], x) for n in range(40) for x in NAMES]
-        assert np.mean([got == wanted for got, wanted in found]) >= 0.98
+        texts = [(prose(f"new {n}", length, name), name) for n in range(40) for name in NAMES]
+        assert np.mean([model.identify(text)[0] == name for text, name in texts]) >= 0.98
 
 
 def test_the_whole_text_counts_and_case_does_not(model):

@@ -42,7 +42,7 @@ def all_pairs_groups(rows):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(0)
-    base, passage, drifting, exact = (words(name, size) for name, size in enumerate([150, 64, 400, 44]))
+    base, passage, drifting, exact = map(words, range(4), [150, 64, 400, 44])
     texts = [prose(f"alone {n}", 50) for n in range(20)] + [prose("copied", 50)] * 60
     # Edited copies on both sides of the threshold.
     texts += [" ".join(x if rng.random() > 0.025 else f"e{n}" for x in base) for n in range(60)]

@@ -42,7 +42,7 @@ def test_recall_among_random_vectors_copies_and_a_tight_cluster(spark):
     assert sorted(lists) == list(range(0, 3000, 25))
     assert np.mean([np.isin(nearest[query], ids).mean() for query, ids in lists.items()]) >= 0.95
     assert lists[1000] == [7, 1001, 1002, 1003, 1004]
-    assert [row.score for row in found] == pytest.approx([cosines[x[0], x[2]] for x in found], 1e-12)
+    assert max(abs(row.score - cosines[row.query_id, row.vec_id]) for row in found) < 1e-12
 
     links = graph.nodes.where("node >= 1900").select("node", "links").collect()
     assert np.mean([nearest[node, 0] in others for node, others in links]) >= 0.9

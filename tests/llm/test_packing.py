@@ -1,4 +1,4 @@
-"""Tokenizing, packing and writing matrices, against the tokenizer itself and item-by-item packing."""
+"""Tokenizing, packing and writing matrices, against the tokenizer and item-by-item packing."""
 
 import random
 import zlib
@@ -69,7 +69,8 @@ def gapless_loads(places):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr("starmart.llm.encoding._MAX_REMEMBERED_WORDS", 50)
-    encoder, tokenizer = Encoder(vocabulary_file(name), 2), Tokenizer.from_file(vocabulary_file(name))
+    path = vocabulary_file(name)
+    encoder, tokenizer = Encoder(path, 2), Tokenizer.from_file(path)
     parts = [*"   \n\tabé1.'漢\x00\x1c\x85 ᠎ ", "'s", "<|endoftext|>"]
     rng = random.Random(0)
     for _ in range(3000):
@@ -85,9 +86,9 @@ def test_both_packers_equal_their_item_by_item_definitions(seed):
     lengths = rng.choices([rng.randint(1, capacity) for _ in range(12)], k=rng.randrange(200))
 
     places = [
-        (x.first_sequence + n // x.per_sequence, x.first_offset + n % x.per_sequence * x.length, x.length)
-        for x in packing.plan_slots(Counter(lengths), capacity)
-        for n in range(x.pieces)
+        (slots.first_sequence + sequence, slots.first_offset + place * slots.length, slots.length)
+        for slots in packing.plan_slots(Counter(lengths), capacity)
+        for sequence, place in (divmod(n, slots.per_sequence) for n in range(slots.pieces))
     ]
     assert sorted(place[2] for place in places) == sorted(lengths)
     assert gapless_loads(places) == match_one_by_one(lengths, capacity)

@@ -33,7 +33,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         (101, f"{prose('leak', 40)} {ITEM}", "north"),
         (102, WITH_SECRET.format("3f9a1c7e5b2d8046af13c9e7b5d20864fa31c97e"), None),
     ]
-    pieces = corpus_pipeline.run(spark, write_tables(tmp_path, clean + planted + ODD_ROWS)).collect()
+    folder = write_tables(tmp_path, clean + planted + ODD_ROWS)
+    pieces = corpus_pipeline.run(spark, folder).collect()
 
     firsts = [row for row in pieces if row.piece == 0]
     survivors = [*range(40), 102, 905, 906, 907, 908, 909, None, -(2**63)]

@@ -6,7 +6,6 @@ import re
 import string
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.llm import secret_scan
 from starmart.llm.secret_formats import starter_findings
@@ -68,11 +67,10 @@ def test_redaction_changes_nothing_but_secrets(spark, forest):
 
 def test_held_out_findings(spark, forest):
     findings = starter_findings(spark, per_kind=560).exceptAll(starter_findings(spark))
-    texts = findings.select(
-        F.col("is_secret").alias("doc_id"), F.concat("before", "value", "after").alias("text"), "path"
-    )
+    texts = findings.selectExpr("is_secret AS doc_id", "before || value || after AS text", "path")
     found = secret_scan.scan(texts, forest, "path").collect()
-    assert len(found) > 400 and sum(row.doc_id == row.is_secret for row in found) > 0.95 * len(found)
+    assert len(found) > 400
+    assert sum(row.doc_id == row.is_secret for row in found) > 0.95 * len(found)
 
 
 def test_the_plan_has_only_built_in_functions(spark, small_data, forest):

@@ -41,9 +41,9 @@ def test_a_shared_prefix_is_one_node():
 def test_counts_equal_those_of_a_unigram_tokenizer(seed, monkeypatch):
     monkeypatch.setattr(token_counts, "_TEXT_BYTES_PER_TRIE", 500)
     rng = random.Random(seed)
-    pieces = {*"abc", SPACE} | {
-        rng.choice(["", SPACE]) + "".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(40)
-    }
+    pieces = {*"abc", SPACE}
+    for _ in range(40):
+        pieces.add(rng.choice(["", SPACE]) + "".join(rng.choices("abc", k=rng.randint(1, 4))))
     scores = {piece: -rng.uniform(1, 12) for piece in sorted(pieces)}
     model = Unigram([("<unk>", 0.0), *scores.items()], 0, False)
     texts = ["".join(rng.choices("aabbc ", k=rng.randrange(40))) for _ in range(300)]

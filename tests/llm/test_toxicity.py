@@ -36,7 +36,8 @@ def test_the_gradient_follows_the_non_negative_risk(weights, is_corrected):
     unlabelled = Sample(np.arange(5), np.array([0, 1, 1, 1, 1]), np.ones(5), 5)
 
     def objective(w):
-        on_positive, on_all = (np.mean(1 / (1 + np.exp(-x.margins(w)))) for x in (positive, unlabelled))
+        margins = positive.margins(w), unlabelled.margins(w)
+        on_positive, on_all = (np.mean(1 / (1 + np.exp(-x))) for x in margins)
         clean_risk = on_all - 0.5 * on_positive
         assert (clean_risk < 0) == is_corrected
         return -clean_risk if is_corrected else 0.5 * (1 - on_positive) + clean_risk
