@@ -14,10 +14,11 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tasks import flattened, map_rows, map_text, readable
+from starmart.llm.tasks import arrow_schema, map_text, readable, record_batch
 from starmart.llm.training_data import document_frequencies, draw
 
 UNDETERMINED = "und"
@@ -30,6 +31,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Whole texts are told apart by a few n-grams. Excerpts of these many words teach the rest.
 _EXCERPT_WORDS = (1, 2, 3, 6, 15)
 _CALIBRATE_ON_ONE_IN = 5
+_FITTED_COLUMNS = "temperature double, places binary, weights binary"
 
 
 class Example(NamedTuple):
@@ -111,11 +113,22 @@ def train(labelled: DataFrame, max_texts: int = 3_000, optimiser: Ftrl = Ftrl())
 
     frequencies = document_frequencies(usable, lambda text: ngram_counts(text)[0], _DIMENSION)
     idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32)
-    fitting, calibrating = _examples(usable, sizes, max_texts, idf)
-    weights = optimiser.fit(fitting, _DIMENSION, len(sizes))
-    logits = np.array([example.values @ weights[example.features] for example in calibrating])
-    temperature = fit_temperature(logits, np.array([example.label for example in calibrating]))
-    return LanguageModel(tuple(sizes), idf, weights, temperature)
+    languages, schema = tuple(sizes), arrow_schema(_FITTED_COLUMNS)
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitting, calibrating = _examples(batches, languages, idf)
+        weights = optimiser.fit(fitting, _DIMENSION, len(languages))
+        logits = np.array([example.values @ weights[example.features] for example in calibrating])
+        temperature = fit_temperature(logits, np.array([example.label for example in calibrating]))
+        places = np.flatnonzero(weights)
+        sparse = places.astype("<i4").tobytes(), weights.flat[places].astype("<f4").tobytes()
+        yield record_batch([(temperature, *sparse)], schema)
+
+    # The bounded sample meets in one task, from which only the non-zero weights come back.
+    (fitted,) = _sample(usable, sizes, max_texts).mapInArrow(fit_sample, _FITTED_COLUMNS).collect()
+    weights = np.zeros((_DIMENSION, len(languages)), np.float32)
+    weights.flat[np.frombuffer(fitted.places, "<i4")] = np.frombuffer(fitted.weights, "<f4")
+    return LanguageModel(languages, idf, weights, fitted.temperature)
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -184,46 +197,34 @@ def _tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return values / np.sqrt(values @ values)
 
 
-def _whole_and_excerpts(chance: float, lang: str, text: str) -> Iterator[tuple]:
+def _sample(usable: DataFrame, sizes: dict[str, int], max_texts: int) -> DataFrame:
+    quota = max_texts / len(sizes)
+    shares = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, quota / size)))
+    chance = (draw("language") / shares[F.col("lang")]).alias("chance")
+    drawn = usable.select(chance, "lang", "text").where("chance < 1")
+    return drawn.orderBy(drawn.columns).limit(max_texts).coalesce(1)
+
+
+def _with_excerpts(text: str) -> Iterator[str]:
+    yield text
     words = text.split()
     places = np.random.default_rng(zlib.crc32(text.encode()))
-    parts = [text]
     for length in _EXCERPT_WORDS:
         start = places.integers(max(len(words) - length, 0) + 1)
-        parts.append(" ".join(words[start : start + length]))
-    for number, part in enumerate(parts):
-        features, counts = ngram_counts(part)
-        yield chance, lang, number, features.astype(np.int32), counts.astype(np.int32)
+        yield " ".join(words[start : start + length])
 
 
 def _examples(
-    usable: DataFrame, sizes: dict[str, int], max_texts: int, idf: np.ndarray
+    sample: Iterator[pa.RecordBatch], languages: tuple[str, ...], idf: np.ndarray
 ) -> tuple[list[Example], list[Example]]:
     """Examples for fitting and for calibrating. A text and its excerpts stay together."""
-    quota = max_texts / len(sizes)
-    shares = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, quota / size)))
-    chance = (draw("language") / shares[F.col("lang")]).alias("chance")
-    sampled = usable.select(chance, "lang", "text").where("chance < 1")
-    columns = "chance double, lang string, part int, features array<int>, counts array<int>"
-    table = (
-        map_rows(sampled, _whole_and_excerpts, columns)
-        .orderBy("chance", "lang", "part")
-        .limit(max_texts * (1 + len(_EXCERPT_WORDS)))
-        .toArrow()
-    )
-    features, lengths = flattened(table["features"])
-    counts, _ = flattened(table["counts"])
-    cuts = np.cumsum(lengths)[:-1]
-    labels = {lang: label for label, lang in enumerate(sizes)}
-    texts_seen = dict.fromkeys(sizes, 0)
+    texts_seen = [0] * len(languages)
     fitting, calibrating = [], []
-    for lang, part, own_features, own_counts in zip(
-        table["lang"].to_pylist(),
-        table["part"].to_pylist(),
-        np.split(features, cuts),
-        np.split(counts, cuts),
-    ):
-        texts_seen[lang] += part == 0
-        side = fitting if texts_seen[lang] % _CALIBRATE_ON_ONE_IN else calibrating
-        side.append(Example(own_features, _tf_idf(own_counts, idf[own_features]), labels[lang]))
+    for batch in sample:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            label = languages.index(lang)
+            texts_seen[label] += 1
+            side = fitting if texts_seen[label] % _CALIBRATE_ON_ONE_IN else calibrating
+            for features, counts in map(ngram_counts, _with_excerpts(text.as_py())):
+                side.append(Example(features, _tf_idf(counts, idf[features]), label))
     return fitting, calibrating
