@@ -31,6 +31,7 @@ _STEM_SHIFTS = np.array([[64 - 8 * length] for length in _STEM_BYTES], np.uint64
 _MIN_EVIDENCE = 3.0
 # A feature has its full value if it occurs once in so many words.
 _FULL_AT_ONE_IN = 1000
+_USUAL_DISTINCT_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -170,7 +171,7 @@ def _inputs(words: Counter[bytes], features: np.ndarray) -> tuple[np.ndarray, np
     counts = np.bincount(np.searchsorted(features, forms[is_input]), times)
     held = np.flatnonzero(counts)
     strengths = np.minimum(counts[held] * _FULL_AT_ONE_IN / max(words.total(), 1), 1)
-    length = np.log1p(min(words.total(), _FULL_AT_ONE_IN) / 200)
+    length = np.log1p(min(len(words), _FULL_AT_ONE_IN) / _USUAL_DISTINCT_WORDS)
     return np.append(held, [len(features), len(features) + 1]), np.append(strengths, [length, 1])
 
 
