@@ -88,13 +88,13 @@ def correct(warehouse: Warehouse, changed: Sequence[int], removed: DataFrame) ->
     """
     included, parts = _last_included_batch(warehouse), warehouse.batch_ids(SILVER)
     is_whole = not any(map(warehouse.has_unfinished_batch, (SILVER, FACT)))
-    if included is None or not is_whole or not parts or not parts[0] <= min(changed) <= included:
+    if included is None or not is_whole or min(changed) < min([*parts, included + 1]):
         catch_up(warehouse, full=True)
         return
 
     # A part beyond the noted progress was left by an interrupted run, and takes all that is new.
     batch_ids = warehouse.batch_ids(BRONZE)
-    last = included if parts[-1] <= included else batch_ids[-1]
+    last = batch_ids[-1] if parts and parts[-1] > included else included
     for first, end in pairwise([*parts, last + 1]):
         covered = [batch_id for batch_id in batch_ids if first <= batch_id < end]
         if first > included or set(covered) & set(changed):

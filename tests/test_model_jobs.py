@@ -108,11 +108,11 @@ def test_a_run_whose_metrics_are_not_written_never_goes_live(trained, warehouse)
 
 
 def test_forward_scores_have_their_own_table(trained):
-    files = set(Path(trained.path(tables.SCORES)).iterdir())
+    files = trained.files.glob(trained.path(tables.SCORES, "*"))
     forward = ModelRegistry(trained, FORWARD_MODEL)
     forward.register(ModelRegistry(trained).load().model, "gbt")
     assert scoring.score(trained, forward.load()).columns == list(tables.FORWARD_SCORES.columns)
-    assert set(Path(trained.path(tables.SCORES)).iterdir()) == files
+    assert trained.files.glob(trained.path(tables.SCORES, "*")) == files
 
 
 def test_stored_versions_score_exactly_as_fitted(spark, odd_data):

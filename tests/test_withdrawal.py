@@ -12,7 +12,7 @@ from starmart.plans import features, reports
 from starmart.plans.silver import to_silver
 from starmart.plans.star import sale_lines
 from starmart.sources.warehouse import TableNotReady
-from starmart.streaming.ingest import import_history
+from starmart.streaming.ingest import import_history, ingest
 from starmart.streaming.totals import maintain_daily_revenue
 from tests.compare import assert_same, assert_star_matches
 from tests.failures import stopped_at
@@ -77,3 +77,16 @@ def test_a_file_inside_the_first_build_and_a_streamed_total(warehouse, landing):
     assert_all_follow_bronze(warehouse)
     maintain_daily_revenue(warehouse, warehouse.stream(tables.BRONZE))
     assert warehouse.read(tables.DAILY_REVENUE).select("line_count").collect() == [(1,)]
+
+
+def test_a_file_that_the_star_has_not_had_yet_never_reaches_it(warehouse, landing):
+    drop_export(landing, "first.csv", [record()])
+    refresh.run(warehouse, str(landing))
+    drop_export(landing, "right.csv", [record(cliente="Costa, Rui")])
+    drop_export(landing, "wrong.csv", [ONLY_IN_WRONG_FILE])
+    ingest(warehouse, str(landing))
+
+    withdraw(warehouse, wrong_file(warehouse))
+    refresh.run(warehouse, str(landing))
+    assert warehouse.read(tables.FACT).count() == 2
+    assert_star_matches(warehouse, warehouse.read(tables.BRONZE))
