@@ -11,7 +11,7 @@ Vectors are compared by a hash summed over the pages, so a host of any size is n
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +32,8 @@ _ARTICLE_FACTOR, _RECORD_FACTOR, _FURNITURE_FACTOR = 100.0, 0.1, 1e-6
 # Text that shares its role with other text needs so many times the evidence to be the template's.
 _SHARED_ROLE_EVIDENCE = 3
 _MENU_LINK_SHARE = 0.7
+# A box beside the body continues the story if it has this share of the body's weight.
+_FURTHER_PART_SHARE = 0.3
 
 
 class TemplateToken(NamedTuple):
@@ -204,19 +206,51 @@ class _Layout:
         if any(element.furniture for element in path) and not (is_marked or has_story):
             return []
 
-        # The headline and the lead often stand beside the body, in an enclosing article.
-        top = next((element for element in path if element.tag == "article"), body)
-        inside, asides = {top}, self._unnamed_furniture(body)
+        # The headline, the lead and further parts often stand beside the body.
+        headline = self._headline()
+        top = self._enclosing(path, headline)
+        asides = self._unnamed_furniture(body)
+        if top.tag != "article":
+            asides |= self._beside_the_story(path, headline)
+        inside = {top}
         for element in self._elements:
             is_title = element.has_headline and top.parent is not None
             is_content = is_title or not (element.furniture or element in asides)
             if element.parent in inside and (is_content or element in path):
                 inside.add(element)
-        if not top.has_headline and top.parent and top.parent.parent:
-            siblings = (element for element in self._elements if element.parent is top.parent)
-            inside.update(x for x in siblings if x.tag == "h1" and not x.furniture)
+        if not top.has_headline:
+            inside.add(headline)
         return [block for block in self._slots if block.element in inside]
 
+    def _headline(self) -> Element | None:
+        """The first top-level heading that is neither the template's own nor in furniture."""
+        headings = (block.element for block in self._slots if block.element.tag == "h1")
+        return next((x for x in headings if not any(y.furniture for y in _ancestors(x))), None)
+
+    def _enclosing(self, path: list[Element], headline: Element | None) -> Element:
+        """The article around the body: marked as such, or the box that also holds the headline."""
+        with_headline = set(_ancestors(headline)) - {path[-1]}
+        choices = chain(
+            (element for element in path if element.tag == "article"),
+            (element for element in path if element.tag == "main"),
+            (element for element in path if element in with_headline and element.tag != "section"),
+        )
+        return next(choices, path[0])
+
+    def _beside_the_story(self, path: list[Element], headline: Element | None) -> set[Element]:
+        """The lesser boxes that stand before the headline or after the body."""
+        body, order = path[0], self._elements.index
+        span = range(order(headline or body), order(body))
+        return {
+            element
+            for place, element in enumerate(self._elements)
+            if element.parent in path[1:]
+            and element.tag != "section"
+            and self._regions[element] is element
+            and place not in span
+            and self._weights[element] < _FURTHER_PART_SHARE * self._weights[body]
+        }
+
     def _weigh_regions(self) -> Counter[Element]:
         """Each region's fresh text across the host, or on this page if the template is silent."""
         own_chars: Counter[int] = Counter()

@@ -36,11 +36,15 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or ARIA role that name the furniture around an article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner
-    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright dialog disqus foot footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot adv alert alertdialog complementary contentinfo copyright
+    dialog disclaimer disqus foot gdpr header legal masthead modal navigation pager pagination
+    paywall popular popup recommended related replies reply respond share sharing side signup social
+    subscribe toolbar topbar trending widget""".split()
+)
+# These do so also inside a longer word, such as "mainmenu".
+_FURNITURE_STEM = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|menu|nav(?:bar|$)|newsletter"
+    "|notice|promo|sidebar|sponsor"
 )
 # A class such as "has-sidebar" describes its element's surroundings.
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -138,7 +142,7 @@ class _Reader:
             if marked and not attributes.endswith("/"):
                 self._skipped_tag, self._skipped = tag, 1
             elif tag == "a":
-                self._in_link = True
+                self._in_link = "href" in attributes.lower()
 
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -189,12 +193,17 @@ def _describe(attributes: str) -> tuple[str, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, identifier = values.get("class", "").split(), values.get("id", "")
     labels = (*classes, identifier, values.get("role", ""))
-    worded = ([word.lower() for word in _NAME_WORD.findall(label)] for label in labels)
     furniture = (
-        any(_FURNITURE_WORDS.intersection(x) and _QUALIFIERS.isdisjoint(x) for x in worded)
+        any(map(_names_furniture, labels))
         or "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
     name = f".{classes[0]}" if classes else ""
     return (f"{name}#{_DIGITS.sub('', identifier)}" if identifier else name), furniture
+
+
+def _names_furniture(label: str) -> bool:
+    words = [word.lower() for word in _NAME_WORD.findall(label)]
+    is_named = any(word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word) for word in words)
+    return is_named and _QUALIFIERS.isdisjoint(words)

@@ -94,8 +94,16 @@ def test_an_empty_table_gives_no_rows(spark):
         ("</div><P>a</P><STYLE>p {}</STYLE><script>never closed <p>no", "a"),
         ("<p>a</p><div class='cut", "a"),
         ("plain text", "plain text"),
+        ("<main><section id=x><h1>a</h1><p>long text</section><section id=y><p>b", "a long text b"),
+        ("<h1>a</h1><div class=x><p>the story</div><div class=mainmenu>b c d e f g", "a the story"),
+        (
+            "<div><div id=p>up</div><h1>a</h1><div id=q>b</div><div id=r><p>the first part</div>"
+            "<div id=s><p>the rest</div><div id=t><p>no</div></div>",
+            "a b the first part the rest",
+        ),
+        ("<table><tr><td><a href=x>Front page</a><td><h1>a</h1>b<br>c</table>", "a b c"),
         ("<div class=x>menu</div><div class=y>one line<br>and more</div>", "one line and more"),
-        ("<article><p>a <a>b</a></p><div><a>Next story</a> <a>Share</a></div></article>", "a b"),
+        ("<article><p>a <a href=b>b</a><div><a href=c>Next story</a> <a href=d>Share</a>", "a b"),
         ("<article><p>the story<div class=x>" + "<div class=y><p>hi</div>" * 2, "the story"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
