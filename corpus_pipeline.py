@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of input tables, and works on
 all that the stage before it kept. All but the last return the columns of `documents`.
+
+Texts are read whole, however long. Null and empty ones go in the first stage, and any later stage
+that meets one keeps it. A null in another column drops nothing, repeated rows become one in the
+second stage, extra columns of any name pass through, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -86,7 +86,7 @@ def find_contamination(
     as `similarity`, and its place among the document's words, `word_start` up to `word_end`. Of
     equal alignments the first counts. Null texts, and texts or items shorter than a seed, match
     nothing; neither does a document without an id. Repeated rows are reported once, other columns
-    are ignored, and an empty table on either side gives no rows.
+    are ignored, and an empty table on either side gives no rows. Long texts are searched whole.
     """
     texts = ids_and_texts(documents)
     # Items are known by their content, so that equal ones are aligned once.
@@ -125,7 +125,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, of the documents in which `find_contamination` finds nothing."""
     found = store(find_contamination(documents, benchmark, sensitivity).select("doc_id"))
-    return without_keys(documents, found).select(documents.columns)
+    return without_keys(documents, found).to(documents.schema)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> Alignment:

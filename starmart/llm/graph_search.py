@@ -2,7 +2,8 @@
 
 All queries walk together. A hop joins the best unexpanded nodes of every beam to their links,
 scores those in the blocks that hold their vectors, and keeps each query's best. A node that left a
-beam can never return, as the beam only improves, so no list of visited nodes is needed.
+beam can never return, as the beam only improves, so no list of visited nodes is needed. A block
+that very many queries visit is copied into lanes, among which they are dealt.
 """
 
 from collections.abc import Iterator
@@ -20,11 +21,12 @@ from starmart.llm.neighbour_graph import (
     usable_vectors,
 )
 from starmart.llm.tasks import flattened, map_rows
-from starmart.operators.narrowing import with_keys
+from starmart.operators.narrowing import broadcast_if_few, with_keys
 from starmart.operators.ranking import top_per_group
 from starmart.sources.scratch import store
 
 _ENTRY_POINTS = 256
+_VISITORS_PER_LANE = 50_000
 
 
 def search(
@@ -115,10 +117,10 @@ def _advance(
             found += _scored(visitors, block.sort_by("node"), width, is_start)
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "node", "score"])
 
-    visitors = visits.join(asked.select("query_id", "unit"), "query_id").groupBy("block")
-    blocks = graph.nodes.select("block", "node", "unit").groupBy("block")
+    visitors, blocks = _in_lanes(graph, store(visits))
+    visitors = visitors.join(asked.select("query_id", "unit"), "query_id").groupBy("block", "lane")
     columns = "query_id long, node long, score float"
-    seen = visitors.cogroup(blocks).applyInArrow(score_visits, columns)
+    seen = visitors.cogroup(blocks.groupBy("block", "lane")).applyInArrow(score_visits, columns)
     seen = seen.withColumn("open", F.lit(True))
     if not is_start:
         seen = (
@@ -135,6 +137,18 @@ def _advance(
     )
 
 
+def _in_lanes(graph: NeighbourGraph, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visits with their `lane`, and the nodes of each visited block once for every lane."""
+    needed = F.ceil(F.count("*") / _VISITORS_PER_LANE).alias("lanes")
+    lanes = broadcast_if_few(visits.groupBy("block").agg(needed))
+    lane = F.pmod(F.xxhash64("query_id"), "lanes").alias("lane")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    return (
+        visits.join(lanes, "block").select(*visits.columns, lane),
+        graph.nodes.join(lanes, "block").select("block", "node", "unit", every_lane),
+    )
+
+
 def _scored(visitors: pa.Table, block: pa.Table, width: int, is_start: bool) -> Iterator[tuple]:
     """For each visitor of a block sorted by node, those of its nodes that can enter its beam."""
     ids, vectors = block["node"].to_numpy(), unit_matrix(block["unit"])

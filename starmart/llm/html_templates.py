@@ -109,8 +109,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     Templates are deduced from these pages unless given. Character references are decoded, white
     space becomes one space, and blocks are joined by one space. A null or empty page has an empty
     text. A page whose URL is null or has no host, or whose host has too few different pages, is
-    judged by its own markup. Each repeated row is answered, other columns are ignored, and an
-    empty table gives no rows.
+    judged by its own markup. Long pages are read whole, and of equally rich regions the first wins.
+    Each repeated row is answered, other columns are ignored, and an empty table gives no rows.
     """
     templates = deduce_templates(pages) if templates is None else templates
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", _host())

@@ -73,7 +73,7 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
     A null text or one without words has no shingles and is linked with nothing. So is a row without
     an id, which is kept. Rows that share an id are one document, with the links of all their texts.
-    Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are compared whole. Other columns are ignored; an empty table gives no rows.
     """
     texts = ids_and_texts(documents)
     columns = "doc_id long, size long, content binary, bands array<long>"
@@ -106,7 +106,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     if repeated.count():
         once = with_keys(kept, repeated).dropDuplicates(["doc_id"])
         kept = without_keys(kept, repeated).unionByName(once)
-    return kept.select(documents.columns)
+    return kept.to(documents.schema)
 
 
 class _Groups:

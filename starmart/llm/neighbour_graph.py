@@ -22,6 +22,8 @@ from starmart.operators.ranking import top_per_group
 from starmart.sources.scratch import store
 
 _BLOCK_NODES, _FEWEST_BLOCK_NODES, _FEWEST_BLOCKS = 8192, 256, 8
+# Longer vectors than this make blocks smaller in proportion.
+_BLOCK_DIMENSION = 64
 _RANDOM_CIRCLES = 3
 # A node is in about 2 * degree circles, so the best few of each are plenty to choose from.
 _OFFERS_PER_CIRCLE = 2
@@ -87,7 +89,7 @@ def build_graph(
     dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     rows = rows.where(F.size("embedding") == dimension)
     fewest = min(total // _FEWEST_BLOCK_NODES, _FEWEST_BLOCKS)
-    blocks = max(math.ceil(total / _BLOCK_NODES), fewest, 1)
+    blocks = max(math.ceil(total * max(dimension / _BLOCK_DIMENSION, 1) / _BLOCK_NODES), fewest, 1)
 
     distinct = rows.groupBy("digest").agg(F.min("vec_id"), F.first("embedding"))
     nodes = store(map_rows(distinct, _as_node, _NODE_COLUMNS))

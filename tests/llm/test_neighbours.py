@@ -26,7 +26,8 @@ def neighbour_lists(found):
     return lists
 
 
-def test_recall_among_random_vectors_copies_and_a_tight_cluster(spark):
+def test_recall_among_random_vectors_copies_and_a_tight_cluster(spark, monkeypatch):
+    monkeypatch.setattr("starmart.llm.graph_search._VISITORS_PER_LANE", 50)
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(3000, 24)).astype(np.float32)
     vectors[1000:1500] = vectors[7]
