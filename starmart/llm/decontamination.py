@@ -3,7 +3,7 @@
 1. Documents are scanned for the word n-grams of the items, behind a bit filter of bounded size.
 2. Each n-gram's documents are counted over the whole corpus, and the rare ones become seeds.
 3. Seeds join documents to items, and mark out the passage in which the item may lie.
-4. Smith-Waterman alignment of the passage's words with the item's gives the verdict.
+4. Smith-Waterman alignment of the passage's words with the item's decides.
 
 Words are compared without case, punctuation or spacing.
 """

@@ -118,7 +118,7 @@ def train(
     """Fit the forest on at most `max_findings` reviewed findings.
 
     They have `value`, the text `before` and `after` it, `path` and the boolean `is_secret`. Those
-    without a value or a verdict are left out, and without any others every candidate is a secret.
+    without a value or a label are left out, and without any others every candidate is a secret.
     """
     labelled = findings.dropna(subset=["value", "is_secret"])
     inputs = _feature_array(F.col("value"), F.col("before"), F.col("after"), F.col("path"))
