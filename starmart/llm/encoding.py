@@ -33,9 +33,9 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = _splits_at_spaces(json.loads(self._definition))
-        largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+        definition = json.loads(self._definition)
+        self._by_word = _splits_at_spaces(definition)
+        self.dtype = np.dtype("<u2" if max(end_id, _largest_id(definition)) < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         self._words: dict[str, bytes] = {}
         self._bytes = 0
@@ -85,6 +85,12 @@ class Encoder:
         return packed[: cuts[0]]
 
 
+def _largest_id(definition: dict) -> int:
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max([*ids, *(token["id"] for token in definition.get("added_tokens", []))])
+
+
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether no token, and no choice of tokens, reaches across the start of a word."""
     splitter = definition.get("pre_tokenizer") or {}
