@@ -32,6 +32,7 @@ _MIN_EVIDENCE = 3.0
 # A feature has its full value if it occurs once in so many words.
 _FULL_AT_ONE_IN = 1000
 _USUAL_DISTINCT_WORDS = 200
+_LOGISTIC_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -51,18 +52,30 @@ class Sample:
         return np.bincount(self.columns, slopes[self.rows] * self.values, inputs) / self.size
 
 
+def loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each margin costs if its text is clean, and the slope there.
+
+    The sigmoid loss is near the error rate and shrugs off wrongly confirmed cases, but alone it can
+    give up on a whole kind of toxic text. Some logistic loss keeps a slope on every missed case.
+    """
+    chances = _sigmoid(margins)
+    costs = chances + _LOGISTIC_SHARE * np.logaddexp(0, margins)
+    return costs, chances * (1 - chances + _LOGISTIC_SHARE)
+
+
 @dataclass(frozen=True)
 class NonNegativePu:
-    """Minimises the non-negative positive-unlabelled risk under the sigmoid loss, with Adam."""
+    """Minimises the non-negative risk with Adam. The penalty falls with the root of the cases."""
 
-    steps: int = 300
+    steps: int = 400
     learning_rate: float = 0.1
-    l2: float = 2e-5
+    l2: float = 1e-3
 
     def fit(self, positive: Sample, unlabelled: Sample, prior: float, inputs: int) -> np.ndarray:
         weights, mean, variance = np.zeros((3, inputs))
+        penalty = self.l2 / np.sqrt(positive.size)
         for step in range(1, self.steps + 1):
-            gradient = risk_gradient(weights, positive, unlabelled, prior) + self.l2 * weights
+            gradient = risk_gradient(weights, positive, unlabelled, prior) + penalty * weights
             mean += 0.1 * (gradient - mean)
             variance += 0.001 * (gradient**2 - variance)
             spread = np.sqrt(variance / (1 - 0.999**step)) + 1e-4
@@ -74,13 +87,13 @@ def risk_gradient(
     weights: np.ndarray, positive: Sample, unlabelled: Sample, prior: float
 ) -> np.ndarray:
     """The gradient of the prior-corrected risk, or the way back if its clean part is negative."""
-    on_positive = _sigmoid(positive.margins(weights))
-    on_unlabelled = _sigmoid(unlabelled.margins(weights))
-    toward_positive = prior * positive.mean_gradient(on_positive * (1 - on_positive), len(weights))
-    toward_all = unlabelled.mean_gradient(on_unlabelled * (1 - on_unlabelled), len(weights))
-    clean_risk = on_unlabelled.mean() - prior * on_positive.mean()
-    clean_gradient = toward_all - toward_positive
-    return clean_gradient - toward_positive if clean_risk >= 0 else -clean_gradient
+    margins, inputs = positive.margins(weights), len(weights)
+    (case_costs, case_slopes), (costs, slopes) = loss(margins), loss(unlabelled.margins(weights))
+    clean_gradient = unlabelled.mean_gradient(slopes, inputs)
+    clean_gradient -= prior * positive.mean_gradient(case_slopes, inputs)
+    if costs.sum() / unlabelled.size < prior * case_costs.sum() / positive.size:
+        return -clean_gradient
+    return clean_gradient - prior * positive.mean_gradient(loss(-margins)[1], inputs)
 
 
 @dataclass(frozen=True)
@@ -122,7 +135,8 @@ def train(
 
     observed = document_frequencies(confirmed, text_features, _DIMENSION)
     background = document_frequencies(unlabelled, text_features, _DIMENSION)
-    features = _telling_features(observed, cases * (background + 1) / (others + 1), max_features)
+    expected = cases * (background + 1) / (others + 1)
+    features = _telling_features(observed, expected, prior, max_features)
     positive = _sample(confirmed, cases, max_confirmed, features)
     mixture = _sample(unlabelled, others, max_unlabelled, features)
     return ToxicityModel(features, optimiser.fit(positive, mixture, prior, len(features) + 2))
@@ -154,9 +168,11 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _telling_features(observed: np.ndarray, expected: np.ndarray, limit: int) -> np.ndarray:
-    """The features that confirmed cases hold most surely more often than other texts."""
-    above = np.flatnonzero(observed > expected)
+def _telling_features(
+    observed: np.ndarray, expected: np.ndarray, prior: float, limit: int
+) -> np.ndarray:
+    """Of the features that at least double a text's odds of being toxic, the surest."""
+    above = np.flatnonzero(observed * (1 + prior) > 2 * expected)
     seen, usual = observed[above], expected[above]
     evidence = seen * np.log(seen / usual) - (seen - usual)
     strongest = np.argsort(-evidence, kind="stable")[:limit]

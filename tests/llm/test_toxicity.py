@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import toxicity
-from starmart.llm.toxicity import Sample, risk_gradient
+from starmart.llm.toxicity import Sample, loss, risk_gradient
 from tests.llm.corpus import ODD_ROWS, documents, words
 
 INSULTS = ["blarg", "fnord", "grumph", "snivvel", "zorp"]
@@ -37,14 +37,24 @@ def test_the_gradient_follows_the_non_negative_risk(weights, is_corrected):
 
     def objective(w):
         margins = positive.margins(w), unlabelled.margins(w)
-        on_positive, on_all = (np.mean(1 / (1 + np.exp(-x))) for x in margins)
+        on_positive, on_all = (loss(x)[0].mean() for x in margins)
         clean_risk = on_all - 0.5 * on_positive
         assert (clean_risk < 0) == is_corrected
-        return -clean_risk if is_corrected else 0.5 * (1 - on_positive) + clean_risk
+        return -clean_risk if is_corrected else 0.5 * loss(-margins[0])[0].mean() + clean_risk
 
     weights = np.array(weights)
     slopes = [(objective(weights + x) - objective(weights - x)) / 2e-6 for x in 1e-6 * np.eye(2)]
-    assert risk_gradient(weights, positive, unlabelled, 0.5) == pytest.approx(slopes, rel=1e-4)
+    gradient = risk_gradient(weights, positive, unlabelled, 0.5)
+    assert gradient == pytest.approx(slopes, rel=1e-4)
+
+
+def test_copies_of_one_case_do_not_hide_the_toxic_texts_of_another_language(spark):
+    copied = " ".join([*words("copied", 300, "south"), "zorp"])
+    texts = [(n, text(n)) for n in range(1000)] + [(n, copied) for n in range(1000, 1400)]
+    rows = documents(spark, texts)
+    model = toxicity.train(rows.where("doc_id % 5 = 0 OR doc_id >= 1000"), rows, prior=600 / 1400)
+    right = [(model.score(text(n)) >= 0.5) == (n % 5 == 0) for n in range(2000, 2500)]
+    assert np.mean(right) >= 0.98
 
 
 def test_odd_rows(spark, model):
