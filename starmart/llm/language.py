@@ -30,6 +30,7 @@ _LONGEST_NGRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Whole texts are told apart by a few n-grams. Excerpts of these many words teach the rest.
 _EXCERPT_WORDS = (1, 2, 3, 6, 15)
+_QUOTING_WORDS = 150
 _CALIBRATE_ON_ONE_IN = 5
 _FITTED_COLUMNS = "temperature double, places binary, weights binary"
 
@@ -205,26 +206,36 @@ def _sample(usable: DataFrame, sizes: dict[str, int], max_texts: int) -> DataFra
     return drawn.orderBy(drawn.columns).limit(max_texts).coalesce(1)
 
 
-def _with_excerpts(text: str) -> Iterator[str]:
+def _variants(text: str, foreign: str) -> Iterator[str]:
+    """A whole text, excerpts of it, and one that quotes a shorter passage in another language."""
+    rng = np.random.default_rng(zlib.crc32(text.encode()))
+
+    def excerpt(words: list[str], length: int) -> str:
+        start = rng.integers(max(len(words) - length, 0) + 1)
+        return " ".join(words[start : start + length])
+
+    own = text.split()
     yield text
-    words = text.split()
-    places = np.random.default_rng(zlib.crc32(text.encode()))
-    for length in _EXCERPT_WORDS:
-        start = places.integers(max(len(words) - length, 0) + 1)
-        yield " ".join(words[start : start + length])
+    yield from (excerpt(own, length) for length in _EXCERPT_WORDS)
+    length = min(len(own), _QUOTING_WORDS)
+    yield f"{excerpt(own, length)} {excerpt(foreign.split(), int(length * rng.uniform(0.3, 0.9)))}"
 
 
 def _examples(
     sample: Iterator[pa.RecordBatch], languages: tuple[str, ...], idf: np.ndarray
 ) -> tuple[list[Example], list[Example]]:
-    """Examples for fitting and for calibrating. A text and its excerpts stay together."""
+    """Examples for fitting and for calibrating. A text and its variants stay together."""
     texts_seen = [0] * len(languages)
+    latest: dict[str, str] = {}
     fitting, calibrating = [], []
     for batch in sample:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             label = languages.index(lang)
             texts_seen[label] += 1
             side = fitting if texts_seen[label] % _CALIBRATE_ON_ONE_IN else calibrating
-            for features, counts in map(ngram_counts, _with_excerpts(text.as_py())):
+            latest.pop(lang, None)
+            foreign = next(reversed(latest.values()), "")
+            latest[lang] = text
+            for features, counts in map(ngram_counts, _variants(text, foreign)):
                 side.append(Example(features, _tf_idf(counts, idf[features]), label))
     return fitting, calibrating
