@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starmart.llm.hashing import mix, plain_words, sorted_distinct, word_hashes
 from starmart.llm.tasks import flattened, ids_and_texts, map_rows, map_text
 from starmart.llm.training_data import document_frequencies, draw
+from starmart.operators.narrowing import with_keys, without_keys
 from starmart.sources.scratch import store
 
 _FEATURE_BITS = 20
@@ -117,14 +118,14 @@ def train(
     prior: float,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 50_000,
-    max_features: int = 2_000,
     optimiser: NonNegativePu = NonNegativePu(),
 ) -> ToxicityModel:
     """Learn from confirmed toxic rows and from rows of which a share `prior` is toxic.
 
-    Both have `doc_id`, used only for sampling, and `text`. Counts over all rows choose at most
-    `max_features` inputs; the weights are fitted on at most `max_confirmed` and `max_unlabelled`
-    rows. If either table is empty, or nothing tells them apart, the model scores everything 0.
+    Both have `doc_id`, used only for sampling, and `text`. Every feature that tells them apart is
+    an input, by counts over all texts in which exact copies count once. The weights are fitted on
+    at most `max_confirmed` and `max_unlabelled` rows, copies included, as they are in `prior`. If
+    either table is empty, or nothing tells them apart, the model scores everything 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior must be a share from 0 to 1")
@@ -133,10 +134,10 @@ def train(
     if not cases or not others:
         return ToxicityModel(np.empty(0, np.int64), np.zeros(2))
 
-    observed = document_frequencies(confirmed, text_features, _DIMENSION)
-    background = document_frequencies(unlabelled, text_features, _DIMENSION)
-    expected = cases * (background + 1) / (others + 1)
-    features = _telling_features(observed, expected, prior, max_features)
+    observed, distinct_cases = _counts_without_copies(confirmed, cases)
+    background, distinct_others = _counts_without_copies(unlabelled, others)
+    expected = distinct_cases * (background + 1) / (distinct_others + 1)
+    features = _telling_features(observed, expected, prior)
     positive = _sample(confirmed, cases, max_confirmed, features)
     mixture = _sample(unlabelled, others, max_unlabelled, features)
     return ToxicityModel(features, optimiser.fit(positive, mixture, prior, len(features) + 2))
@@ -168,15 +169,23 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def _telling_features(
-    observed: np.ndarray, expected: np.ndarray, prior: float, limit: int
-) -> np.ndarray:
-    """Of the features that at least double a text's odds of being toxic, the surest."""
+def _counts_without_copies(texts: DataFrame, total: int) -> tuple[np.ndarray, int]:
+    """In how many distinct texts of `total` rows each feature occurs, and how many there are."""
+    keyed = texts.select(F.xxhash64("text").alias("digest"), "text")
+    repeated = store(keyed.groupBy("digest").count().where("count > 1"))
+    surplus = repeated.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    # Only the texts that have copies are shuffled.
+    digests = repeated.select("digest")
+    distinct = without_keys(keyed, digests).union(with_keys(keyed, digests).distinct())
+    return document_frequencies(distinct, text_features, _DIMENSION), total - surplus
+
+
+def _telling_features(observed: np.ndarray, expected: np.ndarray, prior: float) -> np.ndarray:
+    """All features that, on enough evidence, at least double a text's odds of being toxic."""
     above = np.flatnonzero(observed * (1 + prior) > 2 * expected)
     seen, usual = observed[above], expected[above]
     evidence = seen * np.log(seen / usual) - (seen - usual)
-    strongest = np.argsort(-evidence, kind="stable")[:limit]
-    return np.sort(above[strongest[evidence[strongest] >= _MIN_EVIDENCE]])
+    return above[evidence >= _MIN_EVIDENCE]
 
 
 def _inputs(words: Counter[bytes], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -57,6 +57,23 @@ def test_copies_of_one_case_do_not_hide_the_toxic_texts_of_another_language(spar
     assert np.mean(right) >= 0.98
 
 
+@pytest.mark.parametrize("ending", ["", " reply {}"], ids=["exact", "near"])
+def test_copies_of_a_long_case_do_not_crowd_out_the_other_insults(spark, ending):
+    copied = " ".join([*words("copied", 3000, "south"), "zorp"]) + ending
+    texts = [(n, text(n) if n < 1000 else copied.format(n)) for n in range(1150)]
+    rows = documents(spark, texts)
+    model = toxicity.train(rows.where("doc_id % 5 = 0 OR doc_id >= 1000"), rows, prior=350 / 1150)
+    right = [(model.score(text(n)) >= 0.5) == (n % 5 == 0) for n in range(2000, 2500)]
+    assert np.mean(right) >= 0.98
+    assert np.isin(toxicity.text_features(" ".join(INSULTS)), model.features).all()
+
+
+def test_copies_count_once_as_evidence(spark, model):
+    rows = documents(spark, [(n, text(n if n < 1000 else 15)) for n in range(1300)])
+    again = toxicity.train(rows.where("doc_id % 15 = 0 OR doc_id >= 1000"), rows, prior=0.2)
+    assert again.features.tolist() == model.features.tolist()
+
+
 def test_odd_rows(spark, model):
     scored = toxicity.score(documents(spark, [*ODD_ROWS, (1, "You BLARG, zorp!")]), model).collect()
     assert len(scored) == len(ODD_ROWS) + 1
