@@ -4,8 +4,12 @@ All queries walk together. A hop joins the best unexpanded nodes of every beam t
 scores those in the blocks that hold their vectors, and keeps each query's best. A node that left a
 beam can never return, as the beam only improves, so no list of visited nodes is needed. A block
 that very many queries visit is copied into lanes, among which they are dealt.
+
+The beam that a table needs grows with its size. So some queries are also answered by brute force,
+and all beams are doubled and walk on until those queries find enough of their true nearest.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +31,7 @@ from starmart.sources.scratch import store
 
 _ENTRY_POINTS = 256
 _VISITORS_PER_LANE = 50_000
+_PROBES = 400
 
 
 def search(
@@ -35,12 +40,14 @@ def search(
     k: int = 5,
     beam_width: int = 192,
     exclude_own: bool = True,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """The `k` nearest rows found for each query (`vec_id`, `embedding`), by cosine.
 
     The columns are `query_id`, `rank` from 1, `vec_id` and `score`, the cosine of the original
-    vectors in double precision. Ties go to the lesser id. A wider beam finds more of the true
-    nearest. With `exclude_own`, a row with the query's id is no candidate.
+    vectors in double precision. Ties go to the lesser id. The beam starts at `beam_width` and
+    doubles until a share `min_recall` of the true nearest is found; once it would hold the whole
+    graph, every node is scored. With `exclude_own`, a row with the query's id is no candidate.
     Rows that `usable_vectors` refuses, or of another length than the graph's, take no part. An id
     that is repeated is listed once, other columns are ignored, and empty tables give no rows.
     """
@@ -52,13 +59,21 @@ def search(
             "query_id long, wanted array<double>, digest long, unit binary",
         )
     )
-    width = max(beam_width, 2 * (k + 1))
-    beams = store(_advance(graph, asked, _entries(graph, asked), None, width))
-    while beams.where("open").count():
-        beams = store(_advance(graph, asked, _frontier_links(graph, beams), beams, width))
-
     # Twice the nodes needed leaves room for what single precision ranked differently.
-    nodes = top_per_group(beams, ["query_id"], [F.desc("score"), "node"], 2 * (k + 1))
+    kept = 2 * (k + 1)
+    width = max(beam_width, kept)
+    truth = _probe_truth(graph, asked, k)
+    start = store(_advance(graph, asked, _entries(graph, asked), None, width))
+    beams = _walk(graph, asked, start, width)
+    while _assured_recall(beams, truth) < min_recall:
+        width *= 2
+        if width >= graph.nodes.count():
+            beams = _brute_force(graph, asked, kept)
+            break
+        reopened = beams.withColumns({"open": F.lit(True), "floor": F.lit(None).cast("float")})
+        beams = _walk(graph, asked, reopened, width)
+
+    nodes = top_per_group(beams, ["query_id"], [F.desc("score"), "node"], kept)
     reached = store(nodes.join(graph.nodes, "node").select("query_id", "digest"))
     copies = with_keys(graph.rows, reached.select("digest")).distinct()
     candidates = (
@@ -83,6 +98,72 @@ def _as_query(vec_id: int, embedding: list[float], digest: int) -> Iterator[tupl
     yield vec_id, embedding, digest, unit_vector(embedding)
 
 
+def _walk(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame, width: int) -> DataFrame:
+    """The beams once no node is left to expand."""
+    while beams.where("open").count():
+        beams = store(_advance(graph, asked, _frontier_links(graph, beams), beams, width))
+    return beams
+
+
+def _brute_force(graph: NeighbourGraph, asked: DataFrame, limit: int) -> DataFrame:
+    """Each query's `limit` nearest among all nodes, scored block by block."""
+
+    def score_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+        if visitors.num_rows and block.num_rows:
+            ids, vectors = block["node"].to_numpy(), unit_matrix(block["unit"])
+            query_ids, last = visitors["query_id"].to_pylist(), max(len(ids) - limit, 0)
+            for query_id, wanted in zip(query_ids, unit_matrix(visitors["unit"])):
+                # Rounded as in `_scored`, so that the scores can be compared with a beam's.
+                scores = (vectors * wanted).sum(axis=1)
+                best = np.flatnonzero(scores >= np.partition(scores, last)[last])
+                best = best[np.lexsort((ids[best], -scores[best]))[:limit]]
+                found.append((np.full(len(best), query_id), ids[best], scores[best]))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "node", "score"])
+
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(graph.blocks - 1).cast("long")))
+    visits = asked.select("query_id", "unit", every_block.alias("block"))
+    visitors, blocks = _in_lanes(graph, visits)
+    paired = visitors.groupBy("block", "lane").cogroup(blocks.groupBy("block", "lane"))
+    seen = paired.applyInArrow(score_block, "query_id long, node long, score float")
+    return top_per_group(seen, ["query_id"], [F.desc("score"), "node"], limit)
+
+
+def _probe_truth(graph: NeighbourGraph, asked: DataFrame, k: int) -> DataFrame:
+    """For some queries, how many nearest nodes are `due`, and the `least` score among them.
+
+    A query's `own` node is left out: the walk starts there, so finding it proves nothing.
+    """
+    probes = store(asked.orderBy(F.xxhash64("query_id", "digest"), "query_id").limit(_PROBES))
+    own = graph.nodes.join(F.broadcast(probes.select("query_id", "digest")), "digest")
+    others = (
+        _brute_force(graph, probes, k + 1)
+        .join(own.select("query_id", F.col("node").alias("own")), "query_id", "left")
+        .where("node IS DISTINCT FROM own")
+    )
+    return store(
+        top_per_group(others, ["query_id"], [F.desc("score"), "node"], k)
+        .groupBy("query_id", "own")
+        .agg(F.count("*").alias("due"), F.min("score").alias("least"))
+    )
+
+
+def _assured_recall(beams: DataFrame, truth: DataFrame) -> float:
+    """The probes' recall less two standard errors, since it has to hold for all queries."""
+    is_hit = (F.col("score") >= F.col("least")) & ~F.col("node").eqNullSafe(F.col("own"))
+    probes, mean, deviation = (
+        beams.join(F.broadcast(truth), "query_id")
+        .select("query_id", "due", is_hit.alias("hit"))
+        # A probe whose walk reached nothing counts too.
+        .union(truth.select("query_id", "due", F.lit(False)))
+        .groupBy("query_id", "due")
+        .agg(F.least(F.count_if("hit") / F.col("due"), F.lit(1.0)).alias("recall"))
+        .agg(F.count("*"), F.avg("recall"), F.stddev_pop("recall"))
+        .first()
+    )
+    return mean - 2 * deviation / math.sqrt(probes) if probes else 1.0
+
+
 def _entries(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
     """Where each walk starts: at a spread of one block's nodes, and its own node if it has one."""
     return asked.join(graph.nodes.select("digest", "node"), "digest", "left").select(

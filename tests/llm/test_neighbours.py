@@ -2,10 +2,12 @@
 
 import math
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm.graph_search import search
 from starmart.llm.neighbour_graph import build_graph
@@ -49,6 +51,33 @@ def test_recall_among_random_vectors_copies_and_a_tight_cluster(spark, monkeypat
     assert np.mean([nearest[node, 0] in others for node, others in links]) >= 0.9
 
 
+def recall(found, queries, vectors):
+    """Against brute force, for queries and vectors that are numbered from 0."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest, lists = np.argsort(-queries @ units.T, axis=1)[:, :5], neighbour_lists(found)
+    return np.mean([np.isin(ids, lists[query]).mean() for query, ids in enumerate(nearest)])
+
+
+def test_a_beam_too_narrow_for_the_table_is_widened(spark):
+    rng = np.random.default_rng(1)
+    vectors, queries = rng.normal(size=(4000, 64)), rng.normal(size=(600, 64))
+    graph = build_graph(embeddings(spark, list(enumerate(vectors.tolist()))), degree=12)
+    asked = embeddings(spark, list(enumerate(queries.tolist())))
+    found = search(graph, asked, beam_width=32, exclude_own=False).collect()
+    assert recall(found, queries, vectors) >= 0.9
+
+
+def test_neighbours_that_no_link_leads_to_are_found(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(200, 16))
+    vectors = np.repeat(centres, 5, axis=0) + 0.01 * rng.normal(size=(1000, 16))
+    graph = build_graph(embeddings(spark, list(enumerate(vectors.tolist()))), max_rounds=0)
+    within_cluster = F.expr("filter(links, x -> x div 5 = node div 5)")
+    islands = replace(graph, nodes=graph.nodes.withColumn("links", within_cluster))
+    asked = embeddings(spark, list(enumerate(centres.tolist())))
+    assert recall(search(islands, asked, exclude_own=False).collect(), centres, vectors) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lesser_id(spark):
     usable = [(1, [1, 0]), (4, [0, 1]), (3, [0, -2]), (3, [0, -2]), (2, [-1, 0])]
     odd = [None, [], [0, 0], [None, 1], [math.nan, 1], [math.inf, 1], [1, 0, 0]]
