@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, also after edits, by seed and extend.
 
 1. Documents are scanned for the word n-grams of the items, behind a bit filter of bounded size.
-2. Each n-gram's documents are counted over the whole corpus, and the rare ones become seeds.
+2. Each n-gram's documents are counted over the whole corpus, and the rare ones become seeds. So
+   does every longer run of an item's words, however many documents hold it.
 3. Seeds join documents to items, and mark out the passage in which the item may lie.
 4. Smith-Waterman alignment of the passage's words with the item's decides.
 
@@ -42,7 +43,8 @@ class Sensitivity:
 
     An n-gram of `seed_words` words is rare if at most `rare_share` of all documents hold it. The
     rarer `seed_quantile` of an item's n-grams always are, so a widely copied item is not missed. A
-    document needs `min_seeds` of an item's seeds, or all if there are fewer.
+    document needs `min_seeds` of an item's seeds, or all if there are fewer. A run of `min_words`
+    of its words is enough alone and need not be rare, so neither is a widely copied excerpt missed.
 
     A copy must score `min_similarity` of what the whole item would, or as much as `enough_words`
     words in a row; but never less than `min_words` in a row, or the whole of a shorter item.
@@ -60,9 +62,15 @@ class Sensitivity:
         words = min(self.min_similarity * item_words, self.enough_words)
         return MATCH * max(words, min(self.min_words, item_words))
 
+    def ngrams_and_runs(self, text: str) -> Iterator[tuple[bool, np.ndarray]]:
+        """A text's hashed n-grams in order, then its runs, each with whether they are runs."""
+        words = word_hashes(plain_words(text))
+        yield False, ngram_hashes(words, self.seed_words).view(np.int64)
+        yield True, ngram_hashes(words, max(self.min_words, self.seed_words)).view(np.int64)
+
     def list_ngrams(self, item: int, text: str) -> Iterator[tuple]:
-        ngrams = ngram_hashes(word_hashes(plain_words(text)), self.seed_words)
-        yield item, sorted_distinct(ngrams).view(np.int64)
+        for is_run, ngrams in self.ngrams_and_runs(text):
+            yield item, is_run, sorted_distinct(ngrams)
 
     def extend(
         self, doc_id: int, item: int, first: int, last: int, text: str, item_text: str
@@ -93,17 +101,19 @@ def find_contamination(
     listed = benchmark.select("item_id", readable("text").alias("item_text"))
     listed = store(listed.withColumn("item", F.xxhash64("item_text")).distinct())
     items = listed.select("item", "item_text").distinct()
-    item_ngrams = store(
-        map_rows(items, sensitivity.list_ngrams, "item long, ngrams array<long>").select(
-            "item", F.explode("ngrams").alias("ngram")
-        )
-    )
-    hits = _hits(texts, item_ngrams, sensitivity.seed_words)
+    lists = map_rows(items, sensitivity.list_ngrams, "item long, is_run boolean, list array<long>")
+    item_ngrams = store(lists.select("item", "is_run", F.explode("list").alias("ngram")))
+    hits = _hits(texts, item_ngrams, sensitivity)
     seeds = _seeds(item_ngrams, hits, texts.count(), sensitivity)
     passages = store(
         hits.join(broadcast_if_few(seeds), "ngram")
-        .groupBy("doc_id", "item", "needed")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("held"))
+        .groupBy("doc_id", "item")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.count("*").alias("held"),
+            F.min("needed").alias("needed"),
+        )
         .where("held >= needed")
     )
     pairs = (
@@ -151,15 +161,16 @@ def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _hits(texts: DataFrame, item_ngrams: DataFrame, seed_words: int) -> DataFrame:
+def _hits(texts: DataFrame, item_ngrams: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Each document's n-grams that may be an item's, with their `first` and `last` position."""
     bits = texts.sparkSession.sparkContext.broadcast(_bit_filter(item_ngrams))
 
     def find_ngrams(doc_id: int, text: str) -> Iterator[tuple]:
-        ngrams = ngram_hashes(word_hashes(plain_words(text)), seed_words).view(np.int64)
-        words = bits.value[(ngrams >> 6) & (len(bits.value) - 1)]
-        places = np.flatnonzero((words >> (ngrams & 63)) & 1)
-        found = list(zip(ngrams[places].tolist(), places.tolist()))
+        found = []
+        for _, ngrams in sensitivity.ngrams_and_runs(text):
+            words = bits.value[(ngrams >> 6) & (len(bits.value) - 1)]
+            places = np.flatnonzero((words >> (ngrams & 63)) & 1)
+            found += zip(ngrams[places].tolist(), places.tolist())
         firsts = dict(reversed(found))
         return ((doc_id, ngram, firsts[ngram], last) for ngram, last in dict(found).items())
 
@@ -182,16 +193,19 @@ def _bit_filter(item_ngrams: DataFrame) -> np.ndarray:
 def _seeds(
     item_ngrams: DataFrame, hits: DataFrame, documents: int, sensitivity: Sensitivity
 ) -> DataFrame:
-    """Each item's rare n-grams, and how many of them a document `needed`."""
+    """Each item's rare n-grams and all its runs, and how many of them a document `needed`."""
     item = Window.partitionBy("item")
     is_rare = (F.col("count") <= sensitivity.rare_share * documents) | (
         F.percent_rank().over(item.orderBy("count")) <= sensitivity.seed_quantile
     )
     needed = F.least(F.count("*").over(item), F.lit(sensitivity.min_seeds))
+    runs = item_ngrams.where("is_run").select("item", "ngram", F.lit(1).alias("needed"))
     return store(
-        item_ngrams.join(hits.groupBy("ngram").count(), "ngram", "left")
+        item_ngrams.where("NOT is_run")
+        .join(hits.groupBy("ngram").count(), "ngram", "left")
         .fillna(0, ["count"])
         .withColumn("rare", is_rare)
         .where("rare")
         .select("item", "ngram", needed.alias("needed"))
+        .union(runs)
     )

@@ -68,6 +68,23 @@ def test_planted_copies_are_found_and_nothing_else(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(clean + ODD_ROWS, key=str)
 
 
+def test_widely_copied_excerpts_of_long_items_are_found(spark):
+    items = [words(f"long item {n}", 300) for n in range(4)]
+    items[2][100:113] = ["again"] * 13
+    edited = [*items[3][50:58], "changed", *items[3][59:65]]
+    excerpts = [items[0][:13], items[1][-13:], items[2][100:113], edited, items[0][:12]]
+    texts = [(n, f"{prose(n, 20, 'south')} {' '.join(excerpts[n % 5])}") for n in range(250)]
+    # Rare seeds far from the excerpt must not draw the alignment away from it.
+    far_apart = [*items[0][200:204], *words("between", 2000, "south"), *excerpts[0]]
+    rows = documents(spark, [*texts, (250, " ".join(far_apart))])
+    listed = benchmark(spark, [(n, " ".join(item)) for n, item in enumerate(items)])
+
+    found = decontamination.find_contamination(rows, listed).collect()
+    wanted = [(n, n % 5, 20) for n in range(250) if n % 5 < 4] + [(250, 0, 2004)]
+    assert len(found) == len(wanted)
+    assert sorted((row.doc_id, row.item_id, row.word_start) for row in found) == wanted
+
+
 @pytest.mark.parametrize("empty", ["documents", "benchmark"])
 def test_an_empty_table_gives_no_rows(spark, empty):
     some = [(1, prose(1, 30))]
