@@ -6,6 +6,7 @@ document and the words beside it. It is fitted on labelled findings and then wri
 expression, so that scanning and redacting use only built-in functions and start no Python worker.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ _CANDIDATE_FORMS = (
     rf"(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++(?:={{1,2}}(?!\w))?",
 )
 CANDIDATE = f"(?<!{_TOKEN})(?:{'|'.join(_CANDIDATE_FORMS)})"
+# No candidate is shorter than four characters, so this many on either side fill the context.
+_CONTEXT_PARTS = math.ceil(CONTEXT_CHARACTERS / 4)
 
 # Words of which identifiers and placeholders are made.
 DICTIONARY = """
@@ -193,6 +196,24 @@ def _feature_array(value: Column, before: Column, after: Column, path: Column) -
     return F.array(*features.values())
 
 
+def _in_context(part: Column, place: Column) -> Column:
+    """One of `parts`, its text `before` and `after` reaching across the candidates beside it."""
+    reach, count = F.lit(CONTEXT_CHARACTERS), F.least(place, F.lit(_CONTEXT_PARTS))
+    earlier = F.transform(
+        F.slice("parts", place - count + 1, count),
+        lambda other: F.concat(other["before"], other["value"]),
+    )
+    later = F.transform(
+        F.slice("parts", place + 2, _CONTEXT_PARTS),
+        lambda other: F.concat(other["value"], other["after"]),
+    )
+    return F.struct(
+        F.right(F.concat_ws("", earlier, part["before"]), reach).alias("before"),
+        part["value"].alias("value"),
+        F.left(F.concat_ws("", part["after"], later), reach).alias("after"),
+    )
+
+
 def _judged(documents: DataFrame, forest: SecretForest, path: str | None) -> DataFrame:
     """Each `row` with its text as `parts` that end in a candidate, their `scores` and a `tail`."""
     text = F.col("row.text")
@@ -204,7 +225,8 @@ def _judged(documents: DataFrame, forest: SecretForest, path: str | None) -> Dat
         F.slice("gaps", 2, F.size("value")).alias("after"),
     )
     features = F.transform(
-        "parts", lambda part: _feature_array(part["value"], part["before"], part["after"], location)
+        F.transform("parts", _in_context),
+        lambda part: _feature_array(part["value"], part["before"], part["after"], location),
     )
     return (
         documents.select(F.struct("*").alias("row"))

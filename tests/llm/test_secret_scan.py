@@ -65,6 +65,21 @@ def test_redaction_changes_nothing_but_secrets(spark, forest):
     assert [row[:2] for row in redacted.collect()] == [*enumerate(masked), *ODD_ROWS]
 
 
+def test_a_name_that_is_itself_a_candidate_still_marks_its_value(spark, forest):
+    forms = ['awsSecretAccessKey = "{}"', "S3_SECRET_ACCESS_KEY={}", 'S3_SECRET_ACCESS_KEY="{}"']
+    rows = documents(spark, [(n, form.format(HEX), "notes") for n, form in enumerate(forms)], "at")
+    redacted = [row.text for row in secret_scan.redact(rows, forest, "at").collect()]
+    assert redacted == [form.format(secret_scan.MASK) for form in forms]
+
+
+def test_the_context_reaches_across_candidates_and_no_further(spark):
+    near_example = secret_scan.SecretForest("element_at(x, -1)")
+    tokens = " ".join([made_up(16)] * 30)
+    rows = documents(spark, [(1, f"\U0001f600 dummy {tokens} dummy")])
+    found = sorted(secret_scan.scan(rows, near_example).collect())
+    assert [row.score for row in found] == [1] * 3 + [0] * 24 + [1] * 3
+
+
 def test_held_out_findings(spark, forest):
     findings = starter_findings(spark, per_kind=560).exceptAll(starter_findings(spark))
     texts = findings.selectExpr("is_secret AS doc_id", "before || value || after AS text", "path")
