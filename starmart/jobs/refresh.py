@@ -13,7 +13,7 @@ from starmart.functions.csv_fields import CsvFormat
 from starmart.functions.money import total
 from starmart.operators.expectations import failure_report
 from starmart.operators.frames import union_all
-from starmart.operators.narrowing import broadcast_if_few, with_keys
+from starmart.operators.narrowing import broadcast_if_few, likely_with_keys, with_keys
 from starmart.plans import quality, silver
 from starmart.plans.star import DIMENSIONS, Dimension, Star, sale_lines, to_fact
 from starmart.sources.files import MAX_FILES_PER_BATCH
@@ -253,7 +253,7 @@ def _drop_unused(
 ) -> None:
     """Rebuild a dimension if a member on the lines that are `gone` is on none of those `left`."""
     doubtful = materialize(dimension.members(gone))
-    still_used = dimension.members(with_keys(left, doubtful.select(dimension.key)))
+    still_used = dimension.members(likely_with_keys(left, doubtful.select(dimension.key)))
     if not doubtful.join(still_used, doubtful.columns, "left_anti").isEmpty():
         warehouse.overwrite(dimension.table, dimension.members(left))
 

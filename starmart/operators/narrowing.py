@@ -1,10 +1,14 @@
-"""Choosing rows by a set of keys without shuffling the rows, while the keys are few enough."""
+"""Choosing rows by a set of keys without shuffling the rows that have none of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A key sets one bit in each 64-bit word of its block. This load lets 0.3% of other rows through.
+_WORDS_PER_BLOCK, _KEYS_PER_BLOCK = 4, 16
+_HASHED_TYPES = ("string", "binary", "int", "bigint", "date")
+
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark short, fixed-width rows for broadcast if a count shows at most `max_rows` of them."""
@@ -12,10 +16,41 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> Dat
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The rows that match a row of `keys` in all of its columns. `keys` is evaluated twice."""
-    return rows.join(broadcast_if_few(keys, max_rows), keys.columns, "left_semi")
+    """The rows that match a row of `keys` in all of its columns. `keys` is read repeatedly."""
+    count = keys.count()
+    likely = _narrowed(rows, keys, count, max_rows)
+    return likely if count <= max_rows else likely.join(keys, keys.columns, "left_semi")
+
+
+def likely_with_keys(
+    rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """All of `with_keys` and perhaps a few other rows. No row is shuffled, however many keys."""
+    return _narrowed(rows, keys, keys.count(), max_rows)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The rows that `with_keys` leaves out, among them those with a null key."""
     return rows.join(broadcast_if_few(keys, max_rows), keys.columns, "left_anti")
+
+
+def _narrowed(rows: DataFrame, keys: DataFrame, count: int, max_rows: int) -> DataFrame:
+    """Filter by the broadcast keys, or by a Bloom filter of them in at most `max_rows` blocks."""
+    if count <= max_rows:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    # Equal values have equal hashes only if their types are the same.
+    names = [x for x, kind in keys.dtypes if kind in _HASHED_TYPES and (x, kind) in rows.dtypes]
+    if not names:
+        return rows
+    digest = F.xxhash64(*names)
+    blocks = max(min(count // _KEYS_PER_BLOCK, max_rows), 1)
+    block = F.shiftrightunsigned(digest, 6 * _WORDS_PER_BLOCK) % blocks
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(_WORDS_PER_BLOCK))
+    bits = {
+        f"_word_{n}": F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+        for n, place in enumerate(places)
+    }
+    words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
+    bloom = keys.groupBy(block.alias("_block")).agg(*words)
+    are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+    return rows.join(F.broadcast(bloom), [block == F.col("_block"), *are_set], "left_semi")

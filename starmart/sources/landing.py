@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starmart.functions.csv_fields import CsvFormat
 from starmart.operators.lookup import lookup
+from starmart.operators.narrowing import with_keys
 from starmart.sources.files import file_stream
 from starmart.sources.scratch import materialize
 from starmart.tables import ERP_FILES
@@ -77,9 +78,8 @@ def lay_out_files(
         .fillna({"part": 0})
     )
     headers = parts.withColumnRenamed("header_text", "record_text")
-    lines = records.join(parts, ["file_id", "part"], "left_semi").unionByName(
-        headers, allowMissingColumns=True
-    )
+    listed = with_keys(records.where("part IS NOT NULL"), files.select("file_id"))
+    lines = listed.unionByName(headers, allowMissingColumns=True)
     # A fixed number, since Spark would give many small files to one task to create one by one.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.narrowing import with_keys
+from starmart.operators.narrowing import likely_with_keys, with_keys
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
 from starmart.tables import Table
@@ -16,7 +16,7 @@ from starmart.tables import Table
 
 def unseen(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """Those of some materialized, null-free rows that are not stored, by all their columns."""
-    return rows.join(with_keys(stored, rows.select(key)), rows.columns, "left_anti")
+    return rows.join(likely_with_keys(stored, rows.select(key)), rows.columns, "left_anti")
 
 
 def insert_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:

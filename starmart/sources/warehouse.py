@@ -165,6 +165,9 @@ class Warehouse:
         return (
             writer.format("parquet")
             .mode(mode)
+            # Snappy cannot shorten hexadecimal keys; Zstandard halves them at its fastest level.
+            .option("compression", "zstd")
+            .option("parquet.compression.codec.zstd.level", 1)
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         )

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tiny inputs never repay the optimizing compiler's work.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tests of cost read stage metrics, and a full store drops skipped stages at once.
+        "spark.ui.retainedStages": "100000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = get_session("starmart-tests", settings)

@@ -1,13 +1,16 @@
 """A small batch costs what the batch costs, however large the stored tables are."""
 
 from contextlib import contextmanager
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from starmart import tables
 from starmart.jobs import refresh, upserts
+from starmart.operators import narrowing
 from starmart.queries import model_quality
+from starmart.sources import merge
 from starmart.streaming.totals import maintain_customer_activity
 from tests.samples import frame, sale
 
@@ -75,3 +78,30 @@ def test_only_the_names_of_the_leaders_are_shuffled(spark, settings, medium_data
         with rows_moved(spark) as moved:
             leaders = named.collect()
     assert 0 < moved.shuffled <= 3 * len(leaders)
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_few_stored_rows(spark, settings, monkeypatch):
+    for name in ("with_keys", "likely_with_keys"):
+        monkeypatch.setattr(merge, name, partial(getattr(narrowing, name), max_rows=200))
+    stored = spark.range(STORED_CUSTOMERS).selectExpr("md5(string(id)) AS key")
+    batch = spark.range(-1000, 1000).selectExpr("md5(string(id)) AS key")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}), rows_moved(spark) as moved:
+        new = merge.unseen(batch, stored, ["key"]).collect()
+    assert sorted(new) == sorted(batch.subtract(stored).collect()) and len(new) == 1000
+    assert moved.shuffled < STORED_CUSTOMERS / 10
+
+
+def test_keys_too_many_to_broadcast_shuffle_few_other_rows(spark, settings):
+    rows, keys = spark.range(STORED_CUSTOMERS), spark.range(-1000, 1000)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}), rows_moved(spark) as moved:
+        found = narrowing.with_keys(rows, keys, max_rows=200).collect()
+    assert sorted(row.id for row in found) == list(range(1000))
+    assert moved.shuffled < STORED_CUSTOMERS / 10
+
+
+@pytest.mark.parametrize("key_type", ["int", "bigint"])
+def test_an_overfull_key_filter_keeps_exactly_the_matching_rows(spark, key_type):
+    rows = spark.range(4000).selectExpr("nullif(id DIV 2, 4) AS key")
+    keys = spark.range(0, 2000, 2).selectExpr(f"{key_type}(nullif(id, 4)) AS key")
+    found = narrowing.with_keys(rows, keys, max_rows=10).collect()
+    assert sorted(row.key for row in found) == sorted(2 * [0, 2, *range(6, 2000, 2)])
