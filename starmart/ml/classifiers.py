@@ -49,8 +49,7 @@ class Comparison:
 
 def fit(name: str, data: TrainingSet) -> PipelineModel:
     """Fit a classifier on the train customers. The result takes unscaled features."""
-    vectors = data.scaling.transform(data.part("train")).select("features", "label")
-    return PipelineModel([*data.scaling.stages, fit_vectors(name, vectors)])
+    return _fit_scaled(name, data, _train_vectors(data))
 
 
 def fit_vectors(name: str, vectors: DataFrame) -> Model:
@@ -77,8 +76,13 @@ def predict(
 
 def compare(data: TrainingSet) -> Comparison:
     """Fit all classifiers side by side and evaluate them together on the test customers."""
-    fits = [partial(fit, name, data) for name in CLASSIFIERS]
-    models = dict(zip(CLASSIFIERS, run_concurrently(data.rows.sparkSession, fits)))
+    # Each fit reads its input several times, which would assemble and scale it anew.
+    vectors = _train_vectors(data).persist()
+    fits = [partial(_fit_scaled, name, data, vectors) for name in CLASSIFIERS]
+    try:
+        models = dict(zip(CLASSIFIERS, run_concurrently(data.rows.sparkSession, fits)))
+    finally:
+        vectors.unpersist()
     predictions = union_all(
         predict(model, data.part("test")).withColumn("model_name", F.lit(name))
         for name, model in models.items()
@@ -107,3 +111,11 @@ def feature_importance(data: TrainingSet) -> DataFrame:
         for rank, at in enumerate(ranking, start=1)
     ]
     return literal_rows(data.rows.sparkSession, columns, rows)
+
+
+def _train_vectors(data: TrainingSet) -> DataFrame:
+    return data.scaling.transform(data.part("train")).select("features", "label")
+
+
+def _fit_scaled(name: str, data: TrainingSet, vectors: DataFrame) -> PipelineModel:
+    return PipelineModel([*data.scaling.stages, fit_vectors(name, vectors)])

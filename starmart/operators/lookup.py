@@ -22,15 +22,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     if _size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
 
-    has_key = F.col(key).isNotNull()
-    sample = rows.select(key).where(has_key).sample(_SAMPLED_SHARE, seed=0)
-    hot_keys = sample.freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isin(hot_keys)
+    has_key, is_hot = F.col(key).isNotNull(), has_hot_key(rows, key)
     in_place = rows.where(is_hot | ~has_key).join(F.broadcast(table.where(is_hot)), key, how)
     shuffled = rows.where(has_key & ~is_hot).join(table, key, how)
     return in_place.unionByName(shuffled)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """True for the keys that hold over about HOT_KEY_SHARE of `rows`, and for a few others."""
+    sample = rows.select(key).where(F.col(key).isNotNull()).sample(_SAMPLED_SHARE, seed=0)
+    return F.col(key).isin(sample.freqItems([key], HOT_KEY_SHARE).first()[0])
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
 

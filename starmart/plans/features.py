@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL, ratio, total
 from starmart.operators.frames import overall
+from starmart.operators.lookup import has_hot_key
 from starmart.plans.star import CUSTOMER, DATE, Star, with_customer
 from starmart.sources.scratch import materialize
 from starmart.tables import FEATURE_COLUMNS, MONTH_COUNTS
@@ -64,6 +65,18 @@ def customer_totals(lines: DataFrame, customer: str = "nome_completo") -> DataFr
     return lines.groupBy(customer).agg(*line_totals()).join(products, customer, "left")
 
 
+def product_sets(lines: DataFrame, customer: str) -> DataFrame:
+    """Disjoint arrays of the `products` that each customer bought, as the 16 bytes of their keys.
+
+    A customer has one array, so their own key is not shuffled again with every product. Only a hot
+    customer has many, split by the start of the product key, which spreads them over the tasks.
+    """
+    lane = F.when(has_hot_key(lines, customer), F.substring("sk_produto", 1, 2)).alias("lane")
+    bought = lines.select(customer, lane, F.unhex("sk_produto").alias("product"))
+    products = F.collect_set("product").alias("products")
+    return bought.groupBy(customer, "lane").agg(products).drop("lane")
+
+
 def with_recency(customers: DataFrame) -> DataFrame:
     """Add `recency_days`, from each `last_purchase_date` to the latest one of all.
 
@@ -99,7 +112,9 @@ def features_from_star(star: Star) -> DataFrame:
 def unnamed_features(star: Star) -> DataFrame:
     """That table without the name, which no model needs. The date dimension has the latest sale."""
     dated = star.fact_with("data_id").where("sk_cliente IS NOT NULL")
-    totals = customer_totals(dated, "sk_cliente")
+    sets = product_sets(star.fact.where("sk_cliente IS NOT NULL"), "sk_cliente")
+    products = sets.groupBy("sk_cliente").agg(F.sum(F.size("products")).alias("unique_products"))
+    totals = dated.groupBy("sk_cliente").agg(*line_totals()).join(products, "sk_cliente", "left")
     latest = overall(star.dimensions[DATE], F.max("data_id"))
     recent = totals.withColumn("recency_days", F.datediff(latest, "last_purchase_date"))
     columns = [name for name in FEATURE_COLUMNS if name != "nome_completo"]

@@ -1,7 +1,11 @@
 """The starting points that queries share."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.concurrency import Result, run_concurrently
 from starmart.jobs import refresh
 from starmart.plans import bronze, star
 from starmart.plans.silver import to_silver
@@ -38,6 +42,13 @@ def landing_folder(spark: SparkSession, data_dir: str) -> str:
     return landing
 
 
+def with_landing_folder(
+    spark: SparkSession, data_dir: str, job: Callable[[], Result]
+) -> tuple[Result, str]:
+    """The result of a job that needs no export, and a `landing_folder` that filled meanwhile."""
+    return tuple(run_concurrently(spark, [job, partial(landing_folder, spark, data_dir)]))
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 

@@ -13,8 +13,8 @@ from starmart.queries.inputs import (
     empty_warehouse,
     gold_warehouse,
     history_warehouse,
-    landing_folder,
     sale_lines,
+    with_landing_folder,
 )
 from starmart.queries.sql import FEATURES, LABEL, LINES
 from starmart.sources.dataset import Dataset
@@ -98,8 +98,8 @@ def rescore_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """With a model trained on the earlier sales, ingest the waiting exports and score again."""
     warehouse = history_warehouse(spark, data_dir)
     refresh.catch_up(warehouse)
-    training.train(warehouse)
-    return scoring.rescore(warehouse, landing_folder(spark, data_dir))
+    _, landing = with_landing_folder(spark, data_dir, lambda: training.train(warehouse))
+    return scoring.rescore(warehouse, landing)
 
 
 def forward_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,22 @@ from pyspark.sql.streaming import DataStreamReader
 
 MAX_FILES_PER_BATCH = 10_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
+
+
+def session_for_small_files(spark: SparkSession) -> SparkSession:
+    """A new session with the settings of `spark`, except those that make each file costly.
+
+    By default Spark lists with one task per file or folder, and a stream lists three times.
+    """
+    session, settings = spark.newSession(), spark.conf.getAll
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings[_LISTING_TASKS] = str(min(tasks, int(spark.conf.get(_LISTING_TASKS))))
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
 
 def file_stream(spark: SparkSession, max_files: int) -> DataStreamReader:
     """A reader of every new file under a folder, in batches of at most `max_files` whole files."""

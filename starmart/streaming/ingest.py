@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.csv_fields import CsvFormat
 from starmart.plans import bronze
-from starmart.sources.files import MAX_FILES_PER_BATCH
+from starmart.sources.files import MAX_FILES_PER_BATCH, session_for_small_files
 from starmart.sources.landing import stream_lines
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
@@ -41,6 +41,7 @@ def ingest(
     Files are known by their path, which every row records, and must not change once they have their
     final name. Each is taken exactly once, however often the job is run or interrupted. A file
     whose header lacks an expected name, or has an unknown one, is ingested with a warning.
+    The stream runs in a session of its own, so the caller's settings stay as they are.
     """
     warehouse.require_repaired(BRONZE)
     stored = set(warehouse.batch_ids(BRONZE))
@@ -58,7 +59,8 @@ def ingest(
             log.info("Appended batch %d to %s", batch_id, BRONZE)
 
     warehouse.create(BRONZE)
-    drain(warehouse, BRONZE, stream_lines(warehouse.spark, landing, max_files, csv), append)
+    session = session_for_small_files(warehouse.spark)
+    drain(warehouse, BRONZE, stream_lines(session, landing, max_files, csv), append)
 
 
 def _warn_of_unmatched(headers: DataFrame, csv: CsvFormat) -> None:

@@ -9,10 +9,12 @@ import pytest
 from starmart import tables
 from starmart.jobs import refresh, upserts
 from starmart.operators import narrowing
+from starmart.plans import features
 from starmart.queries import model_quality
 from starmart.sources import merge
+from starmart.streaming.ingest import ingest
 from starmart.streaming.totals import maintain_customer_activity
-from tests.samples import frame, sale
+from tests.samples import drop_export, frame, record, sale
 
 STORED_CUSTOMERS, BATCH_CUSTOMERS = 100_000, 100
 
@@ -33,6 +35,7 @@ def rows_moved(spark):
     stages = [store.lastStageAttempt(x) for x in {stage for job in jobs for stage in job.stageIds}]
     moved.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     moved.written = sum(stage.outputRecords() for stage in stages)
+    moved.tasks = sum(stage.numCompleteTasks() for stage in stages)
 
 
 def add_customers(warehouse, first, count, batch_id):
@@ -105,3 +108,26 @@ def test_an_overfull_key_filter_keeps_exactly_the_matching_rows(spark, key_type)
     keys = spark.range(0, 2000, 2).selectExpr(f"{key_type}(nullif(id, 4)) AS key")
     found = narrowing.with_keys(rows, keys, max_rows=10).collect()
     assert sorted(row.key for row in found) == sorted(2 * [0, 2, *range(6, 2000, 2)])
+
+
+def test_exports_are_not_listed_with_a_task_each(spark, settings, warehouse, landing):
+    exports = 40 * spark.sparkContext.defaultParallelism
+    for number in range(exports):
+        (landing / f"shop_{number}").mkdir()
+        drop_export(landing / f"shop_{number}", "sales.csv", [record()])
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with settings({listing_tasks: 10_000}), rows_moved(spark) as moved:
+        ingest(warehouse, str(landing))
+        assert spark.conf.get(listing_tasks) == "10000"
+    assert moved.tasks < exports / 2
+    assert warehouse.read(tables.BRONZE).count() == exports
+
+
+def test_a_hot_customers_products_are_spread_and_each_kept_once(spark):
+    lines = spark.range(20_000).selectExpr(
+        "if(id < 10, 'rare', 'hot') AS customer", "md5(string(id % 5000)) AS sk_produto"
+    )
+    sets = features.product_sets(lines, "customer").collect()
+    pairs = [(row.customer, key.hex()) for row in sets for key in row.products]
+    assert sorted(pairs) == sorted(map(tuple, lines.distinct().collect()))
+    assert max(len(row.products) for row in sets) < 100
