@@ -36,6 +36,8 @@ Step = Callable[[Warehouse, DataFrame, int], None]
 _BEFORE_ANY_BATCH = HISTORY_BATCH - 1
 # The last bronze batch that a table includes, and the last that has no versions of its own.
 _INCLUDED, _MERGED = "INCLUDED", "MERGED"
+# Voids those marks from the start of a build until it overwrites the table, which drops them all.
+_REBUILDING = "REBUILDING"
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,7 @@ class RunningTable:
     def rebuild(self, warehouse: Warehouse) -> None:
         """Replace the table by its definition over all of bronze."""
         last = max(warehouse.settled_batch_ids(BRONZE), default=_BEFORE_ANY_BATCH)
+        warehouse.mark(self.table.versions, _REBUILDING, last)
         self.build(warehouse, sale_lines(to_silver(warehouse.read(BRONZE))), last)
         self._mark_merged(warehouse, last)
 
@@ -57,7 +60,7 @@ class RunningTable:
 
         A table that is missing, or whose last build did not finish, is built.
         """
-        included = warehouse.last_mark(self.table.versions, _INCLUDED)
+        included = self._last_included(warehouse)
         if included is None:
             self.rebuild(warehouse)
             return _BEFORE_ANY_BATCH
@@ -66,7 +69,7 @@ class RunningTable:
 
     def correct_from(self, warehouse: Warehouse, batch_id: int) -> None:
         """Follow a change to bronze batches from this one on, by adding those again if possible."""
-        included = warehouse.last_mark(self.table.versions, _INCLUDED)
+        included = self._last_included(warehouse)
         if included is None or batch_id <= warehouse.last_mark(self.table.versions, _MERGED):
             self.rebuild(warehouse)
         else:
@@ -79,6 +82,11 @@ class RunningTable:
         merge.compact(warehouse, self.table)
         self._mark_merged(warehouse, included)
 
+    def _last_included(self, warehouse: Warehouse) -> int | None:
+        if warehouse.last_mark(self.table.versions, _REBUILDING) is not None:
+            return None
+        return warehouse.last_mark(self.table.versions, _INCLUDED)
+
     def _add_after(self, warehouse: Warehouse, included: int) -> None:
         for batch_id in warehouse.settled_batch_ids(BRONZE):
             if batch_id > included:
@@ -154,15 +162,14 @@ def _add_to_months(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> Non
 
 
 def _build_features(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
-    # The features go first: that drops their marks, so any failure leads to a new build.
-    totals = features.customer_totals(with_customer(lines)).select("*", CUSTOMER.hashed_key())
-    warehouse.overwrite(CUSTOMER_FEATURES.versions, merge.of_batch(_feature_rows(totals), batch_id))
     products = merge.of_batch(_products_bought(lines), batch_id)
     writes = [
         partial(warehouse.overwrite, CUSTOMER_PRODUCTS, products),
         partial(warehouse.overwrite, LATEST_SALES, _latest_sale(lines)),
     ]
     run_concurrently(warehouse.spark, writes)
+    totals = _totals(lines, warehouse.read(CUSTOMER_PRODUCTS))
+    warehouse.overwrite(CUSTOMER_FEATURES.versions, merge.of_batch(_feature_rows(totals), batch_id))
 
 
 def _add_to_features(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
@@ -172,24 +179,31 @@ def _add_to_features(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> N
     first_buys = materialize(merge.unseen(bought, known, list(CUSTOMER_PRODUCTS.key)))
     warehouse.append_batch(CUSTOMER_PRODUCTS, merge.of_batch(first_buys, batch_id), batch_id)
 
+    def combined(totals: DataFrame) -> DataFrame:
+        customers = totals.groupBy("sk_cliente", "nome_completo")
+        return _feature_rows(customers.agg(*features.combined_totals()))
+
+    changes = _totals(lines, first_buys)
+    merge.append_versions(warehouse, CUSTOMER_FEATURES, changes, batch_id, combined)
+
+
+def _totals(lines: DataFrame, first_buys: DataFrame) -> DataFrame:
+    """Each customer's totals over `lines`, given the products first bought on them."""
     new_products = first_buys.groupBy("sk_cliente").agg(F.count("*").alias("unique_products"))
-    changes = (
+    return (
         with_customer(lines)
         .groupBy("nome_completo")
         .agg(CUSTOMER.hashed_key(), *features.line_totals())
         .join(new_products, "sk_cliente", "left")
     )
 
-    def combined(totals: DataFrame) -> DataFrame:
-        customers = totals.groupBy("sk_cliente", "nome_completo")
-        return _feature_rows(customers.agg(*features.combined_totals()))
-
-    merge.append_versions(warehouse, CUSTOMER_FEATURES, changes, batch_id, combined)
-
 
 def _products_bought(lines: DataFrame) -> DataFrame:
-    pairs = with_customer(lines).select("nome_completo", "sk_produto").distinct()
-    return pairs.select(CUSTOMER.hashed_key(), "sk_produto")
+    """The distinct pairs. Those of a customer lie together, so that they compress when stored."""
+    sets = features.product_sets(with_customer(lines), "nome_completo")
+    keyed = sets.select(CUSTOMER.hashed_key(), "products")
+    pairs = keyed.select("sk_cliente", F.explode("products").alias("product"))
+    return pairs.select("sk_cliente", F.lower(F.hex("product")).alias("sk_produto"))
 
 
 def _latest_sale(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from starmart.queries import model_quality
 from starmart.sources import merge
 from starmart.streaming.ingest import ingest
 from starmart.streaming.totals import maintain_customer_activity
+from tests.failures import stopped_at
 from tests.samples import drop_export, frame, record, sale
 
 STORED_CUSTOMERS, BATCH_CUSTOMERS = 100_000, 100
@@ -131,3 +132,31 @@ def test_a_hot_customers_products_are_spread_and_each_kept_once(spark):
     pairs = [(row.customer, key.hex()) for row in sets for key in row.products]
     assert sorted(pairs) == sorted(map(tuple, lines.distinct().collect()))
     assert max(len(row.products) for row in sets) < 100
+
+
+def add_purchases(warehouse, customers, products, batch_id):
+    rows = frame(warehouse.spark, tables.BRONZE, [sale()]).drop("cliente", "produto")
+    purchases = warehouse.spark.range(customers * products).selectExpr(
+        f"concat('N', id DIV {products}, ', P') AS cliente", f"string(id % {products}) AS produto"
+    )
+    warehouse.append_batch(tables.BRONZE, purchases.crossJoin(rows.hint("broadcast")), batch_id)
+
+
+def test_a_feature_build_shuffles_no_purchase_twice(spark, warehouse):
+    add_purchases(warehouse, customers=2000, products=20, batch_id=0)
+    with rows_moved(spark) as moved:
+        upserts.FEATURES.rebuild(warehouse)
+    assert moved.shuffled < 2000 * 20
+    counts = upserts.read_feature_table(warehouse).groupBy("unique_products").count()
+    assert counts.collect() == [(20, 2000)]
+
+
+def test_a_feature_build_that_stopped_after_the_products_is_repeated(warehouse):
+    for batch_id in range(3):
+        add_purchases(warehouse, customers=1, products=batch_id + 1, batch_id=batch_id)
+        if batch_id == 0:
+            upserts.FEATURES.rebuild(warehouse)
+    with stopped_at("overwrite", tables.CUSTOMER_PRODUCTS, after=True):
+        upserts.FEATURES.rebuild(warehouse)
+    (customer,) = upserts.upsert_feature_table(warehouse).collect()
+    assert (customer.total_purchases, customer.unique_products) == (6, 3)
