@@ -7,8 +7,10 @@ from starmart.functions.dates import utc_date
 from starmart.functions.money import TOTAL, total
 from starmart.operators.expectations import failure_report
 from starmart.operators.frames import literal_rows, union_all
+from starmart.operators.narrowing import likely_with_keys
 from starmart.plans import silver as cleaning
 from starmart.plans.star import FACT_RULES, Dimension, Star
+from starmart.sources.scratch import store
 from starmart.tables import BRONZE, SILVER
 
 LATE_AFTER_DAYS = 1
@@ -93,11 +95,15 @@ def load_quality(bronze: DataFrame) -> DataFrame:
 def repeated_lines(silver: DataFrame) -> DataFrame:
     """Lines that occur more than once, and the revenue that the extra copies add.
 
-    Copies in more than one load suggest that an export was sent again.
+    Copies in more than one load suggest that an export was sent again. Most lines are unique, so
+    their hashes are counted first, and only lines that may share one are shuffled and compared.
     """
     content = [column for column in SILVER.columns if column != "ingested_timestamp"]
+    hashed = silver.withColumn("line_hash", F.xxhash64(*content))
+    shared = store(hashed.groupBy("line_hash").count().where("count > 1").select("line_hash"))
     return (
-        silver.groupBy(content)
+        likely_with_keys(hashed, shared)
+        .groupBy(content)
         .agg(F.count("*").alias("copies"), F.count_distinct("ingested_timestamp").alias("loads"))
         .where(F.col("copies") > 1)
         .withColumn("surplus_receita", (F.col("receita") * (F.col("copies") - 1)).cast(TOTAL))

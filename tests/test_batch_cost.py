@@ -9,7 +9,8 @@ import pytest
 from starmart import tables
 from starmart.jobs import refresh, upserts
 from starmart.operators import narrowing
-from starmart.plans import features
+from starmart.plans import features, quality
+from starmart.plans.silver import to_silver
 from starmart.queries import model_quality
 from starmart.sources import merge
 from starmart.streaming.ingest import ingest
@@ -160,3 +161,19 @@ def test_a_feature_build_that_stopped_after_the_products_is_repeated(warehouse):
         upserts.FEATURES.rebuild(warehouse)
     (customer,) = upserts.upsert_feature_table(warehouse).collect()
     assert (customer.total_purchases, customer.unique_products) == (6, 3)
+
+
+def test_of_a_unique_line_only_its_hash_is_shuffled(spark, warehouse):
+    for batch_id, count in enumerate([STORED_CUSTOMERS, BATCH_CUSTOMERS]):
+        add_customers(warehouse, 0, count, batch_id)
+    with rows_moved(spark) as moved:
+        repeated = quality.repeated_lines(to_silver(warehouse.read(tables.BRONZE))).collect()
+    assert [row.copies for row in repeated] == [2] * BATCH_CUSTOMERS
+    assert moved.shuffled < STORED_CUSTOMERS + 10 * BATCH_CUSTOMERS
+
+
+def test_lines_that_share_only_a_hash_are_no_repeats(spark):
+    line = to_silver(frame(spark, tables.BRONZE, [sale()])).drop("pais", "continente")
+    # A hash skips nulls, so it cannot tell these two places apart.
+    places = "stack(2, 'Sul', NULL, NULL, 'Sul') AS (pais, continente)"
+    assert quality.repeated_lines(line.selectExpr("*", places)).collect() == []
