@@ -16,7 +16,19 @@ GROWTH = "decimal(28,2)"
 
 def to_money(amount: Column) -> Column:
     """Round a double to cents as it is written, so 1.005 gives 1.01; null if it does not fit."""
-    return amount.try_cast(MONEY)
+    return to_hundredths(amount, amount.try_cast(MONEY), MONEY)
+
+
+def to_hundredths(estimate: Column, exact: Column, result_type: str) -> Column:
+    """`exact`, a number rounded to two places, given an `estimate` of it in double precision.
+
+    Printing a double and dividing decimals are slow. So `exact` is evaluated only for a very large
+    number or one close to a half, where the last bits of the estimate could change the rounding.
+    """
+    nearest = F.rint(estimate * 100)
+    is_clear = (F.abs(estimate * 100 - nearest) < 0.499) & (F.abs(nearest) < 1e10)
+    rounded = nearest.try_cast("bigint").try_cast("decimal(10,0)") * F.lit(Decimal("0.01"))
+    return F.when(is_clear, rounded.try_cast(result_type)).otherwise(exact)
 
 
 def total(amount: str, where: Column | None = None) -> Column:

@@ -77,6 +77,7 @@ def gold_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A fresh warehouse after one triggered run over the earlier sales and the waiting exports."""
-    warehouse = history_warehouse(spark, data_dir)
-    refresh.run(warehouse, landing_folder(spark, data_dir))
+    history = partial(history_warehouse, spark, data_dir)
+    warehouse, landing = with_landing_folder(spark, data_dir, history)
+    refresh.run(warehouse, landing)
     return warehouse

@@ -7,16 +7,19 @@ MAX_FILES_PER_BATCH = 10_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_TASKS_PER_CORE = 4
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 def session_for_small_files(spark: SparkSession) -> SparkSession:
     """A new session with the settings of `spark`, except those that make each file costly.
 
-    By default Spark lists with one task per file or folder, and a stream lists three times.
+    By default Spark lists with one task per file or folder, and a stream lists three times. It also
+    counts 4 MB for opening a file, so that small ones make many tiny tasks and output files.
     """
     session, settings = spark.newSession(), spark.conf.getAll
     tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     settings[_LISTING_TASKS] = str(min(tasks, int(spark.conf.get(_LISTING_TASKS))))
+    settings.setdefault(_OPEN_COST, "64k")
     for key, value in settings.items() - session.conf.getAll.items():
         session.conf.set(key, value)
     return session

@@ -177,3 +177,12 @@ def test_lines_that_share_only_a_hash_are_no_repeats(spark):
     # A hash skips nulls, so it cannot tell these two places apart.
     places = "stack(2, 'Sul', NULL, NULL, 'Sul') AS (pais, continente)"
     assert quality.repeated_lines(line.selectExpr("*", places)).collect() == []
+
+
+def test_small_exports_share_their_bronze_files(spark, warehouse, landing):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        drop_export(landing, f"sales_{number}.csv", [record()])
+    ingest(warehouse, str(landing))
+    bronze = warehouse.read(tables.BRONZE)
+    assert bronze.count() == 100 * cores and len(bronze.inputFiles()) <= cores + 1
