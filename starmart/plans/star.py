@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart import tables
 from starmart.functions.dates import month_name
-from starmart.functions.money import SMALL_PERCENT, percent
+from starmart.functions.money import SMALL_PERCENT, percent, to_hundredths
 from starmart.functions.text import KEY_SEPARATOR, surrogate_key
 from starmart.operators import expectations
 from starmart.operators.lookup import lookup
@@ -124,8 +124,9 @@ def resolve_against(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame])
 
 @cache
 def _line_attributes() -> dict[str, Column]:
-    day, revenue = F.col("data_venda"), F.col("receita")
-    margin = percent(F.col("lucro"), revenue, SMALL_PERCENT)
+    day, revenue, profit = F.col("data_venda"), F.col("receita"), F.col("lucro")
+    estimate = F.try_divide(profit.cast("double") * 100, revenue.cast("double"))
+    margin = to_hundredths(estimate, percent(profit, revenue, SMALL_PERCENT), SMALL_PERCENT)
     return {
         "data_id": day,
         "dia": F.dayofmonth(day),

@@ -108,20 +108,22 @@ products AS (
     SELECT ano, trimestre, count(*) AS products
     FROM (SELECT DISTINCT ano, trimestre, sk_produto FROM sales)
     JOIN gold.dim_produto USING (sk_produto) GROUP BY ALL),
-locations AS (
-    SELECT ano, trimestre, count(*) AS locations
-    FROM (SELECT DISTINCT ano, trimestre, sk_localidade FROM sales)
-    JOIN gold.dim_localidade USING (sk_localidade) GROUP BY ALL),
+places AS (
+    SELECT ano, trimestre, sk_localidade, count(*) AS line_count,
+           sum(receita) AS receita, sum(lucro) AS lucro
+    FROM sales GROUP BY ALL),
 totals AS (
-    SELECT ano, trimestre, count(*) AS line_count,
-           sum(receita) AS receita_total, sum(lucro) AS lucro_total
-    FROM sales GROUP BY ALL)
-SELECT totals.*, coalesce(customers, 0) AS customers, coalesce(products, 0) AS products,
-       coalesce(locations, 0) AS locations
+    SELECT ano, trimestre, sum(line_count) AS line_count, sum(members) AS locations,
+           CAST(sum(receita) AS DECIMAL(20,2)) AS receita_total,
+           CAST(sum(lucro) AS DECIMAL(20,2)) AS lucro_total
+    FROM places
+    LEFT JOIN (SELECT sk_localidade, count(*) AS members FROM gold.dim_localidade GROUP BY ALL)
+    USING (sk_localidade) GROUP BY ALL)
+SELECT ano, trimestre, line_count, receita_total, lucro_total, coalesce(customers, 0) AS customers,
+       coalesce(products, 0) AS products, coalesce(locations, 0) AS locations
 FROM totals
 LEFT JOIN customers USING (ano, trimestre)
-LEFT JOIN products USING (ano, trimestre)
-LEFT JOIN locations USING (ano, trimestre)"""
+LEFT JOIN products USING (ano, trimestre)"""
 
 
 def star_sql_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +135,8 @@ def star_sql_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(quarters.selectExpr(f"'{stage}' AS stage", "*"))
 
     refresh.catch_up(warehouse)
-    before = answer("before")
-    refresh.run(warehouse, inputs.landing_folder(spark, data_dir))
+    before, landing = inputs.with_landing_folder(spark, data_dir, lambda: answer("before"))
+    refresh.run(warehouse, landing)
     return before.union(answer("after"))
 
 

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from starmart.jobs import analysis
 from starmart.ml.evaluation import distinct_predictions
 from starmart.operators.ranking import top_per_group
 from starmart.plans import bronze, features, star
-from starmart.queries import audits, business, dashboards, inputs
+from starmart.queries import audits, business, dashboards, inputs, medallion
 from starmart.sources.dataset import Dataset
 from tests.compare import plan_of
 
@@ -45,6 +46,12 @@ def test_the_shuffle_by_customer_and_product_carries_only_those_keys(spark, smal
     assert re.findall(by_both, plan) == ["2"]
 
 
+def test_quarterly_totals_and_locations_share_a_scan_of_the_fact(spark, small_data):
+    warehouse = inputs.gold_warehouse(spark, small_data)
+    quarters = analysis.answer(warehouse, medallion._SALES_BY_QUARTER)
+    assert nodes(quarters, r"Scan parquet \S*fct_vendas") == 3
+
+
 def test_a_csv_line_is_split_only_once(spark, small_data):
     data = Dataset(spark, small_data)
     typed = bronze.to_bronze(bronze.records_from_tables(data.erp_files(), data.erp_records()))

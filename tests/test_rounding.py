@@ -2,7 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from starmart.functions.money import MONEY, to_money
+from starmart import tables
+from starmart.functions.money import MONEY, SMALL_PERCENT, percent, to_money
+from starmart.plans.silver import to_silver
+from starmart.plans.star import sale_lines
+from tests.samples import frame, sale
 
 
 def test_money_equals_the_cast_around_halves_and_limits(spark):
@@ -15,3 +19,12 @@ def test_money_equals_the_cast_around_halves_and_limits(spark):
     fast, exact = to_money(F.col("amount")), F.col("amount").try_cast(MONEY)
     assert amounts.select(fast).dtypes[0][1] == MONEY
     assert amounts.where(~fast.eqNullSafe(exact)).collect() == []
+
+
+def test_margins_equal_decimal_division_around_halves_and_limits(spark):
+    revenues = "explode(array(0.01, 0.07, 1.60, 8.00, 200.00, 1234.56, 99999999.99)) AS receita"
+    amounts = spark.range(-20_000, 20_000).selectExpr(f"(id * 0.01)::{MONEY} AS lucro", revenues)
+    line = to_silver(frame(spark, tables.BRONZE, [sale()])).drop("receita", "lucro")
+    exact = percent(F.col("lucro"), F.col("receita"), SMALL_PERCENT)
+    lines = sale_lines(amounts.crossJoin(line))
+    assert lines.where(~exact.eqNullSafe(F.col("margem_percentual"))).collect() == []
