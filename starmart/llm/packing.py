@@ -11,7 +11,7 @@ its equals. The result is that of packing the whole corpus at once, however it i
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.encoding import Encoder, piece_bounds
-from starmart.llm.tasks import arrow_schema, ids_and_texts, map_rows, record_batch
+from starmart.llm.tasks import arrow_schema, ids_and_texts, map_row_runs, record_batch
 from starmart.operators.narrowing import broadcast_if_few
 from starmart.operators.ranking import running_totals
 from starmart.sources.scratch import store
@@ -55,13 +55,14 @@ def pack_documents(documents: DataFrame, encoder: Encoder, capacity: int = 1024)
     """
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
-    def cut_into_pieces(doc_id: int, text: str) -> Iterator[tuple]:
-        ids = shared.value.encode(text).astype("<u4")
-        for piece, (start, end) in enumerate(piece_bounds(len(ids), capacity)):
-            yield doc_id, piece, start, end - start, zlib.crc32(ids[start:end])
+    def cut_into_pieces(rows: Iterable[tuple]) -> Iterator[tuple]:
+        doc_ids, texts = zip(*rows)
+        for doc_id, ids in zip(doc_ids, shared.value.encode_all(texts)):
+            for piece, (start, end) in enumerate(piece_bounds(len(ids), capacity)):
+                yield doc_id, piece, start, end - start, zlib.crc32(ids[start:end].astype("<u4"))
 
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = store(map_rows(ids_and_texts(documents), cut_into_pieces, columns))
+    pieces = store(map_row_runs(ids_and_texts(documents), cut_into_pieces, columns))
     return assign_sequences(pieces, ["doc_id", "piece", "ids_crc32"], capacity)
 
 

@@ -64,13 +64,25 @@ def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
     """Replace each row by the tuples that `function` makes of its values, without a shuffle."""
+
+    def one_by_one(some: Iterable[tuple]) -> Iterator[tuple]:
+        return (result for values in some for result in function(*values))
+
+    one_by_one.__name__ = function.__name__
+    return map_row_runs(rows, one_by_one, columns)
+
+
+def map_row_runs(
+    rows: DataFrame, function: Callable[[Iterable[tuple]], Iterable[tuple]], columns: str
+) -> DataFrame:
+    """Like `map_rows`, for a function that takes a few consecutive rows at a time."""
     ship_library(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in python_rows(batch):
-                if results := [result for values in some for result in function(*values)]:
+                if results := list(function(some)):
                     yield record_batch(results, schema)
 
     mapped.__name__ = function.__name__

@@ -16,7 +16,7 @@ written as Parquet rows, one per matrix of sequences:
 import io
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.encoding import Encoder, piece_bounds
-from starmart.llm.tasks import arrow_schema, ids_and_texts, map_rows, record_batch
+from starmart.llm.tasks import arrow_schema, ids_and_texts, map_row_runs, map_rows, record_batch
 
 MATRIX_COLUMNS = (
     "shard long, matrix int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
@@ -106,10 +106,11 @@ def write_matrices(
     shared, dtype = spark.sparkContext.broadcast(encoder), encoder.dtype
     schema = arrow_schema(MATRIX_COLUMNS)
 
-    def cut_into_pieces(doc_id: int, text: str) -> Iterator[tuple]:
-        ids = shared.value.encode(text)
-        for piece, (start, end) in enumerate(piece_bounds(len(ids), capacity)):
-            yield doc_id, piece, start, ids[start:end].tobytes()
+    def cut_into_pieces(rows: Iterable[tuple]) -> Iterator[tuple]:
+        doc_ids, contents = zip(*rows)
+        for doc_id, ids in zip(doc_ids, shared.value.encode_all(contents)):
+            for piece, (start, end) in enumerate(piece_bounds(len(ids), capacity)):
+                yield doc_id, piece, start, ids[start:end].tobytes()
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
@@ -124,7 +125,7 @@ def write_matrices(
         )
 
     (
-        map_rows(texts, cut_into_pieces, "doc_id long, piece int, start long, ids binary")
+        map_row_runs(texts, cut_into_pieces, "doc_id long, piece int, start long, ids binary")
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(pack_shard, MATRIX_COLUMNS)

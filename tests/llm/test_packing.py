@@ -79,6 +79,26 @@ def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
         assert encoder.encode(text).tolist() == [*wanted, 2]
 
 
+def test_texts_encoded_together_get_the_ids_that_each_gets_alone(monkeypatch):
+    monkeypatch.setattr("starmart.llm.encoding._BYTES_AT_ONCE", 5000)
+    path = vocabulary_file("byte_bpe_50k.json")
+    encoder, tokenizer = Encoder(path, 2), Tokenizer.from_file(path)
+    # Garbled text, made up for the test.
+    parts = [*"   \n\n\r\t1.,'|<àÿ×я漢😀\x01\x85\xa0\u2003\u3000"]
+    parts += ["the", "Ab", "'ll", "<|endoftext|>"]
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(16))) for _ in range(20_000)]
+    wanted = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert [ids.tolist() for ids in encoder.encode_all(texts)] == wanted
+
+
+def test_a_word_is_encoded_once_whatever_surrounds_it():
+    encoder = Encoder(vocabulary_file("byte_bpe_50k.json"), 2)
+    words = [first + second for first in "abcdef" for second in "ghijk"]
+    encoder.encode(" ".join(f"{last}.\n{first}" for last in words for first in words))
+    assert len(encoder._words) < 3 * len(words)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_both_packers_equal_their_item_by_item_definitions(seed):
     rng = random.Random(seed)
